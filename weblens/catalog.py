@@ -237,3 +237,208 @@ def late_event_lag(spark, tables_dir):
     """Lines per processing day by how many days their timestamp lies before it."""
     return quality.late_event_lag(classified(spark, tables_dir)).select(
         "day", F.col("lag_days").cast("int").alias("lag_days"), "rows", "distinct_users")
+
+
+# --- notes corpus --------------------------------------------------------------
+
+from weblens.functions.slugs import simplify_slug as _simplify  # noqa: E402
+from weblens.operators import corpus as _corpus, links as _links, search as _search, site as _site  # noqa: E402
+from weblens.sources.corpus import read_search_queries, read_site_docs  # noqa: E402
+
+SITEMAP_BASE = "notes.example.org/site"
+
+
+def _scanned(spark, tables_dir):
+    prepare(spark)
+    return _corpus.scan(read_site_docs(spark, table_path(tables_dir, "site_docs")))
+
+
+def _fm(spark, tables_dir):
+    return _corpus.front_matter(_scanned(spark, tables_dir))
+
+
+def _pub(spark, tables_dir, explicit_publish=False):
+    return _corpus.published(_scanned(spark, tables_dir), _fm(spark, tables_dir), explicit_publish)
+
+
+def _pub_slugs(spark, tables_dir):
+    return _pub(spark, tables_dir).select("slug", _simplify(F.col("slug")).alias("simple_slug"))
+
+
+def _doc_tags(spark, tables_dir):
+    return _corpus.tags(_pub(spark, tables_dir))
+
+
+def _resolved(spark, tables_dir):
+    return _links.resolve(_pub(spark, tables_dir))
+
+
+def _doc_links(spark, tables_dir):
+    return _links.doc_links(_resolved(spark, tables_dir))
+
+
+def _edges(spark, tables_dir):
+    return _links.graph_edges(_doc_links(spark, tables_dir), _doc_tags(spark, tables_dir),
+                              _pub_slugs(spark, tables_dir))
+
+
+def _aliases(spark, tables_dir):
+    return _site.alias_redirects(_pub(spark, tables_dir))
+
+
+def _index(spark, tables_dir):
+    return _site.content_index(_pub(spark, tables_dir), _doc_links(spark, tables_dir))
+
+
+def corpus_scan(spark, tables_dir):
+    """Markdown documents outside ignored folders, keyed by slug."""
+    return _scanned(spark, tables_dir)
+
+
+def doc_slugs(spark, tables_dir):
+    """Full slug, simplified slug and base name of every document."""
+    return _corpus.slugs(_scanned(spark, tables_dir))
+
+
+def doc_front_matter(spark, tables_dir):
+    """Header fields of every document."""
+    return _fm(spark, tables_dir).drop("file_path")
+
+
+def published_docs(spark, tables_dir):
+    """Documents the site publishes (drafts removed)."""
+    return _pub(spark, tables_dir).select("slug", "file_path", "title")
+
+
+def doc_dates(spark, tables_dir):
+    """Created, modified and published dates per document."""
+    scanned = _scanned(spark, tables_dir)
+    return _corpus.dates(scanned.join(_fm(spark, tables_dir).drop("slug"), "file_path"))
+
+
+def reading_time(spark, tables_dir):
+    """Words and reading minutes per document."""
+    return _corpus.reading_time(_scanned(spark, tables_dir))
+
+
+def table_of_contents(spark, tables_dir):
+    """Outline entries per document."""
+    return _corpus.table_of_contents(_scanned(spark, tables_dir))
+
+
+def doc_tags(spark, tables_dir):
+    """Header and inline tags per document."""
+    scanned = _scanned(spark, tables_dir)
+    return _corpus.tags(scanned.join(_fm(spark, tables_dir).drop("slug"), "file_path"))
+
+
+def alias_redirects(spark, tables_dir):
+    """Alias and permalink redirects to canonical slugs."""
+    return _aliases(spark, tables_dir)
+
+
+def doc_links(spark, tables_dir):
+    """Distinct resolved internal links of published documents."""
+    return _doc_links(spark, tables_dir)
+
+
+def link_urls(spark, tables_dir):
+    """Every internal link rewritten to the relative URL the site emits."""
+    return _resolved(spark, tables_dir).select("src", "ord", "target", "url")
+
+
+def graph_edges(spark, tables_dir):
+    """Site graph edges: links between documents and document → tag."""
+    return _edges(spark, tables_dir)
+
+
+def broken_links(spark, tables_dir):
+    """Links to documents that are not published."""
+    return _links.broken_links(_doc_links(spark, tables_dir), _pub_slugs(spark, tables_dir),
+                               _aliases(spark, tables_dir))
+
+
+def backlinks(spark, tables_dir):
+    """Documents linking to each published document."""
+    return _links.backlinks(_edges(spark, tables_dir), _pub_slugs(spark, tables_dir))
+
+
+def orphan_docs(spark, tables_dir):
+    """Published documents nothing else links to."""
+    back = _links.backlinks(_edges(spark, tables_dir), _pub_slugs(spark, tables_dir))
+    return _links.orphans(back, _doc_links(spark, tables_dir))
+
+
+def node_degree(spark, tables_dir):
+    """Edges touching each graph node."""
+    return _links.node_degree(_edges(spark, tables_dir), _pub_slugs(spark, tables_dir))
+
+
+def link_neighbourhood(spark, tables_dir, start: str | None = None, depth: int = 1):
+    """Nodes within ``depth`` hops of ``start`` (default: the best-connected document)."""
+    edges = _edges(spark, tables_dir)
+    deg = _links.node_degree(edges, _pub_slugs(spark, tables_dir))
+    nodes = deg.select("node")
+    if start is None:
+        docs = deg.where(~F.col("node").startswith("tags/"))
+        start_df = docs.orderBy(F.desc("degree"), F.asc("node")).limit(1).select("node")
+    else:
+        start_df = spark.createDataFrame([(start,)], "node string")
+    return _links.neighbourhood(edges, nodes, start_df, depth)
+
+
+def tag_index(spark, tables_dir):
+    """Tag pages with every prefix."""
+    return _site.tag_index(_doc_tags(spark, tables_dir), _pub_slugs(spark, tables_dir))
+
+
+def folder_rollup(spark, tables_dir):
+    """Folder pages: children, totals and newest change."""
+    return _site.folder_rollup(_pub(spark, tables_dir))
+
+
+def recent_notes(spark, tables_dir, k: int = 3):
+    """Newest published documents."""
+    return _site.recent_notes(_pub(spark, tables_dir), k)
+
+
+def content_index(spark, tables_dir):
+    """One record per published document."""
+    return _index(spark, tables_dir)
+
+
+def doc_descriptions(spark, tables_dir):
+    """Short plain-text summary per published document."""
+    return _index(spark, tables_dir).select("slug", "description")
+
+
+def sitemap(spark, tables_dir, base: str = SITEMAP_BASE):
+    """Public URL and last modification per published document."""
+    return _site.sitemap(_index(spark, tables_dir), base)
+
+
+def search_postings(spark, tables_dir):
+    """Inverted index of title, content and tag tokens."""
+    return _search.postings(_index(spark, tables_dir))
+
+
+def _queries(spark, tables_dir):
+    return read_search_queries(spark, table_path(tables_dir, "search_queries"))
+
+
+def search_results(spark, tables_dir):
+    """Answers to every logged search query."""
+    index = _index(spark, tables_dir)
+    return _search.results(_queries(spark, tables_dir), _search.postings(index), index)
+
+
+def search_snippets(spark, tables_dir):
+    """Best-matching text window for every search hit."""
+    index = _index(spark, tables_dir)
+    res = _search.results(_queries(spark, tables_dir), _search.postings(index), index)
+    return _search.snippets(res, _queries(spark, tables_dir), index)
+
+
+def zero_result_queries(spark, tables_dir):
+    """Search queries that found nothing, by normalized text."""
+    return _search.zero_result_queries(_queries(spark, tables_dir), search_results(spark, tables_dir))
