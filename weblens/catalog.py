@@ -442,3 +442,71 @@ def search_snippets(spark, tables_dir):
 def zero_result_queries(spark, tables_dir):
     """Search queries that found nothing, by normalized text."""
     return _search.zero_result_queries(_queries(spark, tables_dir), search_results(spark, tables_dir))
+
+
+# --- stored jobs ---------------------------------------------------------------
+
+from weblens.operators import report as _report  # noqa: E402
+from weblens.plans import daily_job as _daily, upsert as _upsert  # noqa: E402
+from weblens.session import new_work_dir  # noqa: E402
+
+# Fixed run time for the catalog's stored jobs, so reruns give equal tables.
+CATALOG_RUN_TS = 1_762_732_800.0
+
+
+def daily_weblog_job(spark, tables_dir, days=None, out_root: str | None = None):
+    """The whole daily job over every day present; returns per-day counts."""
+    out = out_root or new_work_dir(spark, "daily_weblog_job")
+    return _daily.run(spark, lines(spark, tables_dir), out, days, DEFAULT, run_ts=CATALOG_RUN_TS)
+
+
+def rerun_day_overwrite(spark, tables_dir, rerun_days=None, out_root: str | None = None):
+    """Run every day, rerun some days, and return the stored silver table."""
+    out = out_root or new_work_dir(spark, "rerun_day_overwrite")
+    ln = lines(spark, tables_dir)
+    days = _daily._days(ln, None)
+    _daily.run(spark, ln, out, days, DEFAULT, run_ts=CATALOG_RUN_TS)
+    again = rerun_days if rerun_days is not None else sorted({days[0], days[len(days) // 2]})
+    _daily.run(spark, ln, out, again, DEFAULT, run_ts=CATALOG_RUN_TS + 3600)
+    return spark.read.parquet(_daily.output_paths(out)["silver"]).select(*CLEAN_COLUMNS)
+
+
+def upsert_clean_events(spark, tables_dir, table: str | None = None):
+    """Merge every landed file, in landing order, into a stored silver table."""
+    table = table or new_work_dir(spark, "upsert_clean_events") + "/silver"
+    ln = lines(spark, tables_dir)
+    # The file list, in landing order: one small row per landed file.
+    files = [r["file_path"] for r in ln.groupBy("file_path").agg(F.min("arrived_at").alias("a"))
+             .orderBy("a", "file_path").collect()]
+    for i, f in enumerate(files):
+        _upsert.merge_batch(spark, table, ln.where(F.col("file_path") == f), DEFAULT,
+                            ingest_ts=CATALOG_RUN_TS, batch_id=i)
+    return spark.read.parquet(table).select(*CLEAN_COLUMNS)
+
+
+def daily_report_markdown(spark, tables_dir, generated_at: str = "2025-11-17T00:00:00+00:00",
+                          out_root: str = "output"):
+    """One Markdown report per processing day, computed without storing tables."""
+    silver = _silver(spark, tables_dir)
+    s = _sessions(spark, tables_dir)
+    days_df = _line_days(spark, tables_dir)
+    paths = _daily.output_paths(out_root)
+    return _report.report_markdown(
+        days_df, metrics.daily_kpis(silver, s, days_df), metrics.top_paths_per_day(silver, DEFAULT.top_k),
+        metrics.device_usage(silver), metrics.sessions_per_day(s),
+        metrics.funnel(s, DEFAULT, by=["date"]), quality.coverage(_counts(spark, tables_dir)),
+        generated_at, "weblog_lines", paths["silver"], paths["gold_events"], paths["reports"])
+
+
+def publish_report_docs(spark, tables_dir):
+    """The notes corpus after publishing every daily report into it."""
+    prepare(spark)
+    docs = read_site_docs(spark, table_path(tables_dir, "site_docs"))
+    reports = daily_report_markdown(spark, tables_dir)
+    return _site_publish(docs, reports)
+
+
+def _site_publish(docs, reports):
+    from weblens.plans.publish import publish_reports
+
+    return publish_reports(docs, reports)

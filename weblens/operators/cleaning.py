@@ -214,10 +214,31 @@ def clean_events(classified: DataFrame, keep: str = "last") -> DataFrame:
         valid.groupBy(F.col("day").alias("date"), "user_id", "ts", "path")
         .agg(pick.alias("_w"))
         .select("user_id", "ts", "path", "_w.referrer", "_w.device", "date",
-                "_w._source_file", "_w._ingest_ts", "_w._batch_id")
+                "_w._source_file", "_w._ingest_ts", "_w._batch_id",
+                F.col("_w.arrived_at").alias("_arrived_at"), F.col("_w.file_path").alias("_file_path"),
+                F.col("_w.line_no").alias("_line_no"))
     )
 
 
+SILVER_LANDING_ORDER = ("_arrived_at", "_file_path", "_line_no")
+
+
+def merge_silver(existing: DataFrame, incoming: DataFrame, keep: str = "last") -> DataFrame:
+    """Merge silver rows by (user_id, ts, path); the latest (or first) landed row wins.
+
+    Both inputs carry the landing-order columns, so the result does not
+    depend on the order in which batches are merged, and merging a batch
+    twice changes nothing.
+    """
+    cols = [c for c in existing.columns if c not in ("user_id", "ts", "path", "date")]
+    order = F.struct(*[F.col(c) for c in SILVER_LANDING_ORDER])
+    payload = F.struct(*cols)
+    pick = F.max_by(payload, order) if keep == "last" else F.min_by(payload, order)
+    both = existing.unionByName(incoming.select(*existing.columns))
+    return both.groupBy("date", "user_id", "ts", "path").agg(pick.alias("_w")).select(
+        "user_id", "ts", "path", *[F.col(f"_w.{c}").alias(c) for c in cols], "date")
+
+
 def line_status_counts(classified: DataFrame) -> DataFrame:
     """Distinct lines per (day, _status), blank lines excluded.
 
