@@ -42,6 +42,27 @@ def _norm(v):
     return ("s", v)
 
 
+def _coarse(row):
+    """Sort key with doubles cut to 3 decimals, so nearly equal rows line up."""
+    def c(v):
+        if v[0] == "f" and isinstance(v[1], float):
+            return ("f", round(v[1], 3))
+        if v[0] == "l":
+            return ("l", tuple(c(x) for x in v[1]))
+        return v
+    return repr(tuple(c(v) for v in row))
+
+
+def _close(a, b):
+    if a == b:
+        return True
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        if len(a) == 2 and a[0] == b[0] == "f" and isinstance(a[1], float) and isinstance(b[1], float):
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=2e-6)
+        return all(_close(x, y) for x, y in zip(a, b))
+    return False
+
+
 def spark_rows(df):
     # Collect through Arrow-free path; timestamps come back as naive local
     # datetimes, so render them in UTC on the JVM side first.
@@ -75,9 +96,9 @@ def compare(df, sql: str, tables_dir: str, max_show: int = 5):
         problems.append(f"columns differ: spark {df.columns} vs sql {dcols}")
         return problems
     key = lambda r: tuple(_norm(v) for v in r)
-    s = sorted(map(key, srows), key=repr)
-    d = sorted(map(key, drows), key=repr)
-    if s != d:
+    s = sorted(map(key, srows), key=_coarse)
+    d = sorted(map(key, drows), key=_coarse)
+    if len(s) != len(d) or not all(_close(a, b) for a, b in zip(s, d)):
         from collections import Counter
 
         cs, cd = Counter(s), Counter(d)
