@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weblens.config import PipelineConfig
 from weblens.operators import cleaning, metrics, quality, sessions as sess
-from weblens.session import prepare
+from weblens.session import cut_lineage, prepare
 from weblens.sources.landing import read_landing_files, read_lines
 
 DEFAULT = PipelineConfig()
@@ -42,7 +42,8 @@ def _silver(spark, tables_dir, config=DEFAULT):
 
 
 def _gold(spark, tables_dir, config=DEFAULT, split=True):
-    return sess.sessionize(_silver(spark, tables_dir, config), config, split_at_midnight=split)
+    silver = cut_lineage(_silver(spark, tables_dir, config))
+    return sess.sessionize(silver, config, split_at_midnight=split)
 
 
 def _sessions(spark, tables_dir, config=DEFAULT, split=True):
@@ -290,6 +291,10 @@ def _index(spark, tables_dir):
     return _site.content_index(_pub(spark, tables_dir), _doc_links(spark, tables_dir))
 
 
+def _stored_index(spark, tables_dir):
+    return cut_lineage(_index(spark, tables_dir))
+
+
 def corpus_scan(spark, tables_dir):
     """Markdown documents outside ignored folders, keyed by slug."""
     return _scanned(spark, tables_dir)
@@ -428,13 +433,13 @@ def _queries(spark, tables_dir):
 
 def search_results(spark, tables_dir):
     """Answers to every logged search query."""
-    index = _index(spark, tables_dir)
+    index = _stored_index(spark, tables_dir)
     return _search.results(_queries(spark, tables_dir), _search.postings(index), index)
 
 
 def search_snippets(spark, tables_dir):
     """Best-matching text window for every search hit."""
-    index = _index(spark, tables_dir)
+    index = _stored_index(spark, tables_dir)
     res = _search.results(_queries(spark, tables_dir), _search.postings(index), index)
     return _search.snippets(res, _queries(spark, tables_dir), index)
 

@@ -45,3 +45,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared checkpoint folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/weblens/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` with checkpoint() in the shared checkpoint folder.
+
+    Used where a plan reads the same intermediate result more than once
+    (for instance sessionizing, whose slice summaries join back to the
+    events): the intermediate is computed once, and a lost executor costs
+    a re-read instead of a recomputation from raw lines. Without a
+    configured checkpoint folder the DataFrame is returned as it is.
+    """
+    spark = df.sparkSession
+    jsc = spark.sparkContext._jsc.sc()
+    if not jsc.getCheckpointDir().isDefined():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

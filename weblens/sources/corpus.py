@@ -23,7 +23,9 @@ SEARCH_QUERIES_SCHEMA = T.StructType([
 
 def read_site_docs(spark: SparkSession, path: str) -> DataFrame:
     """Notes stored as a Parquet table of (file_path, text, modified_at)."""
-    return spark.read.schema(SITE_DOCS_SCHEMA).parquet(path)
+    from weblens.sources.landing import spread_small_input
+
+    return spread_small_input(spark.read.schema(SITE_DOCS_SCHEMA).parquet(path))
 
 
 def read_markdown_tree(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,20 @@ def _days_filter(df: DataFrame, days: Iterable | None) -> DataFrame:
     return df.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Parsing lines is CPU-bound, and a small table stored as one Parquet row
+    group is a single split. A large table already has many more splits
+    than cores, so it is returned untouched and never shuffled here.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, path: str, days: Iterable | None = None) -> DataFrame:
     """Landed lines stored as a Parquet table (one row per physical line).
 
@@ -46,7 +60,7 @@ def read_lines(spark: SparkSession, path: str, days: Iterable | None = None) ->
     the Parquet scan.
     """
     df = spark.read.schema(LINE_SCHEMA).parquet(path)
-    return _days_filter(df, days)
+    return spread_small_input(_days_filter(df, days))
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
