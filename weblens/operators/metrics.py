@@ -21,6 +21,31 @@ def safe_div(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
 
 
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """1-based position of every row in a total ``order``, computed in parallel.
+
+    A window without partitioning would sort all rows in one task. Instead
+    the rows are range-partitioned and sorted inside each partition; a tiny
+    aggregate (one row per partition) gives each partition's offset, and a
+    row's rank is its partition's offset plus its position inside it. The
+    offsets table is bounded by the partition count, so broadcasting it is
+    safe. ``order`` must be a total order (end with a unique key).
+    """
+    from weblens.session import cut_lineage
+
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = cut_lineage(tagged)
+    parts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select("_pid", "_first", F.coalesce(before, F.lit(0)).alias("_off"))
+    ranked = tagged.join(F.broadcast(offsets), "_pid")
+    return ranked.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("long")).drop(
+        "_pid", "_mid", "_first", "_off")
+
+
 def users_stats(sessions: DataFrame) -> DataFrame:
     """Per user: sessions, purchases, mean duration, events, and a unique rank."""
     per_user = sessions.groupBy("user_id").agg(
@@ -29,10 +54,9 @@ def users_stats(sessions: DataFrame) -> DataFrame:
         F.avg("session_duration_sec").alias("avg_session_duration_sec"),
         F.sum("pageviews").cast("long").alias("events"),
     )
-    order = Window.orderBy(F.desc("purchases"), F.desc("sessions"), F.desc("events"), F.asc("user_id"))
-    # One global ordering is the definition of a rank; its input is one row
-    # per user, already reduced by the aggregate above.
-    return per_user.withColumn("rank", F.row_number().over(order).cast("long"))
+    order = [F.desc("purchases"), F.desc("sessions"), F.desc("events"), F.asc("user_id")]
+    return global_rank(per_user, order).select(
+        "user_id", "sessions", "purchases", "avg_session_duration_sec", "events", "rank")
 
 
 def top_paths(silver: DataFrame, k: int = 10) -> DataFrame:

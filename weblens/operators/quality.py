@@ -111,9 +111,11 @@ def landing_alerts(files: DataFrame, lines: DataFrame, counts: DataFrame,
     empty = files.where(F.col("size_bytes") == 0).select(
         "day", F.lit("empty_file").alias("alert"), F.col("file_path").alias("subject"),
         F.lit(0.0).alias("value"))
-    line_bytes = (lines.dropDuplicates(["file_path", "line_no"])
+    # Only keys and lengths cross the network, never the line text.
+    line_bytes = (lines.select("file_path", "line_no", (F.octet_length("line") + 1).alias("_b"))
+                  .dropDuplicates(["file_path", "line_no"])
                   .groupBy("file_path")
-                  .agg(F.sum(F.octet_length("line") + 1).alias("_bytes")))
+                  .agg(F.sum("_b").alias("_bytes")))
     sized = files.join(line_bytes, "file_path", "left").withColumn(
         "_bytes", F.coalesce(F.col("_bytes"), F.lit(0)))
     mismatch = sized.where(F.col("_bytes") != F.col("size_bytes")).select(
