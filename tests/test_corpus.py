@@ -74,3 +74,14 @@ def test_links_graph_and_tags(spark):
         pub.select("slug", simplify_slug(F.col("slug")).alias("simple_slug")), site.alias_redirects(pub)).collect()}
     assert ("a/b", "nowhere") in broken and ("a/b/c", "e/f") in broken
     assert ("a/b/c", "a/b/d") not in broken
+
+
+def test_link_strategies(spark):
+    items = [("content/a/b/c.md", "[[d]] [[e/f]] [[h]]"), ("content/a/b/d.md", "x"), ("content/e/f.md", "x"),
+             ("content/e/g/h.md", "x")]
+    scanned = corpus.scan(_docs(spark, items))
+    pub = corpus.published(scanned, corpus.front_matter(scanned))
+    urls = {s: {r.target: r.url for r in links.resolve(pub, s).collect()} for s in links.STRATEGIES}
+    assert urls["shortest"] == {"d": "../../a/b/d", "e/f": "../../e/f", "h": "../../e/g/h"}
+    assert urls["absolute"] == {"d": "../../d", "e/f": "../../e/f", "h": "../../h"}
+    assert urls["relative"]["d"] == "./d"

@@ -71,16 +71,35 @@ def unique_names(pub: DataFrame) -> DataFrame:
             .where(F.col("_n") == 1).drop("_n"))
 
 
-def resolve(pub: DataFrame) -> DataFrame:
-    """Occurrences with ``dst`` (simple slug) and ``url`` under the shortest rule."""
+STRATEGIES = ("shortest", "absolute", "relative")
+
+
+def resolve(pub: DataFrame, strategy: str = "shortest") -> DataFrame:
+    """Occurrences with ``dst`` (simple slug) and the ``url`` the site emits.
+
+    shortest: a bare name matching exactly one document's file name links to
+    it, anything else is a path from the root; absolute: always a path from
+    the root; relative: the target as written, made relative ('./d').
+    """
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {STRATEGIES}")
     occ = occurrences(pub)
-    names = unique_names(pub)
-    j = occ.join(names, (~occ["relative"]) & (occ["path"] == names["name"]), "left")
-    dst = F.when(F.col("match_slug").isNotNull(), simplify_slug(F.col("match_slug"))).otherwise(F.col("path"))
     depth = F.size(F.split("src_slug", "/")) - 1
     root = F.when(depth > 0, F.repeat(F.lit("../"), depth)).otherwise(F.lit("./"))
-    url = F.concat(root, F.when(dst == "/", F.lit("")).otherwise(dst), F.col("anchor"))
-    return j.select("src_slug", "src", "ord", "target", dst.alias("dst"), url.alias("url"))
+    if strategy == "shortest":
+        names = unique_names(pub)
+        occ = occ.join(names, (~occ["relative"]) & (occ["path"] == names["name"]), "left")
+        dst = F.when(F.col("match_slug").isNotNull(), simplify_slug(F.col("match_slug"))).otherwise(F.col("path"))
+    else:
+        dst = F.col("path")
+    if strategy == "relative":
+        written = F.regexp_replace(F.regexp_replace(safe_url_decode(F.substring_index("target", "#", 1)),
+                                                    r"\.md$", ""), r"(^|/)index$", "$1")
+        rel = slugify_file_path(written)
+        url = F.concat(F.when(rel.startswith("."), rel).otherwise(F.concat(F.lit("./"), rel)), F.col("anchor"))
+    else:
+        url = F.concat(root, F.when(dst == "/", F.lit("")).otherwise(dst), F.col("anchor"))
+    return occ.select("src_slug", "src", "ord", "target", dst.alias("dst"), url.alias("url"))
 
 
 def doc_links(resolved: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ before the final sort.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -205,3 +207,30 @@ def approx_top_paths(silver: DataFrame, k: int = 10, error: float = 0.001) -> Da
     order = Window.partitionBy("date").orderBy(F.desc("views_est"), F.asc("path"))
     ranked = views.withColumn("rank", F.row_number().over(order).cast("long"))
     return ranked.where(F.col("rank") <= k).select("date", "rank", "path", "views_est")
+
+
+@dataclass(frozen=True)
+class GoldViews:
+    """The six gold views of a run, sharing one sessions plan."""
+
+    sessions: DataFrame
+    users_stats: DataFrame
+    top_paths: DataFrame
+    device_usage: DataFrame
+    sessions_per_day: DataFrame
+    funnel: DataFrame
+
+
+def gold_views(gold: DataFrame, config: PipelineConfig = PipelineConfig()) -> GoldViews:
+    """All gold views from gold events (lazy; callers persist or write ``sessions``)."""
+    from weblens.operators.sessions import sessions as build_sessions
+
+    s = build_sessions(gold, config)
+    return GoldViews(
+        sessions=s,
+        users_stats=users_stats(s),
+        top_paths=top_paths(gold, config.top_k),
+        device_usage=device_usage(gold),
+        sessions_per_day=sessions_per_day(s),
+        funnel=funnel(s, config),
+    )
