@@ -85,3 +85,17 @@ def test_link_strategies(spark):
     assert urls["shortest"] == {"d": "../../a/b/d", "e/f": "../../e/f", "h": "../../e/g/h"}
     assert urls["absolute"] == {"d": "../../d", "e/f": "../../e/f", "h": "../../h"}
     assert urls["relative"]["d"] == "./d"
+
+
+def test_text_rules_match_sql(spark, data_dir):
+    import os
+
+    from tests.oracle import compare
+    from weblens import catalog
+    from weblens.operators import corpus_sql
+
+    for tables in ("sf0.001", "odd"):
+        d = os.path.join(data_dir, tables)
+        for job in ("corpus_scan", "doc_slugs", "reading_time"):
+            problems = compare(getattr(catalog, job)(spark, d), getattr(corpus_sql, job.upper() + "_SQL"), d)
+            assert not problems, (tables, job, problems)
