@@ -144,9 +144,8 @@ def _list_field(v, slug: bool) -> list[str] | None:
 
 
 def _parse_header(kind: str | None, header: str | None) -> dict:
-    empty = {"ok": kind is None}
     if kind is None or header is None:
-        return empty
+        return {"ok": True, "draft": False, "publish": False}
     try:
         if kind == "yaml":
             import yaml
