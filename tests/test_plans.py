@@ -29,9 +29,16 @@ def test_event_shuffles_to_sessions(spark, data_dir):
     """Events cross the network twice: dedup (hash of the event key) and the
     (user, day, slice) window; the rest of the exchanges move slice
     summaries and session segments only."""
-    d = os.path.join(data_dir, "sf0.001")
-    n, plan = _exchanges(catalog.sessions(spark, d), spark)
-    assert "hashpartitioning(date" in plan or "hashpartitioning(day" in plan
+    from weblens.operators import cleaning, sessions
+    from weblens.sources.landing import read_lines
+
+    lines = read_lines(spark, os.path.join(data_dir, "sf0.001", "weblog_lines.parquet"))
+    silver = cleaning.clean_events(cleaning.classify(lines, ingest_ts=0, batch_id=0))
+    n, plan = _exchanges(sessions.sessions(sessions.sessionize(silver)), spark)
+    assert "hashpartitioning(day" in plan, plan
+    assert "_chunk" in plan
+    # round-robin spread of the single-split test file, dedup, slice window,
+    # slice summary, summary join-back, session roll-up
     assert n <= 6, plan
 
 
