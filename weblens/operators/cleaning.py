@@ -1,6 +1,6 @@
 """Bronze and silver stages: parse, normalize, classify and deduplicate lines.
 
-The reference design checks each failure in its own pass. Here every line is
+Rather than one filtering pass per failure kind, every line is
 classified once, in a single narrow stage, into a ``_status`` column:
 
 * ``blank``        – empty after stripping; counted nowhere;
