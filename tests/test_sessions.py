@@ -137,3 +137,19 @@ def test_session_paths_follow_time_order(spark):
     assert paths["ecd9ac2c8122e1ff"] == [R, P, C, K, C, K]
     views = {r.session_id: r.pageviews for r in s.collect()}
     assert {k: len(v) for k, v in paths.items()} == views
+
+
+def test_busy_users_get_narrow_slices(spark):
+    rnd = random.Random(3)
+    rows = []
+    for i in range(400):
+        t = rnd.randint(36000, 36599)
+        rows.append(("bot", f"{t // 3600:02d}:{t % 3600 // 60:02d}:{t % 60:02d}", rnd.choice([R, P, C, K, "/x"])))
+    rows += [("calm", "10:00", R), ("calm", "10:01", P)]
+    rows = list({(r[0], r[1]): r for r in rows}.values())
+    narrow = PipelineConfig(slice_target_rows=10)
+    widths = {r.user_id: r._width for r in sess.slice_widths(silver_df(spark, rows), ["user_id", "date"], narrow).collect()}
+    assert set(widths) == {"bot"} and widths["bot"] < 60_000_000
+    a = {tuple(r) for r in _sessions(spark, rows, narrow)[1].collect()}
+    b = {tuple(r) for r in _sessions(spark, rows, PipelineConfig())[1].collect()}
+    assert a == b

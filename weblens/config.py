@@ -36,8 +36,11 @@ class PipelineConfig:
     session_timeout_min: a gap strictly longer than this starts a new session.
     funnel_steps: ordered paths of the purchase funnel.
     chunk_seconds: width of the time slices used to split one user's day
-        across tasks while sessionizing. Pick it so that the busiest user's
-        events in one slice fit comfortably in a task.
+        across tasks while sessionizing.
+    slice_target_rows: a user-day with more rows than this gets narrower
+        slices, sized so that each holds about this many rows.
+    max_broadcast_hot_keys: the table of busy user-days is broadcast only
+        below this many rows; above it, it is joined by shuffle.
     dedup_keep: "last" or "first" landed line wins among equal events.
     top_k: size of the top-paths tables.
     reject_absolute_urls: treat paths and referrers that were absolute URLs
@@ -51,6 +54,8 @@ class PipelineConfig:
     referrer_sources: tuple[str, ...] = DEFAULT_REFERRER_SOURCES
     required_fields: tuple[str, ...] = REQUIRED_FIELDS
     chunk_seconds: int = 60
+    slice_target_rows: int = 200_000
+    max_broadcast_hot_keys: int = 1_000_000
     dedup_keep: str = "last"
     top_k: int = 10
     reject_absolute_urls: bool = False
@@ -66,3 +71,5 @@ class PipelineConfig:
             raise ValueError("dedup_keep must be 'last' or 'first'")
         if self.chunk_seconds <= 0:
             raise ValueError("chunk_seconds must be positive")
+        if self.slice_target_rows <= 0:
+            raise ValueError("slice_target_rows must be positive")

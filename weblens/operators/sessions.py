@@ -8,7 +8,9 @@ day must not land in one task. Events are cut into fixed time slices
 (``chunk_seconds``) per user and day:
 
 1. A window over (user, day, slice) finds each event's previous event and
-   the session starts inside the slice.
+   the session starts inside the slice. Slices are ``chunk_seconds`` wide,
+   and narrower for user-days with more than ``slice_target_rows`` rows, so
+   even a user holding a large share of all rows spreads over many tasks.
 2. A small per-slice summary (first and last ts, local starts) is ordered
    per (user, day) to resolve the first event of every slice and the number
    of sessions begun before it. That window sees at most one row per slice.
@@ -61,8 +63,37 @@ def _group_cols(split_at_midnight: bool) -> list[str]:
     return ["user_id", "date"] if split_at_midnight else ["user_id"]
 
 
-def _chunk(config: PipelineConfig) -> Column:
-    return F.floor(F.unix_micros("ts") / F.lit(config.chunk_seconds * 1_000_000)).cast("long")
+def _chunk(config: PipelineConfig, width: Column | None = None) -> Column:
+    w = F.lit(config.chunk_seconds * 1_000_000) if width is None else \
+        F.coalesce(width, F.lit(config.chunk_seconds * 1_000_000))
+    return F.floor(F.unix_micros("ts") / w).cast("long")
+
+
+def slice_widths(silver: DataFrame, g: list[str], config: PipelineConfig) -> DataFrame:
+    """Narrower slice widths (microseconds) for busy groups; other groups use chunk_seconds.
+
+    Counting rows per group is a partial aggregate (small output). Only
+    groups above ``slice_target_rows`` are returned, so the table has at
+    most total_rows / slice_target_rows rows.
+    """
+    counts = silver.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.max(F.unix_micros("ts")) - F.min(F.unix_micros("ts")) + 1).alias("_span"))
+    hot = counts.where(F.col("_n") > config.slice_target_rows)
+    width = F.greatest(F.lit(1), F.least(
+        F.lit(config.chunk_seconds * 1_000_000),
+        F.floor(F.col("_span") * F.lit(config.slice_target_rows) / F.col("_n")))).cast("long")
+    return hot.select(*g, width.alias("_width"))
+
+
+def _with_slices(silver: DataFrame, g: list[str], config: PipelineConfig) -> DataFrame:
+    """Add ``_chunk``: fixed-width slices, narrower for busy groups."""
+    hot = slice_widths(silver, g, config)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return silver.withColumn("_chunk", _chunk(config))
+    side = F.broadcast(hot) if n_hot <= config.max_broadcast_hot_keys else hot
+    return silver.join(side, g, "left").withColumn("_chunk", _chunk(config, F.col("_width"))).drop("_width")
 
 
 def _gap_micros(later: Column, earlier: Column) -> Column:
@@ -81,7 +112,7 @@ def sessionize(silver: DataFrame, config: PipelineConfig = PipelineConfig(),
     split = config.split_at_midnight if split_at_midnight is None else split_at_midnight
     g = _group_cols(split)
     limit = F.lit(int(round(config.session_timeout_min * 60_000_000)))
-    ev = silver.withColumn("_chunk", _chunk(config))
+    ev = _with_slices(silver, g, config)
     w_slice = Window.partitionBy(*g, "_chunk").orderBy("ts", "path")
     ev = ev.withColumn("_prev_local", F.lag("ts").over(w_slice))
     ev = ev.withColumn("_new_local",
@@ -116,7 +147,7 @@ def sessionize(silver: DataFrame, config: PipelineConfig = PipelineConfig(),
     ev = ev.join(summary, [*g, "_chunk"])
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_slice_last"))
     out = ev.select(
-        *[c for c in silver.columns],
+        *[c for c in silver.columns if c != "_chunk"],
         (_gap_micros(F.col("ts"), prev) / F.lit(60_000_000.0)).alias("gap_min"),
         F.when(F.col("_prev_local").isNull(), F.col("_first_new"))
         .otherwise(F.col("_new_local")).alias("is_new_session"),

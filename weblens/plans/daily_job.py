@@ -5,7 +5,7 @@ Layout below ``out_root`` (every table partitioned by processing day):
     bad_lines/day=D/               lines that are not one JSON object
     quarantine/day=D/_error=R/     rejected rows under their first failing check
     silver/date=D/                 clean events, one per (user_id, ts, path)
-    gold_events/date=D/            silver + gap, boundary flag, session index and id
+    gold_events/date=D/            silver + gap, boundary flag, session index and id (+ time slice)
     sessions/date=D/               one row per session
     views/<name>/day=D/            the daily gold views
     reports/day=D/                 the Markdown report (one text file)
@@ -111,7 +111,7 @@ def _run_day(spark, stage, paths, d, config, generated, source, none) -> dict:
                               partition_by=["_error"])
     silver = _write_and_read(spark, cleaning.clean_events(cl, keep=config.dedup_keep),
                              paths["silver"], "date", d)
-    gold = _write_and_read(spark, sess.sessionize(silver, config, split_at_midnight=True).drop("_chunk"),
+    gold = _write_and_read(spark, sess.sessionize(silver, config, split_at_midnight=True),
                            paths["gold_events"], "date", d)
     s = _write_and_read(spark, sess.sessions(gold, config, split_at_midnight=True),
                         paths["sessions"], "date", d)
