@@ -37,17 +37,24 @@ def classified(spark: SparkSession, tables_dir: str, config: PipelineConfig = DE
     return cleaning.classify(lines(spark, tables_dir), config, ingest_ts=0, batch_id=0)
 
 
-def _silver(spark, tables_dir, config=DEFAULT):
-    return cleaning.clean_events(classified(spark, tables_dir, config), keep=config.dedup_keep)
+def _silver(spark, tables_dir, config=DEFAULT, cl=None):
+    cl = classified(spark, tables_dir, config) if cl is None else cl
+    return cleaning.clean_events(cl, keep=config.dedup_keep)
 
 
-def _gold(spark, tables_dir, config=DEFAULT, split=True):
-    silver = cut_lineage(_silver(spark, tables_dir, config))
+def _gold(spark, tables_dir, config=DEFAULT, split=True, silver=None):
+    silver = cut_lineage(_silver(spark, tables_dir, config)) if silver is None else silver
     return sess.sessionize(silver, config, split_at_midnight=split)
 
 
-def _sessions(spark, tables_dir, config=DEFAULT, split=True):
-    return sess.sessions(_gold(spark, tables_dir, config, split), config, split_at_midnight=split)
+def _sessions(spark, tables_dir, config=DEFAULT, split=True, silver=None):
+    return sess.sessions(_gold(spark, tables_dir, config, split, silver), config, split_at_midnight=split)
+
+
+def _classified_once(spark, tables_dir):
+    """Classified lines materialized once for jobs that read them several times."""
+    cl = classified(spark, tables_dir).drop(*[f + "_raw" for f in cleaning.EVENT_FIELDS])
+    return cut_lineage(cl)
 
 
 # --- bronze and silver -------------------------------------------------------
@@ -171,7 +178,8 @@ def _line_days(spark, tables_dir):
 
 def daily_kpis(spark, tables_dir):
     """Headline report figures per processing day."""
-    return metrics.daily_kpis(_silver(spark, tables_dir), _sessions(spark, tables_dir),
+    silver = cut_lineage(_silver(spark, tables_dir))
+    return metrics.daily_kpis(silver, _sessions(spark, tables_dir, silver=silver),
                               _line_days(spark, tables_dir))
 
 
@@ -202,8 +210,9 @@ def approx_top_paths(spark, tables_dir):
 
 # --- quality -----------------------------------------------------------------
 
-def _counts(spark, tables_dir):
-    return quality.day_counts(classified(spark, tables_dir), _silver(spark, tables_dir))
+def _counts(spark, tables_dir, cl=None):
+    cl = _classified_once(spark, tables_dir) if cl is None else cl
+    return quality.day_counts(cl, _silver(spark, tables_dir, cl=cl))
 
 
 def coverage(spark, tables_dir):
@@ -213,12 +222,14 @@ def coverage(spark, tables_dir):
 
 def quarantine_summary(spark, tables_dir):
     """Rejected rows per day and reason with their shares."""
-    return quality.quarantine_summary(classified(spark, tables_dir), _counts(spark, tables_dir))
+    cl = _classified_once(spark, tables_dir)
+    return quality.quarantine_summary(cl, _counts(spark, tables_dir, cl))
 
 
 def reconcile_counts(spark, tables_dir):
     """Per-day balance check of bronze, rejections, duplicates and silver."""
-    return quality.reconcile(_counts(spark, tables_dir), _silver(spark, tables_dir))
+    cl = _classified_once(spark, tables_dir)
+    return quality.reconcile(_counts(spark, tables_dir, cl), _silver(spark, tables_dir, cl=cl))
 
 
 def landing_alerts(spark, tables_dir):
@@ -381,7 +392,7 @@ def node_degree(spark, tables_dir):
 
 def link_neighbourhood(spark, tables_dir, start: str | None = None, depth: int = 1):
     """Nodes within ``depth`` hops of ``start`` (default: the best-connected document)."""
-    edges = _edges(spark, tables_dir)
+    edges = cut_lineage(_edges(spark, tables_dir))
     deg = _links.node_degree(edges, _pub_slugs(spark, tables_dir))
     nodes = deg.select("node")
     if start is None:
