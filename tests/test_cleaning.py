@@ -83,3 +83,24 @@ def test_day_bounds(spark):
     silver = cleaning.clean_events(cl).first()
     assert silver.date == DAY and silver.ts == dt.datetime(2025, 11, 8, 0, 0)
     assert cl.where(F.col("_status") == "outside_day").count() == 2
+
+
+def test_size_bounds_alerts(spark):
+    import datetime as dt
+
+    from weblens.operators import quality
+
+    files = spark.createDataFrame(
+        [("landing/2025-11-08/col-000/events-00.ndjson", "col-000", DAY, 0, 10, dt.datetime(2025, 11, 8, 1)),
+         ("landing/2025-11-08/col-000/events-01.ndjson", "col-000", DAY, 1, 0, dt.datetime(2025, 11, 8, 2)),
+         ("landing/2025-11-08/col-000/events-02.ndjson", "col-000", DAY, 2, 99999, dt.datetime(2025, 11, 8, 3))],
+        "file_path string, collector string, day date, hour int, size_bytes bigint, landed_at timestamp")
+    lines = lines_df(spark, ["123456789"])
+    counts = spark.createDataFrame([(DAY, 1, 0, 0, 1, 1)],
+                                   "day date, bronze bigint, bad bigint, quarantined bigint, valid bigint, silver bigint")
+    alerts = {(r.alert, r.subject.rsplit("-", 1)[-1]) for r in
+              quality.landing_alerts(files, lines, counts, min_bytes=5, max_bytes=1000).collect()}
+    assert ("unusual_size", "02.ndjson") in alerts
+    assert ("empty_file", "01.ndjson") in alerts
+    assert ("size_mismatch", "02.ndjson") in alerts
+    assert not any(a == "unusual_size" and s == "01.ndjson" for a, s in alerts)

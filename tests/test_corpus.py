@@ -99,3 +99,12 @@ def test_text_rules_match_sql(spark, data_dir):
         for job in ("corpus_scan", "doc_slugs", "reading_time"):
             problems = compare(getattr(catalog, job)(spark, d), getattr(corpus_sql, job.upper() + "_SQL"), d)
             assert not problems, (tables, job, problems)
+
+
+def test_breadcrumbs(spark):
+    scanned = corpus.scan(_docs(spark, CORPUS))
+    pub = corpus.published(scanned, corpus.front_matter(scanned))
+    crumbs = {r.slug: r.crumbs for r in site.breadcrumbs(pub).collect()}
+    assert crumbs["a/b/c"] == ["", "a", "a/b"]
+    assert crumbs["a/b/index"] == ["", "a"]
+    assert crumbs["index"] == []

@@ -526,3 +526,8 @@ def _site_publish(docs, reports):
     from weblens.plans.publish import publish_reports
 
     return publish_reports(docs, reports)
+
+
+def doc_breadcrumbs(spark, tables_dir):
+    """Folder trail of every published document, for breadcrumb navigation."""
+    return _site.breadcrumbs(_pub(spark, tables_dir))

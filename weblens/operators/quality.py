@@ -89,12 +89,15 @@ def freshness(files: DataFrame, deadline_hours: int = 27) -> DataFrame:
 
 
 def landing_alerts(files: DataFrame, lines: DataFrame, counts: DataFrame,
-                   max_reject_pct: float = 10.0) -> DataFrame:
+                   max_reject_pct: float = 10.0, min_bytes: int | None = None,
+                   max_bytes: int | None = None) -> DataFrame:
     """Missing, empty and mis-sized drop files, and days with too many rejections.
 
     Expected windows: for each collector, every hour it used on any day, on
     every day from the first to the last listed day. Sizes are checked
-    against the distinct lines' UTF-8 bytes plus one newline each.
+    against the distinct lines' UTF-8 bytes plus one newline each. With
+    ``min_bytes`` / ``max_bytes``, non-empty files outside those bounds also
+    raise 'unusual_size' (value: the listed size).
     """
     # The day range is one row; every (collector, hour) slot expands over it.
     bounds = files.agg(F.min("day").alias("d0"), F.max("day").alias("d1")).withColumn("_k", F.lit(1))
@@ -126,7 +129,18 @@ def landing_alerts(files: DataFrame, lines: DataFrame, counts: DataFrame,
         F.col("_pct") > max_reject_pct).select(
         "day", F.lit("high_quarantine").alias("alert"), F.lit("day").alias("subject"),
         F.col("_pct").alias("value"))
-    return missing.unionByName(empty).unionByName(mismatch).unionByName(high)
+    out = missing.unionByName(empty).unionByName(mismatch).unionByName(high)
+    if min_bytes is not None or max_bytes is not None:
+        size = F.col("size_bytes")
+        odd = F.lit(False)
+        if min_bytes is not None:
+            odd = odd | (size < min_bytes)
+        if max_bytes is not None:
+            odd = odd | (size > max_bytes)
+        out = out.unionByName(files.where((size > 0) & odd).select(
+            "day", F.lit("unusual_size").alias("alert"), F.col("file_path").alias("subject"),
+            size.cast("double").alias("value")))
+    return out
 
 
 def late_event_lag(classified: DataFrame) -> DataFrame:

@@ -63,6 +63,15 @@ def folder_rollup(pub: DataFrame) -> DataFrame:
         F.col("n_docs_total").cast("long"), "latest_modified")
 
 
+def breadcrumbs(pub: DataFrame) -> DataFrame:
+    """Each published document's ancestry: (slug, crumbs) with crumbs the folder
+    prefixes from the root ('' first) down to the document's own folder."""
+    seg = F.split("slug", "/")
+    crumbs = F.transform(F.sequence(F.lit(0), F.size(seg) - 1), lambda n: F.array_join(F.slice(seg, 1, n), "/"))
+    crumbs = F.when(F.element_at(seg, -1) == "index", F.slice(crumbs, 1, F.size(seg) - 1)).otherwise(crumbs)
+    return pub.select("slug", "title", crumbs.alias("crumbs"))
+
+
 def recent_notes(pub: DataFrame, k: int = 3) -> DataFrame:
     """First k documents, newest modified first, undated last; ties by title, slug."""
     j = pub.select("slug", "title", modified_col().alias("modified"))
