@@ -28,3 +28,13 @@ def test_rerun_replaces_only_requested_days(spark, data_dir):
     assert spark.read.parquet(paths["quarantine"]).where("day = '2025-11-03'").count() == 0
     after_other = sorted(os.listdir(os.path.join(paths["silver"].replace("file:", ""), "date=2025-11-04")))
     assert before_other == after_other
+
+
+def test_daily_counts_match_sql(spark, data_dir):
+    from tests.oracle import compare
+    from weblens import catalog
+    from weblens.operators import weblog_sql
+
+    d = os.path.join(data_dir, "odd")
+    problems = compare(catalog.daily_weblog_job(spark, d), weblog_sql.DAILY_WEBLOG_JOB_SQL, d)
+    assert not problems, "\n".join(problems)

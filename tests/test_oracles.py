@@ -14,7 +14,7 @@ JOBS = [
     "session_purchases", "users_stats", "top_paths", "top_paths_per_day", "device_usage",
     "device_share", "sessions_per_day", "funnel", "funnel_by_day", "funnel_by_device", "daily_kpis",
     "kpi_deltas", "user_daily_activity", "coverage", "quarantine_summary", "reconcile_counts",
-    "late_event_lag", "freshness_check", "landing_alerts",
+    "late_event_lag", "freshness_check", "landing_alerts", "session_paths", "sessions_across_midnight",
 ]
 
 

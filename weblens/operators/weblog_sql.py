@@ -144,7 +144,9 @@ sessions AS (
 
 
 def _with(body: str) -> str:
-    return "WITH " + _BASE.strip() + "\n" + body.strip()
+    body = body.strip()
+    sep = "" if body.startswith(",") else "\n"
+    return "WITH " + _BASE.strip() + sep + body
 
 
 BRONZE_EVENTS_SQL = _with("""
@@ -361,3 +363,47 @@ UNION ALL
 SELECT day, 'high_quarantine', 'day', 100.0 * (quarantined + bad) / (bronze + bad)
 FROM counts WHERE bronze + bad > 0 AND 100.0 * (quarantined + bad) / (bronze + bad) > 10
 """.replace("\n, expected", ", expected", 1))
+
+SESSION_PATHS_SQL = _with("""
+SELECT session_id, user_id, date, list(path ORDER BY ts, path) AS paths
+FROM gold_ids GROUP BY session_id, user_id, date
+""")
+
+SESSIONS_ACROSS_MIDNIGHT_SQL = _with("""
+, across AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR epoch_us(ts) - epoch_us(prev_ts) > 1800000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY ts, path ROWS UNBOUNDED PRECEDING) AS session_idx
+  FROM (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, path) AS prev_ts,
+               row_number() OVER (PARTITION BY user_id ORDER BY ts, path) AS rn FROM silver)
+),
+agg AS (
+  SELECT user_id, session_idx, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS pageviews,
+    arg_min(device, rn) AS device_first, arg_min(date, rn) AS date,
+    min(CASE WHEN path = '/' THEN rn END) AS r1, min(CASE WHEN path = '/productos' THEN rn END) AS p1,
+    min(CASE WHEN path = '/carrito' THEN rn END) AS c1, min(CASE WHEN path = '/checkout' THEN rn END) AS k1,
+    string_agg(CASE path WHEN '/' THEN 'R' WHEN '/productos' THEN 'P' WHEN '/carrito' THEN 'C'
+                         WHEN '/checkout' THEN 'K' ELSE 'x' END, '' ORDER BY ts, path) AS letters
+  FROM across GROUP BY user_id, session_idx
+)
+SELECT substr(sha1(user_id || '|' || strftime(CAST(start_ts AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d') || '|'
+                   || session_idx::VARCHAR), 1, 16) AS session_id,
+  user_id, CAST(start_ts AT TIME ZONE 'UTC' AS DATE) AS date, CAST(session_idx AS BIGINT) AS session_idx,
+  start_ts, end_ts, pageviews, device_first,
+  r1 IS NOT NULL AS saw_root,
+  r1 IS NOT NULL AND p1 IS NOT NULL AND p1 > r1 AS saw_productos_after_root,
+  r1 IS NOT NULL AND p1 IS NOT NULL AND p1 > r1 AND c1 IS NOT NULL AND c1 > p1 AS saw_carrito_after_productos,
+  r1 IS NOT NULL AND p1 IS NOT NULL AND p1 > r1 AND c1 IS NOT NULL AND c1 > p1
+    AND k1 IS NOT NULL AND k1 > c1 AS saw_checkout_after_carrito,
+  CAST(CASE WHEN strpos(letters, 'R') = 0 THEN 0
+       ELSE len(regexp_extract_all(regexp_replace(letters, '^[^R]*', ''), 'P[^RC]*C[^RK]*K')) END AS BIGINT)
+    AS purchases_in_session,
+  (epoch_us(end_ts) - epoch_us(start_ts)) / 1e6 AS session_duration_sec
+FROM agg
+""".replace("\n, across", ", across", 1))
+
+DAILY_WEBLOG_JOB_SQL = _with_counts("""
+, sd AS (SELECT date AS day, count(*) AS sessions, sum(purchases_in_session) AS purchases FROM sessions GROUP BY 1)
+SELECT c.day, c.bronze, c.bad, c.quarantined, c.valid - c.silver AS duplicates, c.silver,
+  CAST(coalesce(sd.sessions, 0) AS BIGINT) AS sessions, CAST(coalesce(sd.purchases, 0) AS BIGINT) AS purchases
+FROM counts c LEFT JOIN sd USING (day)
+""".replace("\n, sd", ", sd", 1))
