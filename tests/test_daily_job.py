@@ -38,3 +38,28 @@ def test_daily_counts_match_sql(spark, data_dir):
     d = os.path.join(data_dir, "odd")
     problems = compare(catalog.daily_weblog_job(spark, d), weblog_sql.DAILY_WEBLOG_JOB_SQL, d)
     assert not problems, "\n".join(problems)
+
+
+def test_upsert_is_idempotent_and_recovers(spark, data_dir):
+    from weblens.operators import cleaning
+    from weblens.plans import storage, upsert
+
+    lines = read_lines(spark, os.path.join(data_dir, "sf0.001", "weblog_lines.parquet"))
+    table = new_work_dir(spark, "test_upsert") + "/silver"
+    files = [r.file_path for r in lines.select("file_path").distinct().orderBy("file_path").collect()][:3]
+    for f in files:
+        upsert.merge_batch(spark, table, lines.where(F.col("file_path") == f), ingest_ts=0, batch_id=0)
+    first = spark.read.parquet(table).count()
+    upsert.merge_batch(spark, table, lines.where(F.col("file_path") == files[0]), ingest_ts=0, batch_id=0)
+    assert spark.read.parquet(table).count() == first
+    # An interrupted swap: a complete staged copy exists and the live day is gone.
+    day = spark.read.parquet(table).select("date").first()[0].isoformat()
+    live = storage.read_partition(spark, table, "date", day)
+    n_day = live.count()
+    live.drop("date").write.mode("overwrite").parquet(storage.partition_path(table + "_staging", "date", day))
+    spark.createDataFrame([], live.drop("date").schema).write.mode("overwrite").parquet(
+        storage.partition_path(table, "date", day))
+    assert storage.recover_partition(spark, table, "date", day, table + "_staging")
+    assert storage.read_partition(spark, table, "date", day).count() == n_day
+    clean = cleaning.clean_events(cleaning.classify(lines.where(F.col("file_path").isin(files)), ingest_ts=0, batch_id=0))
+    assert spark.read.parquet(table).count() == clean.count() == first

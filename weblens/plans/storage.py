@@ -9,8 +9,6 @@ either the old or the new day, and a rerun finishes the job.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -58,14 +56,34 @@ def read_partition(spark: SparkSession, root: str, column: str, value, schema=No
     return reader.parquet(path).withColumn(column, F.lit(str(value)).cast("date"))
 
 
+def _staging_path(staging_root: str, column: str, value) -> str:
+    return partition_path(staging_root, column, value)
+
+
+def recover_partition(spark: SparkSession, root: str, column: str, value, staging_root: str) -> bool:
+    """Finish a swap that an earlier run left half done.
+
+    A complete staged copy (it has Spark's _SUCCESS marker) means the live
+    partition may have been deleted before it was rewritten; the staged
+    rows are the whole merged day, so they are copied back first.
+    """
+    stage = _staging_path(staging_root, column, value)
+    if not exists(spark, f"{stage}/_SUCCESS"):
+        return False
+    spark.read.parquet(stage).write.mode("overwrite").parquet(partition_path(root, column, value))
+    return True
+
+
 def staged_replace(spark: SparkSession, df: DataFrame, root: str, column: str, value,
                    staging_root: str) -> None:
-    """Materialize ``df`` in a fresh staging folder, then replace the partition from it.
+    """Replace a partition from a complete staged copy of ``df``.
 
-    Needed when ``df`` reads the partition it replaces.
+    Needed when ``df`` reads the partition it replaces. The staged copy is
+    written in full before the live partition is touched, and removed only
+    after the live partition is rewritten; ``recover_partition`` completes
+    an interrupted swap on the next run.
     """
-    stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+    stage = _staging_path(staging_root, column, value)
     df.drop(column).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    staged.write.mode("overwrite").parquet(partition_path(root, column, value))
+    spark.read.parquet(stage).write.mode("overwrite").parquet(partition_path(root, column, value))
     remove_own(spark, stage)

@@ -36,11 +36,13 @@ def merge_silver_rows(spark: SparkSession, table: str, incoming: DataFrame,
     try:
         # The touched days: a handful per batch.
         days = sorted(str(r["date"]) for r in incoming.select("date").distinct().collect())
+        staging = f"{table.rstrip('/')}_staging"
         for d in days:
+            storage.recover_partition(spark, table, "date", d, staging)
             new = incoming.where(F.col("date") == F.lit(d).cast("date"))
             old = storage.read_partition(spark, table, "date", d, schema=new.drop("date").schema)
             merged = cleaning.merge_silver(old, new, keep=config.dedup_keep) if old is not None else new
-            storage.staged_replace(spark, merged, table, "date", d, f"{table.rstrip('/')}_staging")
+            storage.staged_replace(spark, merged, table, "date", d, staging)
     finally:
         incoming.unpersist()
     return days
