@@ -73,5 +73,9 @@ def uri_encode(c: Column) -> Column:
 
 
 def safe_url_decode(c: Column) -> Column:
-    """Decode %-escapes, leaving '+' alone; malformed escapes keep the raw text."""
-    return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
+    """Decode %XX escapes; a '%' not followed by two hex digits and '+' stay as text.
+
+    If the escapes do not form valid UTF-8, the raw text is kept.
+    """
+    protected = F.regexp_replace(c, r"%(?![0-9A-Fa-f]{2})", "%25")
+    return F.coalesce(F.try_url_decode(F.replace(protected, F.lit("+"), F.lit("%2B"))), c)
