@@ -95,7 +95,9 @@ def compare(df, sql: str, tables_dir: str, max_show: int = 5):
     if list(dcols) != list(df.columns):
         problems.append(f"columns differ: spark {df.columns} vs sql {dcols}")
         return problems
-    key = lambda r: tuple(_norm(v) for v in r)
+
+    def key(r):
+        return tuple(_norm(v) for v in r)
     s = sorted(map(key, srows), key=_coarse)
     d = sorted(map(key, drows), key=_coarse)
     if len(s) != len(d) or not all(_close(a, b) for a, b in zip(s, d)):

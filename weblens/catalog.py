@@ -8,14 +8,18 @@ Jobs that store tables write below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.config import PipelineConfig
+from weblens.functions.slugs import simplify_slug as _simplify
 from weblens.operators import cleaning, metrics, quality, sessions as sess
-from weblens.session import cut_lineage, prepare
+from weblens.operators import corpus as _corpus, links as _links, report as _report
+from weblens.operators import search as _search, site as _site
+from weblens.plans import daily_job as _daily, upsert as _upsert
+from weblens.plans.publish import publish_reports
+from weblens.session import cut_lineage, new_work_dir, prepare
+from weblens.sources.corpus import read_search_queries, read_site_docs
 from weblens.sources.landing import read_landing_files, read_lines
 
 DEFAULT = PipelineConfig()
@@ -253,9 +257,6 @@ def late_event_lag(spark, tables_dir):
 
 # --- notes corpus --------------------------------------------------------------
 
-from weblens.functions.slugs import simplify_slug as _simplify  # noqa: E402
-from weblens.operators import corpus as _corpus, links as _links, search as _search, site as _site  # noqa: E402
-from weblens.sources.corpus import read_search_queries, read_site_docs  # noqa: E402
 
 SITEMAP_BASE = "notes.example.org/site"
 
@@ -462,9 +463,6 @@ def zero_result_queries(spark, tables_dir):
 
 # --- stored jobs ---------------------------------------------------------------
 
-from weblens.operators import report as _report  # noqa: E402
-from weblens.plans import daily_job as _daily, upsert as _upsert  # noqa: E402
-from weblens.session import new_work_dir  # noqa: E402
 
 # Fixed run time for the catalog's stored jobs, so reruns give equal tables.
 CATALOG_RUN_TS = 1_762_732_800.0
@@ -519,12 +517,6 @@ def publish_report_docs(spark, tables_dir):
     prepare(spark)
     docs = read_site_docs(spark, table_path(tables_dir, "site_docs"))
     reports = daily_report_markdown(spark, tables_dir)
-    return _site_publish(docs, reports)
-
-
-def _site_publish(docs, reports):
-    from weblens.plans.publish import publish_reports
-
     return publish_reports(docs, reports)
 
 

@@ -162,7 +162,9 @@ def _parse_header(kind: str | None, header: str | None) -> dict:
     if not isinstance(data, dict):
         return {"ok": False}
     title = _text(data.get("title"))
-    truthy = lambda v: v is True or v == "true"
+
+    def truthy(v):
+        return v is True or v == "true"
     created = _first(data, "created", "date")
     modified = _first(data, "modified", "lastmod", "updated", "last-modified")
     return {

@@ -140,7 +140,9 @@ def daily_kpis(silver: DataFrame, sessions: DataFrame, days: DataFrame) -> DataF
         (F.avg("session_duration_sec") / 60.0).alias("avg_session_min"),
     )
     out = days.join(ev, "day", "left").join(se, "day", "left")
-    zero = lambda c, t: F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
+
+    def zero(c, t):
+        return F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
     return out.select(
         "day",
         zero("unique_users", "long"), zero("sessions", "long"), zero("purchases", "long"),
