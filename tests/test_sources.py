@@ -27,3 +27,21 @@ def test_ndjson_drops(spark):
     silver = cleaning.clean_events(cl).collect()
     assert [(r.user_id, r.device) for r in silver] == [("u1", "tablet")]
     assert cleaning.bad_lines(cl).count() == 1
+
+
+def test_markdown_tree(spark):
+    from weblens.operators import corpus
+    from weblens.sources.corpus import read_markdown_tree
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(root, "content", "notas y más")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "Mi nota & 100%.md"), "w", encoding="utf-8") as fh:
+        fh.write("---\ntitle: Nota\n---\nHola [[otra]]\n")
+    with open(os.path.join(root, "content", "otra.md"), "w", encoding="utf-8") as fh:
+        fh.write("Texto\n")
+    docs = read_markdown_tree(spark, os.path.join(root, "content"))
+    paths = sorted(r.file_path for r in docs.collect())
+    assert paths == ["content/notas y más/Mi nota & 100%.md", "content/otra.md"]
+    slugs = sorted(r.slug for r in corpus.scan(docs).collect())
+    assert slugs == ["notas-y-más/Mi-nota--and--100-percent", "otra"]

@@ -38,10 +38,7 @@ def read_markdown_tree(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     parent = base.rsplit("/", 1)[0] if "/" in base else ""
     df = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.md")
-        .text(base)
+        spark.read.text(base, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.md")
         .select(
             F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_p"),
             F.col("value").alias("text"),

@@ -79,9 +79,7 @@ def read_ndjson_drops(spark: SparkSession, root: str, days: Iterable[str]) -> Da
     """
     paths = [f"{root.rstrip('/')}/{d}" for d in days]
     raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.ndjson")
-        .text(paths)
+        spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter="*.ndjson")
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_fp"),
