@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.llm.components import connected_components
@@ -203,3 +203,21 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, threshold: float
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return out.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows that repeat this id one stays. Documents without words and rows
+    without an id stay.
+    """
+    found = near_duplicate_components(docs, words, threshold, id_column, text_column)
+    ids = found.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    marked = store(ids.where("not kept or n > 1"), "dropped_or_repeated")
+    single = join_stored(docs, marked.select(id_column), id_column, "left_anti", F.lit(16))
+    repeated = join_stored(docs, marked.where("kept").select(id_column), id_column, "left_semi", F.lit(16))
+    first = Window.partitionBy(id_column).orderBy(F.xxhash64(text_column))
+    one = repeated.withColumn("_row", F.row_number().over(first)).where("_row = 1").drop("_row")
+    return single.select(*docs.columns).union(one.select(*docs.columns))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.llm import ball_tree, chat_format, hamming_index, html_extraction, near_duplicates, warc
+from weblens.llm import (ball_tree, chat_format, hamming_index, html_extraction, language_id, near_duplicates,
+                         piece_codec, source_mixing, surrogates, warc)
 from weblens.session import new_work_dir
 
 
@@ -56,3 +57,37 @@ def top_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty nearest neighbours found of every twentieth vector."""
     return hamming_index.nearest_vectors(_table(spark, sf_dir, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language of every document, by a network that never saw a quarter of the labels."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    network = language_id.train(docs.where(~held_out))
+    found = language_id.predict_language(docs.select("doc_id", "text"), network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    found = piece_codec.encode_pieces(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents of each source as a mix takes them: every one at least once, none from small sources over twice."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    return source_mixing.mix_sources(docs, max_repeats=2.0).drop("text")
+
+
+def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, and what was replaced."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key(spark))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret behind all surrogates: the setting spark.weblens.surrogateKey, or a fixed word for trials."""
+    return spark.conf.get("spark.weblens.surrogateKey", "trial")

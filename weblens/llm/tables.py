@@ -27,7 +27,7 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_stored(large: DataFrame, stored: DataFrame, on: str, how: str, row_bytes: Column) -> DataFrame:
+def join_stored(large: DataFrame, stored: DataFrame, on: str | list[str], how: str, row_bytes: Column) -> DataFrame:
     """Join ``large`` with a stored table, broadcasting the latter only if it is small.
 
     ``row_bytes`` tells what a row of ``stored`` takes. Beyond
