@@ -77,6 +77,7 @@ def search_blocks(vectors: DataFrame, is_query: Column, k: int, search: Search,
 
     def meet(asked: DataFrame) -> DataFrame:
         keys = ["dim", "shard", "block"]
+        asked = asked.toDF(*asked.columns)  # columns of its own, as both sides come from one table
         return candidates.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(
             run, f"query_id long, vec_id long, score {score_type}")
 
