@@ -233,7 +233,8 @@ def quarantine_summary(spark, tables_dir):
 def reconcile_counts(spark, tables_dir):
     """Per-day balance check of bronze, rejections, duplicates and silver."""
     cl = _classified_once(spark, tables_dir)
-    return quality.reconcile(_counts(spark, tables_dir, cl), _silver(spark, tables_dir, cl=cl))
+    return quality.reconcile(_counts(spark, tables_dir, cl), _silver(spark, tables_dir, cl=cl),
+                             cleaning.event_counts(cl))
 
 
 def landing_alerts(spark, tables_dir):
@@ -507,9 +508,8 @@ def daily_report_markdown(spark, tables_dir, generated_at: str = "2025-11-17T00:
     paths = _daily.output_paths(out_root)
     return _report.report_markdown(
         days_df, metrics.daily_kpis(silver, s, days_df), metrics.top_paths_per_day(silver, DEFAULT.top_k),
-        metrics.device_usage(silver), metrics.sessions_per_day(s),
-        metrics.funnel(s, DEFAULT, by=["date"]), quality.coverage(_counts(spark, tables_dir)),
-        generated_at, "weblog_lines", paths["silver"], paths["gold_events"], paths["reports"])
+        metrics.device_usage(silver), metrics.funnel(s, DEFAULT, by=["date"]),
+        quality.coverage(_counts(spark, tables_dir)), generated_at, "weblog_lines", paths["silver"], paths["sessions"])
 
 
 def publish_report_docs(spark, tables_dir):

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO 8601 date-time: date, 'T' or space, time, optional fraction, optional zone.
-ISO_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -19,7 +19,8 @@ def parse_iso_utc(c: Column) -> Column:
     The shape is checked first because the unformatted parser also accepts
     bare dates and bare times.
     """
-    zoned = F.when(c.rlike(_ZONE_PATTERN), c).otherwise(F.concat(c, F.lit("Z")))
+    short = F.regexp_replace(c, r"(\.\d{6})\d+", "$1")  # timestamps hold microseconds
+    zoned = F.when(c.rlike(_ZONE_PATTERN), short).otherwise(F.concat(short, F.lit("Z")))
     return F.when(c.rlike(ISO_TS_PATTERN), F.try_to_timestamp(zoned))
 
 

@@ -239,6 +239,12 @@ def merge_silver(existing: DataFrame, incoming: DataFrame, keep: str = "last") -
         "user_id", "ts", "path", *[F.col(f"_w.{c}").alias(c) for c in cols], "date")
 
 
+def event_counts(classified: DataFrame) -> DataFrame:
+    """Different valid events (user_id, ts, path) per processing day, counted without building silver."""
+    valid = classified.where(F.col("_status") == STATUS_VALID)
+    return valid.select("day", "user_id", "ts", "path").distinct().groupBy("day").agg(F.count("*").alias("events"))
+
+
 def line_status_counts(classified: DataFrame) -> DataFrame:
     """Distinct lines per (day, _status), blank lines excluded.
 

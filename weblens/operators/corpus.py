@@ -29,7 +29,8 @@ IGNORED_SEGMENTS = ("private", "templates", ".obsidian")
 _YAML_HEADER = r"(?s)\A---[ \t]*\r?\n(.*?)(?:\r?\n)?(?m:^)---[ \t]*(?:\r?\n|\z)"
 _TOML_HEADER = r"(?s)\A\+\+\+[ \t]*\r?\n(.*?)(?:\r?\n)?(?m:^)\+\+\+[ \t]*(?:\r?\n|\z)"
 _ANY_HEADER = r"(?s)\A(?:---|\+\+\+)[ \t]*\r?\n.*?(?m:^)(?:---|\+\+\+)[ \t]*(?:\r?\n|\z)"
-_FENCE = r"(?ms)^[ \t]*(```|~~~)[^\n]*\n.*?(?:^[ \t]*\1[ \t]*$|\z)"
+# A fence ends at a run of at least as many marks as it began with.
+_FENCE = r"(?ms)^[ \t]*(`{3,}+|~{3,}+)[^\n]*\n.*?(?:^[ \t]*\1[`~]*[ \t]*$|\z)"
 _INLINE_CODE = r"`[^`\n]*`"
 
 
@@ -240,7 +241,7 @@ _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 
 def parse_doc_date(raw: Column) -> Column:
     """Header date text to a UTC timestamp; not a date, or the epoch, gives null."""
-    s = F.trim(raw)
+    s = F.regexp_replace(F.trim(raw), r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=Z|[+-]|\z)", "$1:00")
     ts = F.when(s.rlike(_DATE_ONLY), parse_iso_utc(F.concat(s, F.lit("T00:00:00Z")))).otherwise(
         parse_iso_utc(s))
     return F.when(F.unix_micros(ts) != 0, ts)
@@ -272,23 +273,23 @@ def reading_time(scanned: DataFrame, words_per_minute: int = 200) -> DataFrame:
                           F.ceil(words / F.lit(float(words_per_minute))).cast("long").alias("minutes"))
 
 
-_HEADING = r"(?m)^(#{1,6})[ \t]+(.*?)[ \t]*#*[ \t]*$"
+_HEADING = r"(?m)^(#{1,6})[ \t]+(.*?)(?:[ \t]+#+)?[ \t]*$"
 
 
 def table_of_contents(scanned: DataFrame, max_depth: int = 3, min_entries: int = 2) -> DataFrame:
     """Headings to ``max_depth`` with relative depth, text and a unique anchor."""
     text = F.regexp_replace(strip_header(F.col("body_text")), _FENCE, "")
     h = scanned.select(
-        "slug",
+        "slug", "file_path",
         F.posexplode(F.arrays_zip(
             F.regexp_extract_all(text, F.lit(_HEADING), 1).alias("hashes"),
             F.regexp_extract_all(text, F.lit(_HEADING), 2).alias("text"))).alias("pos", "h"))
-    h = h.select("slug", "pos", F.length("h.hashes").alias("level"), F.trim("h.text").alias("text"))
+    h = h.select("slug", "file_path", "pos", F.length("h.hashes").alias("level"), F.trim("h.text").alias("text"))
     h = h.withColumn("_a", anchor(F.col("text")))
-    dup = F.row_number().over(Window.partitionBy("slug", "_a").orderBy("pos")) - 1
+    dup = F.row_number().over(Window.partitionBy("file_path", "_a").orderBy("pos")) - 1
     h = h.withColumn("anchor", F.when(dup == 0, F.col("_a")).otherwise(F.concat_ws("-", "_a", dup.cast("string"))))
     kept = h.where(F.col("level") <= max_depth)
-    per_doc = Window.partitionBy("slug")
+    per_doc = Window.partitionBy("file_path")
     kept = kept.withColumn("_n", F.count(F.lit(1)).over(per_doc)).withColumn(
         "_min", F.min("level").over(per_doc)).where(F.col("_n") >= min_entries)
     return kept.select(

@@ -41,7 +41,7 @@ def occurrences(pub: DataFrame) -> DataFrame:
     relative (bool), anchor ('' or '#slugged-anchor').
     """
     found = pub.select(
-        F.col("slug").alias("src_slug"),
+        F.col("slug").alias("src_slug"), "file_path",
         F.posexplode(F.regexp_extract_all(code_free(F.col("body_text")), F.lit(_LINK), 1)).alias("_p", "m"))
     wiki = F.col("m").startswith("[[")
     target = F.when(wiki, F.substring_index(F.regexp_extract("m", r"^\[\[(.*)\]\]$", 1), "|", 1)).otherwise(
@@ -49,7 +49,7 @@ def occurrences(pub: DataFrame) -> DataFrame:
     occ = found.withColumn("target", F.trim(target)).where(
         (F.col("target") != "") & ~F.col("target").startswith("#") & ~F.col("target").rlike(_SCHEME))
     occ = occ.withColumn("ord", F.row_number().over(
-        Window.partitionBy("src_slug").orderBy("_p")).cast("long"))
+        Window.partitionBy("src_slug").orderBy("file_path", "_p")).cast("long"))
     dec = safe_url_decode(F.col("target"))
     path = F.substring_index(dec, "#", 1)
     anc = F.when(dec.contains("#"), F.concat(F.lit("#"), anchor(F.regexp_extract(dec, "#(.*)$", 1)))) \

@@ -62,14 +62,19 @@ def quarantine_summary(classified: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(counts: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per day: silver = bronze - quarantined - duplicates, and no out-of-day silver."""
+def reconcile(counts: DataFrame, silver: DataFrame, events: DataFrame) -> DataFrame:
+    """Per day: silver = bronze - quarantined - duplicates, and no out-of-day silver.
+
+    ``events`` (see cleaning.event_counts) tells how many different events
+    the valid lines hold; lines beyond that are duplicates. As it doesn't
+    depend on silver, lost silver rows show.
+    """
     start = day_start(F.col("date"))
     ood = silver.groupBy(F.col("date").alias("day")).agg(
         F.count_if((F.col("ts") < start) | (F.col("ts") >= start + F.expr("INTERVAL 1 DAY"))
                    | (utc_date(F.col("ts")) != F.col("date"))).alias("out_of_day"))
-    j = counts.join(ood, "day", "left")
-    dup = F.col("valid") - F.col("silver")
+    j = counts.join(ood, "day", "left").join(events, "day", "left")
+    dup = F.col("valid") - F.coalesce("events", F.lit(0))
     balanced = F.col("silver") == F.col("bronze") - F.col("quarantined") - dup
     out_of_day = F.coalesce(F.col("out_of_day"), F.lit(0)).cast("long")
     return j.select(

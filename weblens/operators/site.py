@@ -105,10 +105,14 @@ def summary(description_raw: Column, text: Column) -> Column:
     one), cut at 300 characters with '...'."""
     flat = F.trim(F.regexp_replace(_url_text(text), r"(?U)\s+", " "))
     sentences = F.split(flat, r"(?<=[.!?])\s+")
-    acc = F.aggregate(
-        sentences, F.lit(""),
-        lambda a, s: F.when((a == "") | (F.length(a) + F.length(s) + 1 <= SUMMARY_TARGET),
-                            F.when(a == "", s).otherwise(F.concat_ws(" ", a, s))).otherwise(a))
+    # The first sentence that doesn't fit ends the summary, so its text never jumps.
+    def add(state: Column, sentence: Column) -> Column:
+        taken = state["text"]
+        fits = ~state["full"] & ((taken == "") | (F.length(taken) + F.length(sentence) + 1 <= SUMMARY_TARGET))
+        longer = F.when(taken == "", sentence).otherwise(F.concat_ws(" ", taken, sentence))
+        return F.struct(F.when(fits, longer).otherwise(taken).alias("text"), (~fits).alias("full"))
+
+    acc = F.aggregate(sentences, F.struct(F.lit("").alias("text"), F.lit(False).alias("full")), add, lambda a: a["text"])
     cut = F.when(F.length(acc) > SUMMARY_MAX,
                  F.concat(F.substring(acc, 1, SUMMARY_MAX), F.lit("..."))).otherwise(acc)
     return F.coalesce(F.when(F.trim(description_raw) != "", F.trim(description_raw)), cut)

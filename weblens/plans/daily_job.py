@@ -120,10 +120,11 @@ def _run_day(spark, stage, paths, d, config, generated, source, none) -> dict:
     n_silver = silver.count()
     agg = s.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("purchases_in_session"), F.lit(0)).alias("p")).first()
     valid = st.get(cleaning.STATUS_VALID, 0)
+    different = (cleaning.event_counts(cl).first() or {"events": 0})["events"]
     bad = st.get(cleaning.STATUS_BAD, 0)
     bronze = sum(v for k, v in st.items() if k != cleaning.STATUS_BAD)
     row = {"day": d, "bronze": bronze, "bad": bad, "quarantined": bronze - valid,
-           "duplicates": valid - n_silver, "silver": n_silver, "sessions": agg["n"], "purchases": agg["p"]}
+           "duplicates": valid - different, "silver": n_silver, "sessions": agg["n"], "purchases": agg["p"]}
 
     days_df = spark.createDataFrame([(dt.date.fromisoformat(d),)], "day date")
     counts_df = spark.createDataFrame(
@@ -142,10 +143,9 @@ def _run_day(spark, stage, paths, d, config, generated, source, none) -> dict:
                                   f"{paths['views']}/{name}", "day", d)
     md = report.report_markdown(
         days_df, views["daily_kpis"], metrics.top_paths_per_day(silver, config.top_k),
-        views["device_usage"], views["sessions_per_day"], metrics.funnel(s, config, by=["date"]),
-        quality.coverage(counts_df), generated, source,
-        paths["silver"], paths["gold_events"], paths["reports"])
-    storage.replace_partition(md.select("day", "markdown").coalesce(1), paths["reports"], "day", d, fmt="text")
+        views["device_usage"], metrics.funnel(s, config, by=["date"]),
+        quality.coverage(counts_df), generated, source, paths["silver"], paths["sessions"])
+    storage.write_text_file(md.select("markdown"), f"{paths['reports']}/{d}-reporte.md", f"{stage}/reports/{d}")
     return row
 
 

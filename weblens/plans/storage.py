@@ -43,6 +43,19 @@ def replace_partition(df: DataFrame, root: str, column: str, value, partition_by
     writer.format(fmt).save(partition_path(root, column, value))
 
 
+def write_text_file(text: DataFrame, path: str, stage: str) -> None:
+    """Write a one-row, one-column table as the single file ``path``, by way of the new folder ``stage``."""
+    spark = text.sparkSession
+    text.coalesce(1).write.text(stage)
+    fs, staged = _fs(spark, stage)
+    part = next(f.getPath() for f in fs.listStatus(staged) if f.getPath().getName().startswith("part-"))
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs.mkdirs(target.getParent())
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        fs, part, target.getFileSystem(spark._jsc.hadoopConfiguration()), target, True, True,
+        spark._jsc.hadoopConfiguration())
+
+
 def read_partition(spark: SparkSession, root: str, column: str, value, schema=None) -> DataFrame | None:
     """Rows of one partition with the partition column restored, or None if absent."""
     from pyspark.sql import functions as F

@@ -63,10 +63,8 @@ def number_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, out_di
     b = batch.withColumn("_rank", F.row_number().over(w))
     prior_rows = None
     if storage.exists(spark, out_dir):
-        try:
-            prior_rows = spark.read.parquet(out_dir)
-        except Exception:  # a folder with no data files yet
-            prior_rows = None
+        # With a declared schema a folder without files reads as empty, and a storage fault stops the stream.
+        prior_rows = spark.read.schema("user_id string, date date, start_ts timestamp, batch_id int").parquet(out_dir)
     if prior_rows is not None:
         prior = prior_rows.where(F.col("batch_id") < batch_id).select(
             "user_id", "date", F.col("start_ts").alias("_s"))
