@@ -25,10 +25,10 @@ RECORD_COLUMNS = ("record_id string, record_type string, concurrent_to string, r
 _CRLF = "\r\n"
 
 
-def base32_sha1(payload: Column) -> Column:
-    """SHA-1 of ``payload`` in upper-case base32, as WARC digests are written."""
+def base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 in upper-case base32, as WARC digests are written."""
     # 5 hex digits are 20 bits, which are 4 base32 digits.
-    groups = [F.lpad(F.conv(F.substring(F.sha1(payload), k, 5), 16, 32), 4, "0") for k in range(1, 41, 5)]
+    groups = [F.lpad(F.conv(F.substring(sha1, k, 5), 16, 32), 4, "0") for k in range(1, 41, 5)]
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
@@ -55,22 +55,23 @@ def write_captures(pages: DataFrame, path: str, id_column: str = "page_id", url_
     are one capture when read.
     """
     payload = F.coalesce(F.col(payload_column).cast("string"), F.lit(""))
-    name = F.concat(F.lit("urn:capture:"), F.coalesce(F.col(id_column).cast("string"), F.lit("none")), F.lit(":"),
-                    F.substring(F.sha1(F.concat_ws("\n", F.col(url_column), payload)), 1, 16))
+    name = F.concat(F.lit("urn:capture:"), F.coalesce(F.col("id").cast("string"), F.lit("none")), F.lit(":"),
+                    F.substring(F.sha1(F.concat_ws("\n", "uri", "sha1")), 1, 16))
     uri = F.regexp_replace(F.coalesce(F.col(url_column), F.lit("")), r"[\x00-\x20\x7F]+", "%20")
-    pages = pages.select(
-        F.col(id_column).alias("id"), name.alias("name"), uri.alias("uri"), payload.alias("payload"),
-        base32_sha1(payload).alias("digest"))
+    # The digest is a column before it is used, so a payload is hashed once.
+    pages = pages.select(F.col(id_column).alias("id"), uri.alias("uri"), payload.alias("payload"),
+                         F.sha1(payload).alias("sha1"))
+    pages = pages.select("id", "uri", "payload", "sha1", name.alias("name"))
     repeated = store(
-        pages.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(
+        pages.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("sha1").agg(
             F.max(F.struct("id", "name")).alias("latest"), F.count("*").alias("n")).where("n > 1").select(
-            "digest", F.col("latest.name").alias("original")), "repeated_payloads")
-    pages = join_stored(pages, repeated, "digest", "left", F.lit(200))
+            "sha1", F.col("latest.name").alias("original")), "repeated_payloads")
+    pages = join_stored(pages, repeated, "sha1", "left", F.lit(200))
 
     date = F.date_format(captured_at if captured_at is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     uri = F.when(F.col("uri") == "", F.col("name")).otherwise(F.col("uri"))
     response_id = F.concat("name", F.lit(":response"))
-    digest = F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest", F.lit(_CRLF))
+    digest = F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32(F.col("sha1")), F.lit(_CRLF))
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=utf-8{_CRLF}Content-Length: "),
                     F.octet_length("payload").cast("string"), F.lit(_CRLF * 2))
     http = "application/http; msgtype="
