@@ -132,12 +132,14 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
     rows = rows.where("lang is not null and text rlike '\\\\p{L}'").withColumn("pick", F.xxhash64("text"))
-    rows = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("pick")))
     length = F.length("text")
     pieces = [F.substring("text", (length * k / WINDOWS_PER_TEXT).cast("int") + 1, F.lit(WINDOW))
               for k in range(WINDOWS_PER_TEXT)]
-    sample = rows.where(F.col("place") <= TEXTS_PER_LANGUAGE).select(
-        "lang", F.explode(F.array_distinct(F.array(*pieces))).alias("piece")).orderBy("lang", "piece").toPandas()
+    rows = rows.select("lang", "pick", F.pmod("pick", F.lit(64)).alias("part"), F.array_distinct(F.array(*pieces)).alias("pieces"))
+    for keys in (["lang", "part"], ["lang"]):  # a very common language is cut down in parts first
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("pick"))
+        rows = rows.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    sample = rows.select("lang", F.explode("pieces").alias("piece")).orderBy("lang", "piece").toPandas()
     return fit([p.encode() for p in sample["piece"]], list(sample["lang"])) if len(sample) else None
 
 
