@@ -201,7 +201,7 @@ def clean_events(classified: DataFrame, keep: str = "last") -> DataFrame:
 
     Among equal keys the last landed line wins (``keep='first'``: the first),
     landing order being (arrived_at, file_path, line_no). Implemented as one
-    hash aggregate with ``max_by``/``min_by``: copies and re-sent events
+    aggregate with ``max_by``/``min_by``: copies and re-sent events
     collapse map-side before the shuffle, and a busy user's events spread
     over many tasks because ts is part of the key.
     """
