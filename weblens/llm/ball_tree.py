@@ -81,7 +81,15 @@ def search_tree(k: int, ids: np.ndarray, points: np.ndarray, asked: np.ndarray,
             else:
                 found = np.einsum("ij,kj->ik", queries[at].astype(np.int64), points[inside].astype(np.int64)).astype(float)
             found[asked[at][:, None] == ids[inside]] = -np.inf
-            scores[at], rows[at] = merge_best((scores[at], rows[at]), found, inside, k)
+            # Only what reaches a query's k-th score, ties included, has to be sorted in.
+            better = (found >= least[at][:, None]).sum(axis=1)
+            at, found = at[better > 0], found[better > 0]
+            if len(at):
+                width = int(better.max())
+                if width < len(inside):
+                    best = np.argpartition(-found, width - 1, axis=1)[:, :width]
+                    found, inside = np.take_along_axis(found, best, 1), inside[best]
+                scores[at], rows[at] = merge_best((scores[at], rows[at]), found, inside, k)
     q, place = np.nonzero(scores > -np.inf)
     return q, rows[q, place], scores[q, place].astype(np.int64)
 
