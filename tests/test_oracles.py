@@ -15,6 +15,7 @@ JOBS = [
     "device_share", "sessions_per_day", "funnel", "funnel_by_day", "funnel_by_device", "daily_kpis",
     "kpi_deltas", "user_daily_activity", "coverage", "quarantine_summary", "reconcile_counts",
     "late_event_lag", "freshness_check", "landing_alerts", "session_paths", "sessions_across_midnight",
+    "session_conversion_by_referrer", "bot_traffic_share", "weekly_kpis", "page_transitions", "user_retention",
 ]
 
 

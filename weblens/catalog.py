@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weblens.config import PipelineConfig
 from weblens.functions.slugs import simplify_slug as _simplify
-from weblens.operators import cleaning, metrics, quality, sessions as sess
+from weblens.operators import audience, cleaning, metrics, quality, sessions as sess
 from weblens.operators import corpus as _corpus, links as _links, report as _report
 from weblens.operators import search as _search, site as _site
 from weblens.plans import daily_job as _daily, upsert as _upsert
@@ -189,7 +189,7 @@ def daily_kpis(spark, tables_dir):
 
 def kpi_deltas(spark, tables_dir):
     """Change of each KPI from the previous calendar day."""
-    return metrics.kpi_deltas(daily_kpis(spark, tables_dir))
+    return metrics.kpi_deltas(cut_lineage(daily_kpis(spark, tables_dir)))
 
 
 def user_daily_activity(spark, tables_dir):
@@ -212,6 +212,37 @@ def approx_top_paths(spark, tables_dir):
     return metrics.approx_top_paths(_silver(spark, tables_dir), DEFAULT.top_k)
 
 
+def session_conversion_by_referrer(spark, tables_dir):
+    """Funnel and purchases per first referrer of the session."""
+    s = sess.sessions(_gold(spark, tables_dir), DEFAULT, keep_referrer=True)
+    return audience.conversion_by_referrer(s)
+
+
+def bot_traffic_share(spark, tables_dir, threshold: int = audience.BOT_EVENTS_PER_DAY, out_root: str | None = None):
+    """Share of each day's traffic from crawlers; their (date, user_id) are stored for other jobs to leave out."""
+    activity = cut_lineage(user_daily_activity(spark, tables_dir))
+    out = out_root or new_work_dir(spark, "bot_traffic_share")
+    audience.bot_days(activity, threshold).write.mode("overwrite").parquet(f"{out}/bot_days")
+    return audience.bot_traffic_share(activity, threshold)
+
+
+def weekly_kpis(spark, tables_dir):
+    """Headline figures per ISO week with the change from the week before."""
+    weeks = audience.weekly_kpis(_sessions(spark, tables_dir), _line_days(spark, tables_dir))
+    return audience.with_weekly_changes(cut_lineage(weeks))
+
+
+def page_transitions(spark, tables_dir):
+    """Steps between pages inside sessions, entries and exits included."""
+    gold = _gold(spark, tables_dir).select("user_id", "date", "_chunk", "ts", "path", "session_id", "is_new_session")
+    return audience.page_transitions(cut_lineage(gold))
+
+
+def user_retention(spark, tables_dir):
+    """Share of the users first seen on a day who come back on each later day."""
+    return audience.retention(cut_lineage(audience.cohort_activity(_silver(spark, tables_dir))))
+
+
 # --- quality -----------------------------------------------------------------
 
 def _counts(spark, tables_dir, cl=None):

@@ -160,8 +160,11 @@ def sessionize(silver: DataFrame, config: PipelineConfig = PipelineConfig(),
 
 
 def _segments(gold: DataFrame, config: PipelineConfig, split: bool,
-              with_paths: bool = False) -> DataFrame:
-    """Per (session, slice) partial roll-up; partitioned like the events."""
+              with_paths: bool = False, first: tuple[str, ...] = ("device",)) -> DataFrame:
+    """Per (session, slice) partial roll-up; partitioned like the events.
+
+    ``first`` names the columns to keep of each first event.
+    """
     if "_chunk" not in gold.columns:
         gold = gold.withColumn("_chunk", _chunk(config))
     g = _group_cols(split)
@@ -172,7 +175,7 @@ def _segments(gold: DataFrame, config: PipelineConfig, split: bool,
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("pageviews"),
-        F.min(F.struct("ts", "path", "device")).alias("_first_ev"),
+        F.min(F.struct("ts", "path", *first)).alias("_first_ev"),
         *[F.min(F.when(F.col("path") == F.lit(s), F.struct("ts", "path"))).alias(f"_f{i}")
           for i, s in enumerate(steps)],
         F.array_sort(F.collect_list(F.when(k.isNotNull(), F.struct("ts", "path", k.alias("k")))))
@@ -186,9 +189,13 @@ def _segments(gold: DataFrame, config: PipelineConfig, split: bool,
 
 
 def sessions(gold: DataFrame, config: PipelineConfig = PipelineConfig(),
-             split_at_midnight: bool | None = None, keep_idx: bool = False) -> DataFrame:
+             split_at_midnight: bool | None = None, keep_idx: bool = False,
+             keep_referrer: bool = False) -> DataFrame:
     """One row per session: span, page views, first device, flags, purchases.
 
+    ``keep_idx`` adds session_idx, ``keep_referrer`` the first event's
+    referrer as referrer_first.
+
     Without the midnight split, ``date`` is the UTC date of the session's
     first event and session_id hashes that date.
     """
@@ -196,7 +203,7 @@ def sessions(gold: DataFrame, config: PipelineConfig = PipelineConfig(),
     g = _group_cols(split)
     steps = list(config.funnel_steps)
     names = flag_names(steps)
-    seg = _segments(gold, config, split)
+    seg = _segments(gold, config, split, first=("device", "referrer") if keep_referrer else ("device",))
     s = seg.groupBy(*g, "session_idx").agg(
         F.min("start_ts").alias("start_ts"),
         F.max("end_ts").alias("end_ts"),
@@ -222,6 +229,8 @@ def sessions(gold: DataFrame, config: PipelineConfig = PipelineConfig(),
         run_tables(F.transform("_tables", lambda x: x["_table"])).alias("purchases_in_session"),
         ((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(1e6)).alias("session_duration_sec"),
     ]
+    if keep_referrer:
+        cols.append(F.col("_first_ev.referrer").alias("referrer_first"))
     return s.select(*cols)
 
 

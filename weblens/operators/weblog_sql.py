@@ -407,3 +407,75 @@ SELECT c.day, c.bronze, c.bad, c.quarantined, c.valid - c.silver AS duplicates,
   CAST(coalesce(sd.sessions, 0) AS BIGINT) AS sessions, CAST(coalesce(sd.purchases, 0) AS BIGINT) AS purchases
 FROM counts c LEFT JOIN sd USING (day)
 """.replace("\n, sd", ", sd", 1))
+
+SESSION_CONVERSION_BY_REFERRER_SQL = _with("""
+, entries AS (SELECT session_id, first(referrer ORDER BY ts, path) AS referrer_first FROM gold_ids GROUP BY session_id)
+SELECT referrer_first, count(*) AS sessions, CAST(count_if(saw_root) AS BIGINT) AS with_root,
+  CAST(count_if(saw_productos_after_root) AS BIGINT) AS with_productos,
+  CAST(count_if(saw_carrito_after_productos) AS BIGINT) AS with_carrito,
+  CAST(count_if(saw_checkout_after_carrito) AS BIGINT) AS with_checkout,
+  CAST(sum(purchases_in_session) AS BIGINT) AS purchases,
+  count_if(saw_checkout_after_carrito) / count(*) AS conversion_rate
+FROM sessions JOIN entries USING (session_id) GROUP BY referrer_first
+""")
+
+BOT_TRAFFIC_SHARE_SQL = _with("""
+, e AS (SELECT date, user_id, count(*) AS events FROM silver GROUP BY date, user_id),
+s AS (SELECT date, user_id, count(*) AS sessions FROM sessions GROUP BY date, user_id),
+t AS (
+  SELECT date, count(*) AS users, count(*) FILTER (WHERE events > 100) AS bot_users,
+    CAST(sum(events) AS BIGINT) AS events, CAST(coalesce(sum(events) FILTER (WHERE events > 100), 0) AS BIGINT) AS bot_events,
+    CAST(sum(sessions) AS BIGINT) AS sessions,
+    CAST(coalesce(sum(sessions) FILTER (WHERE events > 100), 0) AS BIGINT) AS bot_sessions
+  FROM e JOIN s USING (date, user_id) GROUP BY date
+)
+SELECT date, users, bot_users, events, bot_events, CAST(100 * bot_events / events AS DOUBLE) AS event_share_pct,
+  sessions, bot_sessions, CAST(100 * bot_sessions / sessions AS DOUBLE) AS session_share_pct
+FROM t
+""")
+
+WEEKLY_KPIS_SQL = _with_kpis("""
+, w AS (
+  SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS days,
+    CAST(sum(sessions) AS BIGINT) AS sessions, CAST(sum(purchases) AS BIGINT) AS purchases,
+    CAST(sum(events) AS BIGINT) AS events
+  FROM kpis GROUP BY 1
+),
+u AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, count(DISTINCT user_id) AS unique_users FROM silver GROUP BY 1),
+a AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, avg(pageviews) AS pages, avg(session_duration_sec) / 60 AS minutes
+      FROM sessions GROUP BY 1),
+k AS (
+  SELECT week_start, days, coalesce(unique_users, 0) AS unique_users, sessions, purchases, events,
+    coalesce(pages, 0.0) AS avg_pages_per_session, coalesce(minutes, 0.0) AS avg_session_min
+  FROM w LEFT JOIN u USING (week_start) LEFT JOIN a USING (week_start)
+)
+SELECT k.*, k.unique_users - p.unique_users AS d_unique_users, k.sessions - p.sessions AS d_sessions,
+  k.purchases - p.purchases AS d_purchases, k.events - p.events AS d_events,
+  k.avg_pages_per_session - p.avg_pages_per_session AS d_avg_pages_per_session,
+  k.avg_session_min - p.avg_session_min AS d_avg_session_min
+FROM k LEFT JOIN k p ON p.week_start + 7 = k.week_start
+""")
+
+PAGE_TRANSITIONS_SQL = _with("""
+, steps AS (
+  SELECT session_id, coalesce(lag(path) OVER w, 'entry') AS from_page, path AS to_page
+  FROM gold_ids WINDOW w AS (PARTITION BY session_id ORDER BY ts, path)
+  UNION ALL SELECT session_id, last(path ORDER BY ts, path), 'exit' FROM gold_ids GROUP BY session_id
+)
+SELECT from_page, to_page, count(*) AS steps, count(DISTINCT session_id) AS sessions,
+  CAST(count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS DOUBLE) AS share
+FROM steps GROUP BY from_page, to_page
+""")
+
+USER_RETENTION_SQL = _with("""
+, seen AS (SELECT DISTINCT user_id, date FROM silver),
+cohorts AS (SELECT user_id, min(date) AS cohort_date FROM seen GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM cohorts GROUP BY cohort_date),
+grid AS (
+  SELECT cohort_date, cohort_users, CAST(unnest(range(0, (SELECT max(date) FROM seen) - cohort_date + 1)) AS INTEGER) AS day_offset
+  FROM sizes
+),
+active AS (SELECT cohort_date, date - cohort_date AS day_offset, count(*) AS n FROM seen JOIN cohorts USING (user_id) GROUP BY 1, 2)
+SELECT cohort_date, day_offset, cohort_users, coalesce(n, 0) AS active_users, coalesce(n, 0) / cohort_users AS retention
+FROM grid LEFT JOIN active USING (cohort_date, day_offset)
+""")
