@@ -15,7 +15,7 @@ from weblens.config import PipelineConfig
 from weblens.functions.slugs import simplify_slug as _simplify
 from weblens.operators import audience, cleaning, metrics, quality, sessions as sess
 from weblens.operators import corpus as _corpus, links as _links, report as _report
-from weblens.operators import search as _search, site as _site
+from weblens.operators import pages as _pages, search as _search, site as _site
 from weblens.plans import daily_job as _daily, upsert as _upsert
 from weblens.plans.publish import publish_reports
 from weblens.session import cut_lineage, new_work_dir, prepare
@@ -554,3 +554,22 @@ def publish_report_docs(spark, tables_dir):
 def doc_breadcrumbs(spark, tables_dir):
     """Folder trail of every published document, for breadcrumb navigation."""
     return _site.breadcrumbs(_pub(spark, tables_dir))
+
+
+def folder_listings(spark, tables_dir):
+    """Contents of every folder page in display order."""
+    return _pages.folder_listings(_pub(spark, tables_dir))
+
+
+def site_pages(spark, tables_dir):
+    """Every page the site build emits, what produces it, and collisions."""
+    pub = cut_lineage(_pub(spark, tables_dir))
+    return _pages.site_pages(pub, _corpus.tags(pub), _site.alias_redirects(pub))
+
+
+def local_graphs(spark, tables_dir, depth: int = 1):
+    """The local graph of every published document."""
+    pub = cut_lineage(_pub(spark, tables_dir))
+    slugs = pub.select("slug", _simplify(F.col("slug")).alias("simple_slug"))
+    edges = _links.graph_edges(_links.doc_links(_links.resolve(pub)), _corpus.tags(pub), slugs)
+    return _pages.local_graphs(cut_lineage(edges), slugs, depth)
