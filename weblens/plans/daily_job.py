@@ -8,7 +8,7 @@ Layout below ``out_root`` (every table partitioned by processing day):
     gold_events/date=D/            silver + gap, boundary flag, session index and id (+ time slice)
     sessions/date=D/               one row per session
     views/<name>/day=D/            the daily gold views
-    reports/day=D/                 the Markdown report (one text file)
+    reports/D-reporte.md           the Markdown report
 
 The raw lines are read and classified once per run into a staging table
 (a lineage cut in the shared output folder), and every output of a day is
@@ -20,8 +20,8 @@ tables.
 
 Run from the command line:
 
-    python -m weblens.plans.daily_job --lines <weblog_lines.parquet> --out <folder> \\
-        [--day 2025-11-03 ...] [--timeout 30]
+    python -m weblens.plans.daily_job (--drops <folder of day folders> | --lines <weblog_lines.parquet>) \\
+        --out <folder> [--day 2025-11-03 ...] [--timeout 30]
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from weblens.config import PipelineConfig
 from weblens.operators import cleaning, metrics, quality, report, sessions as sess
 from weblens.plans import storage
 from weblens.session import prepare
-from weblens.sources.landing import read_lines
+from weblens.sources.landing import count_ndjson_drops, read_lines, read_ndjson_drops
 
 COUNT_COLUMNS = ("day", "bronze", "bad", "quarantined", "duplicates", "silver", "sessions", "purchases")
 
@@ -92,6 +92,26 @@ def run(spark: SparkSession, lines: DataFrame, out_root: str, days=None,
     return spark.createDataFrame(rows, schema)
 
 
+def report_name(day: str) -> str:
+    return f"{day}-reporte.md"
+
+
+def run_drops(spark: SparkSession, drop_root: str, out_root: str, days=None,
+              config: PipelineConfig = PipelineConfig(), run_ts: float | None = None) -> DataFrame:
+    """Run the daily job over the NDJSON files in ``<drop_root>/<day>/`` (default: every day folder).
+
+    Returns the counts of ``run`` with the number of files read and the name
+    of the day's report. A day without a folder is an error.
+    """
+    prepare(spark)
+    days = sorted({str(d) for d in days}) if days is not None else storage.day_folders(spark, drop_root)
+    files = count_ndjson_drops(spark, drop_root, days)
+    counts = run(spark, read_ndjson_drops(spark, drop_root, days), out_root, days, config, run_ts, source=drop_root)
+    name = F.concat(F.date_format("day", "yyyy-MM-dd"), F.lit(report_name("")))
+    return counts.join(files, "day", "left").select(
+        "day", F.coalesce("files", F.lit(0)).alias("files"), name.alias("report_file"), *COUNT_COLUMNS[1:])
+
+
 def _write_and_read(spark, df, root, column, d):
     """Replace the day partition with ``df`` and read it back (lineage cut)."""
     schema = df.drop(column).schema
@@ -145,20 +165,25 @@ def _run_day(spark, stage, paths, d, config, generated, source, none) -> dict:
         days_df, views["daily_kpis"], metrics.top_paths_per_day(silver, config.top_k),
         views["device_usage"], metrics.funnel(s, config, by=["date"]),
         quality.coverage(counts_df), generated, source, paths["silver"], paths["sessions"])
-    storage.write_text_file(md.select("markdown"), f"{paths['reports']}/{d}-reporte.md", f"{stage}/reports/{d}")
+    storage.write_text_file(md.select("markdown"), f"{paths['reports']}/{report_name(d)}", f"{stage}/reports/{d}")
     return row
 
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    ap.add_argument("--lines", required=True, help="Parquet table of landed lines")
+    source = ap.add_mutually_exclusive_group(required=True)
+    source.add_argument("--drops", help="folder with a folder of NDJSON files for each day")
+    source.add_argument("--lines", help="Parquet table of landed lines")
     ap.add_argument("--out", required=True, help="output folder")
     ap.add_argument("--day", action="append", help="processing day YYYY-MM-DD (repeatable)")
     ap.add_argument("--timeout", type=float, default=30.0, help="session timeout in minutes")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("weblens-daily").getOrCreate()
     cfg = PipelineConfig(session_timeout_min=args.timeout)
-    out = run(spark, read_lines(spark, args.lines, args.day), args.out, args.day, cfg)
+    if args.drops:
+        out = run_drops(spark, args.drops, args.out, args.day, cfg)
+    else:
+        out = run(spark, read_lines(spark, args.lines, args.day), args.out, args.day, cfg)
     out.orderBy("day").show(truncate=False)
 
 

@@ -9,6 +9,8 @@ either the old or the new day, and a rerun finishes the job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,6 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def day_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders below ``root`` that are dates, in order."""
+    fs, p = _fs(spark, root)
+    names = [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()]
+    return sorted(n for n in names if re.fullmatch(r"\d{4}-\d{2}-\d{2}", n))
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging only)."""
     fs, p = _fs(spark, path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,18 +68,26 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDING_FILES_SCHEMA).parquet(path)
 
 
+_DROP_DAY = r"/(\d{4}-\d{2}-\d{2})/[^/]*(/[^/]*)?$"
+
+
+def _day_of(path: Column) -> Column:
+    return F.to_date(F.regexp_extract(path, _DROP_DAY, 1))
+
+
 def read_ndjson_drops(spark: SparkSession, root: str, days: Iterable[str]) -> DataFrame:
     """Raw NDJSON drop files under ``<root>/<day>/...`` as a line table.
 
-    Only the requested day folders are listed. Undecodable bytes become
-    U+FFFD. ``line_no`` is the 1-based position of the line in its file,
-    recovered from the split offset and the row's position inside its split;
-    ``arrived_at`` is the file's modification time. A missing day folder is
-    an error.
+    Only the requested day folders are listed; a missing one is an error.
+    Only a newline ends a line. Undecodable bytes become U+FFFD. ``line_no``
+    is the 1-based position of the line in its file: its place in the part of
+    the file that one task reads, plus the lines of all parts before, which
+    come from a summary with one row per part. So a file's lines are never
+    sorted. ``arrived_at`` is the file's modification time.
     """
     paths = [f"{root.rstrip('/')}/{d}" for d in days]
     raw = (
-        spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter="*.ndjson")
+        spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter="*.ndjson", lineSep="\n")
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_fp"),
@@ -88,14 +96,22 @@ def read_ndjson_drops(spark: SparkSession, root: str, days: Iterable[str]) -> Da
             F.monotonically_increasing_id().alias("_pos"),
         )
     )
+    before = Window.partitionBy("_fp").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = raw.groupBy("_fp", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        "_fp", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     fp = F.url_decode(F.replace(F.col("_fp"), F.lit("+"), F.lit("%2B")))
-    order = Window.partitionBy("_fp").orderBy("_block", "_pos")
-    day = F.regexp_extract(fp, r"/(\d{4}-\d{2}-\d{2})/[^/]*(/[^/]*)?$", 1)
-    return raw.select(
+    return raw.join(parts, ["_fp", "_block"]).select(
         F.xxhash64("_fp", "_block", "_pos").alias("line_id"),
         fp.alias("file_path"),
-        F.to_date(day).alias("day"),
-        F.row_number().over(order).cast("long").alias("line_no"),
+        _day_of(fp).alias("day"),
+        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias("line_no"),
         F.make_valid_utf8("line").alias("line"),
         "arrived_at",
     )
+
+
+def count_ndjson_drops(spark: SparkSession, root: str, days: Iterable[str]) -> DataFrame:
+    """(day, files): drop files in each day folder, empty ones included; no file is opened."""
+    paths = [f"{root.rstrip('/')}/{d}" for d in days]
+    listed = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True, pathGlobFilter="*.ndjson")
+    return listed.groupBy(_day_of(F.col("path")).alias("day")).agg(F.count(F.lit(1)).alias("files"))
