@@ -16,7 +16,7 @@ from weblens.functions.slugs import simplify_slug as _simplify
 from weblens.operators import audience, cleaning, metrics, quality, sessions as sess
 from weblens.operators import corpus as _corpus, links as _links, report as _report
 from weblens.operators import pages as _pages, search as _search, site as _site
-from weblens.plans import daily_job as _daily, upsert as _upsert
+from weblens.plans import daily_job as _daily, late_events as _late, upsert as _upsert
 from weblens.plans.publish import publish_reports
 from weblens.session import cut_lineage, new_work_dir, prepare
 from weblens.sources.corpus import read_search_queries, read_site_docs
@@ -506,6 +506,11 @@ def daily_weblog_job(spark, tables_dir, days=None, out_root: str | None = None):
     return _daily.run(spark, lines(spark, tables_dir), out, days, DEFAULT, run_ts=CATALOG_RUN_TS)
 
 
+def late_event_recovery(spark, tables_dir, out_root: str | None = None):
+    """Move late events into the day they happened, in the stored tables, and recount every day."""
+    return _late.recover(_classified_once(spark, tables_dir), out_root or new_work_dir(spark, "late_event_recovery"))
+
+
 def rerun_day_overwrite(spark, tables_dir, rerun_days=None, out_root: str | None = None):
     """Run every day, rerun some days, and return the stored silver table."""
     out = out_root or new_work_dir(spark, "rerun_day_overwrite")
