@@ -64,12 +64,9 @@ def test_gap_boundary_and_midnight(spark):
     assert across.count() == 3
 
 
-def _chunks_equal(spark, rows, chunk):
-    cfg_small = PipelineConfig(chunk_seconds=chunk)
-    a = {(r.session_id, r.pageviews, r.purchases_in_session, r.saw_carrito_after_productos)
-         for r in _sessions(spark, rows, cfg_small)[1].collect()}
-    b = {(r.session_id, r.pageviews, r.purchases_in_session, r.saw_carrito_after_productos)
-         for r in _sessions(spark, rows, PipelineConfig(chunk_seconds=86400))[1].collect()}
+def _same_when_sliced(spark, rows, slice_rows):
+    a = {tuple(r) for r in _sessions(spark, rows, PipelineConfig(slice_rows=slice_rows))[1].collect()}
+    b = {tuple(r) for r in _sessions(spark, rows, PipelineConfig())[1].collect()}
     return a == b
 
 
@@ -84,8 +81,8 @@ def test_time_slices_do_not_change_sessions(spark):
             break
         rows.append(("bot", f"{t // 3600:02d}:{t % 3600 // 60:02d}:{t % 60:02d}", rnd.choice(steps)))
     rows = list({(r[0], r[1]): r for r in rows}.values())
-    assert _chunks_equal(spark, rows, 1)
-    assert _chunks_equal(spark, rows, 97)
+    assert _same_when_sliced(spark, rows, 1)
+    assert _same_when_sliced(spark, rows, 37)
 
 
 def _purchases(seq):
@@ -139,17 +136,17 @@ def test_session_paths_follow_time_order(spark):
     assert {k: len(v) for k, v in paths.items()} == views
 
 
-def test_busy_users_get_narrow_slices(spark):
+def test_bursts_are_split_evenly_and_quiet_days_are_one_slice(spark):
+    """A crawler is active all day but sends most events within one minute."""
     rnd = random.Random(3)
-    rows = []
-    for i in range(400):
-        t = rnd.randint(36000, 36599)
-        rows.append(("bot", f"{t // 3600:02d}:{t % 3600 // 60:02d}:{t % 60:02d}", rnd.choice([R, P, C, K, "/x"])))
-    rows += [("calm", "10:00", R), ("calm", "10:01", P)]
-    rows = list({(r[0], r[1]): r for r in rows}.values())
-    narrow = PipelineConfig(slice_target_rows=10)
-    widths = {r.user_id: r._width for r in sess.slice_widths(silver_df(spark, rows), ["user_id", "date"], narrow).collect()}
-    assert set(widths) == {"bot"} and widths["bot"] < 60_000_000
-    a = {tuple(r) for r in _sessions(spark, rows, narrow)[1].collect()}
-    b = {tuple(r) for r in _sessions(spark, rows, PipelineConfig())[1].collect()}
-    assert a == b
+    rows = [("bot", f"{h:02d}:{m:02d}:00", R) for h in range(24) for m in (0, 20, 40)]
+    rows += [("bot", f"12:30:{i // 20:02d}.{i % 20 * 50:03d}", rnd.choice([R, P, C, K, "/x"])) for i in range(1, 1200)]
+    rows += [(f"calm{i}", f"{h:02d}:00", P) for i in range(5) for h in range(0, 24, 3)]
+    silver, day = silver_df(spark, rows), ["user_id", "date"]
+    sliced = sess.with_slices(silver, sess.slice_cuts(silver, day, PipelineConfig(slice_rows=50)), day)
+    sizes = {}
+    for r in sliced.groupBy("user_id", "_chunk").count().collect():
+        sizes.setdefault(r.user_id, []).append(r["count"])
+    assert all(len(sizes[f"calm{i}"]) == 1 for i in range(5))
+    assert len(sizes["bot"]) == 26 and max(sizes["bot"]) <= 60
+    assert _same_when_sliced(spark, rows, 50)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Funnel steps of the shop, in order: home, products, cart, checkout.
 DEFAULT_FUNNEL_STEPS = ("/", "/productos", "/carrito", "/checkout")
@@ -35,12 +35,8 @@ class PipelineConfig:
 
     session_timeout_min: a gap strictly longer than this starts a new session.
     funnel_steps: ordered paths of the purchase funnel.
-    chunk_seconds: width of the time slices used to split one user's day
-        across tasks while sessionizing.
-    slice_target_rows: a user-day with more rows than this gets narrower
-        slices, sized so that each holds about this many rows.
-    max_broadcast_hot_keys: the table of busy user-days is broadcast only
-        below this many rows; above it, it is joined by shuffle.
+    slice_rows: about how many rows of one user's day a task sorts while
+        sessionizing; a longer day is cut into time slices.
     dedup_keep: "last" or "first" landed line wins among equal events.
     top_k: size of the top-paths tables.
     reject_absolute_urls: treat paths and referrers that were absolute URLs
@@ -53,14 +49,11 @@ class PipelineConfig:
     devices: tuple[str, ...] = DEFAULT_DEVICES
     referrer_sources: tuple[str, ...] = DEFAULT_REFERRER_SOURCES
     required_fields: tuple[str, ...] = REQUIRED_FIELDS
-    chunk_seconds: int = 60
-    slice_target_rows: int = 200_000
-    max_broadcast_hot_keys: int = 1_000_000
+    slice_rows: int = 200_000
     dedup_keep: str = "last"
     top_k: int = 10
     reject_absolute_urls: bool = False
     split_at_midnight: bool = True
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self):
         if len(self.funnel_steps) < 2:
@@ -69,7 +62,5 @@ class PipelineConfig:
             raise ValueError("funnel_labels needs one label per step plus the total")
         if self.dedup_keep not in ("last", "first"):
             raise ValueError("dedup_keep must be 'last' or 'first'")
-        if self.chunk_seconds <= 0:
-            raise ValueError("chunk_seconds must be positive")
-        if self.slice_target_rows <= 0:
-            raise ValueError("slice_target_rows must be positive")
+        if self.slice_rows <= 0:
+            raise ValueError("slice_rows must be positive")

@@ -4,18 +4,16 @@ A session is a run of one user's events in (ts, path) order with no gap
 longer than the timeout; by default it also ends at UTC midnight.
 
 Scale design. A crawler can send a large share of all events, so one user's
-day must not land in one task. Events are cut into fixed time slices
-(``chunk_seconds``) per user and day:
+day must not land in one task. A day with more rows than a task should sort
+is cut into time slices of about equal rows, at quantiles of its timestamps;
+any other day is one slice.
 
 1. A window over (user, day, slice) finds each event's previous event and
-   the session starts inside the slice. Slices are ``chunk_seconds`` wide,
-   and narrower for user-days with more than ``slice_target_rows`` rows, so
-   even a user holding a large share of all rows spreads over many tasks.
-2. A small per-slice summary (first and last ts, local starts) is ordered
-   per (user, day) to resolve the first event of every slice and the number
-   of sessions begun before it. That window sees at most one row per slice.
-3. The summary joins back on (user, day, slice); the event side keeps its
-   partitioning, so only summaries move.
+   the session starts inside the slice. For most days this is all.
+2. For the days that are cut, a summary with one row per slice (first and
+   last ts, local starts) resolves the first event of every slice and the
+   number of sessions begun before it. It has a bounded number of rows and
+   is broadcast, so events are shuffled once.
 
 Sessions are rolled up the same way: per (session, slice) segments first,
 then per session. Funnel flags use first occurrences, which merge with
@@ -33,6 +31,7 @@ from weblens.config import DEFAULT_FUNNEL_STEPS, PipelineConfig
 from weblens.functions.funnel import flags_from_firsts, run_tables, step_index, transition_table
 from weblens.functions.hashing import session_id
 from weblens.functions.timestamps import utc_date
+from weblens.session import cut_lineage
 
 DEFAULT_FLAG_NAMES = (
     "saw_root",
@@ -41,6 +40,10 @@ DEFAULT_FLAG_NAMES = (
     "saw_checkout_after_carrito",
 )
 
+# All rows would make at most this many slices; cuts are searched in rows of CUT_ROW.
+MAX_SLICES = 2048
+CUT_ROW = 32
+
 SESSION_COLUMNS = (
     "session_id", "user_id", "date", "start_ts", "end_ts", "pageviews", "device_first",
     *DEFAULT_FLAG_NAMES, "purchases_in_session", "session_duration_sec",
@@ -63,43 +66,63 @@ def _group_cols(split_at_midnight: bool) -> list[str]:
     return ["user_id", "date"] if split_at_midnight else ["user_id"]
 
 
-def _chunk(config: PipelineConfig, width: Column | None = None) -> Column:
-    w = F.lit(config.chunk_seconds * 1_000_000) if width is None else \
-        F.coalesce(width, F.lit(config.chunk_seconds * 1_000_000))
-    return F.floor(F.unix_micros("ts") / w).cast("long")
-
-
-def slice_widths(silver: DataFrame, g: list[str], config: PipelineConfig) -> DataFrame:
-    """Narrower slice widths (microseconds) for busy groups; other groups use chunk_seconds.
+def slice_cuts(silver: DataFrame, g: list[str], config: PipelineConfig) -> DataFrame:
+    """(g, _cuts): the times, in microseconds, at which each busy group is cut, as rows of CUT_ROW cuts.
 
-    Counting rows per group is a partial aggregate (small output). Only
-    groups above ``slice_target_rows`` are returned, so the table has at
-    most total_rows / slice_target_rows rows.
+    A slice holds about ``slice_rows`` rows, or 1 / MAX_SLICES of all rows
+    if that is more. So fewer than MAX_SLICES groups are cut, into fewer than
+    2 * MAX_SLICES slices in all, whatever the size of the input.
     """
-    counts = silver.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"),
-        (F.max(F.unix_micros("ts")) - F.min(F.unix_micros("ts")) + 1).alias("_span"))
-    hot = counts.where(F.col("_n") > config.slice_target_rows)
-    width = F.greatest(F.lit(1), F.least(
-        F.lit(config.chunk_seconds * 1_000_000),
-        F.floor(F.col("_span") * F.lit(config.slice_target_rows) / F.col("_n")))).cast("long")
-    return hot.select(*g, width.alias("_width"))
-
-
-def _with_slices(silver: DataFrame, g: list[str], config: PipelineConfig) -> DataFrame:
-    """Add ``_chunk``: fixed-width slices, narrower for busy groups."""
-    hot = slice_widths(silver, g, config)
-    n_hot = hot.count()
-    if n_hot == 0:
-        return silver.withColumn("_chunk", _chunk(config))
-    side = F.broadcast(hot) if n_hot <= config.max_broadcast_hot_keys else hot
-    return silver.join(side, g, "left").withColumn("_chunk", _chunk(config, F.col("_width"))).drop("_width")
+    counts = silver.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    rows = max(config.slice_rows, total / MAX_SLICES)
+    busy = F.broadcast(counts.where(F.col("_n") > rows))
+    quantiles = F.percentile_approx(F.unix_micros("ts"), [k / MAX_SLICES for k in range(1, MAX_SLICES)], 10 * MAX_SLICES)
+    cuts = silver.join(busy, g).groupBy(*g).agg(F.ceil(F.first("_n") / rows).alias("_k"), quantiles.alias("_q"))
+    wanted = F.transform(F.sequence(F.lit(1), F.col("_k") - 1),
+                         lambda i: F.get("_q", F.floor(i * MAX_SLICES / F.col("_k")).cast("int") - 1))
+    cuts = cuts.select(*g, F.array_distinct(wanted).alias("_all"))
+    starts = F.sequence(F.lit(1), F.size("_all"), F.lit(CUT_ROW))
+    return cuts.select(*g, F.transform(starts, lambda i: F.slice("_all", i, CUT_ROW)).alias("_cuts"))
+
+
+def with_slices(silver: DataFrame, cuts: DataFrame, g: list[str]) -> DataFrame:
+    """Add ``_chunk``, the number of the event's time slice in its group; ``cuts`` is a stored result of slice_cuts."""
+    t = F.unix_micros("ts")
+    full = F.size(F.filter("_cuts", lambda row: F.element_at(row, -1) <= t))
+    last = F.size(F.filter(F.coalesce(F.get("_cuts", full), F.array().cast("array<bigint>")), lambda c: c <= t))
+    chunk = F.when(F.col("_cuts").isNull(), 0).otherwise(full * CUT_ROW + last).cast("long")
+    return silver.join(F.broadcast(cuts), g, "left").withColumn("_chunk", chunk).drop("_cuts")
 
 
 def _gap_micros(later: Column, earlier: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def _starts_in_slices(ev: DataFrame, g: list[str], limit: Column) -> DataFrame:
+    """Add each event's previous event in its slice, whether a gap lies between, and the gaps so far."""
+    w = Window.partitionBy(*g, "_chunk").orderBy("ts", "path")
+    ev = ev.withColumn("_prev_local", F.lag("ts").over(w))
+    ev = ev.withColumn("_new_local",
+                       F.coalesce(_gap_micros(F.col("ts"), F.col("_prev_local")) > limit, F.lit(False)))
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ev.withColumn("_cum_local", F.sum(F.col("_new_local").cast("long")).over(so_far))
+
+
+def _slice_summary(ev: DataFrame, g: list[str], limit: Column) -> DataFrame:
+    """Per slice: the last event before it, whether it begins a session, and the sessions begun before it."""
+    slices = ev.groupBy(*g, "_chunk").agg(
+        F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts"),
+        F.sum(F.col("_new_local").cast("long")).alias("_n_local"))
+    w = Window.partitionBy(*g).orderBy("_chunk")
+    slices = slices.withColumn("_prev_slice_last", F.lag("_last_ts").over(w))
+    first_new = F.coalesce(_gap_micros(F.col("_first_ts"), F.col("_prev_slice_last")) > limit, F.lit(True))
+    begun = F.sum(F.col("_first_new").cast("long") + F.col("_n_local"))
+    return slices.withColumn("_first_new", first_new).select(
+        *g, "_chunk", "_prev_slice_last", "_first_new",
+        begun.over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+
+
 def sessionize(silver: DataFrame, config: PipelineConfig = PipelineConfig(),
                split_at_midnight: bool | None = None) -> DataFrame:
     """Gold events: silver plus gap_min, is_new_session, session_idx, session_id.
@@ -112,48 +135,21 @@ def sessionize(silver: DataFrame, config: PipelineConfig = PipelineConfig(),
     split = config.split_at_midnight if split_at_midnight is None else split_at_midnight
     g = _group_cols(split)
     limit = F.lit(int(round(config.session_timeout_min * 60_000_000)))
-    ev = _with_slices(silver, g, config)
-    w_slice = Window.partitionBy(*g, "_chunk").orderBy("ts", "path")
-    ev = ev.withColumn("_prev_local", F.lag("ts").over(w_slice))
-    ev = ev.withColumn("_new_local",
-                       F.coalesce(_gap_micros(F.col("ts"), F.col("_prev_local")) > limit, F.lit(False)))
-    ev = ev.withColumn(
-        "_cum_local",
-        F.sum(F.col("_new_local").cast("long")).over(
-            w_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-
-    summary = ev.groupBy(*g, "_chunk").agg(
-        F.min("ts").alias("_first_ts"),
-        F.max("ts").alias("_last_ts"),
-        F.sum(F.col("_new_local").cast("long")).alias("_n_local"),
-    )
-    w_day = Window.partitionBy(*g).orderBy("_chunk")
-    summary = summary.withColumn("_prev_slice_last", F.lag("_last_ts").over(w_day))
-    summary = summary.withColumn(
-        "_first_new",
-        F.col("_prev_slice_last").isNull()
-        | (_gap_micros(F.col("_first_ts"), F.col("_prev_slice_last")) > limit),
-    )
-    summary = summary.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum(F.col("_first_new").cast("long") + F.col("_n_local")).over(
-                w_day.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long"),
-        ),
-    ).select(*g, "_chunk", "_prev_slice_last", "_first_new", "_before")
-
-    ev = ev.join(summary, [*g, "_chunk"])
-    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_slice_last"))
+    # Quantiles are approximate, so they are stored: every later step must see the same cuts.
+    cuts = cut_lineage(slice_cuts(silver, g, config))
+    ev = _starts_in_slices(with_slices(silver, cuts, g), g, limit)
+    busy = silver.join(F.broadcast(cuts.select(*g)), g, "left_semi")
+    summary = _slice_summary(_starts_in_slices(with_slices(busy, cuts, g), g, limit), g, limit)
+
+    ev = ev.join(F.broadcast(summary), [*g, "_chunk"], "left")
+    prev = F.coalesce("_prev_local", "_prev_slice_last")
+    first_new = F.coalesce("_first_new", F.lit(True))
+    begun = F.coalesce("_before", F.lit(0)) + first_new.cast("long") + F.col("_cum_local")
     out = ev.select(
         *[c for c in silver.columns if c != "_chunk"],
         (_gap_micros(F.col("ts"), prev) / F.lit(60_000_000.0)).alias("gap_min"),
-        F.when(F.col("_prev_local").isNull(), F.col("_first_new"))
-        .otherwise(F.col("_new_local")).alias("is_new_session"),
-        (F.col("_before") + F.col("_first_new").cast("long") + F.col("_cum_local")).alias("session_idx"),
-        "_chunk",
-    )
+        F.when(F.col("_prev_local").isNull(), first_new).otherwise(F.col("_new_local")).alias("is_new_session"),
+        begun.alias("session_idx"), "_chunk")
     if split:
         out = out.withColumn("session_id", session_id(F.col("user_id"), F.col("date"), F.col("session_idx")))
     return out
@@ -165,9 +161,9 @@ def _segments(gold: DataFrame, config: PipelineConfig, split: bool,
 
     ``first`` names the columns to keep of each first event.
     """
-    if "_chunk" not in gold.columns:
-        gold = gold.withColumn("_chunk", _chunk(config))
     g = _group_cols(split)
+    if "_chunk" not in gold.columns:
+        gold = with_slices(gold, cut_lineage(slice_cuts(gold, g, config)), g)
     steps = list(config.funnel_steps)
     n = len(steps)
     k = step_index(F.col("path"), steps)

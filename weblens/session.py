@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings every job needs: UTC wall clock, and JSON objects whose
 # repeated keys keep the last value, as Python's json module does.
@@ -47,20 +47,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/weblens/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def cut_lineage(df):
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` with checkpoint() in the shared checkpoint folder.
 
     Used where a plan reads the same intermediate result more than once
     (for instance sessionizing, whose slice summaries join back to the
     events): the intermediate is computed once, and a lost executor costs
     a re-read instead of a recomputation from raw lines. Without a
-    configured checkpoint folder the DataFrame is returned as it is.
+    configured checkpoint folder this is an error.
     """
     spark = df.sparkSession
-    jsc = spark.sparkContext._jsc.sc()
-    if not jsc.getCheckpointDir().isDefined():
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            return df
+    root = checkpoint_root(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
