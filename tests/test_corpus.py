@@ -42,19 +42,19 @@ CORPUS = [
 def test_front_matter_and_publishing(spark):
     scanned = corpus.scan(_docs(spark, CORPUS))
     assert scanned.count() == 6
-    fm = {r.slug: r for r in corpus.front_matter(scanned).collect()}
+    fm = {r.slug: r for r in corpus.with_front_matter(scanned).collect()}
     assert fm["a/b/c"].tags == ["x/y", "Z-z"] and fm["a/b/c"].aliases == ["old c"]
     assert fm["a/b/d"].draft is False and fm["e/f"].draft is True
     assert fm["a/b/index"].title == "index"
-    pub = {r.slug for r in corpus.published(scanned, corpus.front_matter(scanned)).collect()}
+    pub = {r.slug for r in corpus.published(corpus.with_front_matter(scanned)).collect()}
     assert pub == {"a/b/c", "a/b/d", "a/b/index", "e/g/h", "index"}
-    only = {r.slug for r in corpus.published(scanned, corpus.front_matter(scanned), explicit_publish=True).collect()}
+    only = {r.slug for r in corpus.published(corpus.with_front_matter(scanned), explicit_publish=True).collect()}
     assert only == {"index"}
 
 
 def test_links_graph_and_tags(spark):
     scanned = corpus.scan(_docs(spark, CORPUS))
-    pub = corpus.published(scanned, corpus.front_matter(scanned))
+    pub = corpus.published(corpus.with_front_matter(scanned))
     res = {(r.src, r.target): (r.dst, r.url) for r in links.resolve(pub).collect()}
     assert res[("a/b/c", "d")] == ("a/b/d", "../../a/b/d")
     assert res[("a/b/c", "h#Part Two")] == ("e/g/h", "../../e/g/h#part-two")
@@ -80,7 +80,7 @@ def test_link_strategies(spark):
     items = [("content/a/b/c.md", "[[d]] [[e/f]] [[h]]"), ("content/a/b/d.md", "x"), ("content/e/f.md", "x"),
              ("content/e/g/h.md", "x")]
     scanned = corpus.scan(_docs(spark, items))
-    pub = corpus.published(scanned, corpus.front_matter(scanned))
+    pub = corpus.published(corpus.with_front_matter(scanned))
     urls = {s: {r.target: r.url for r in links.resolve(pub, s).collect()} for s in links.STRATEGIES}
     assert urls["shortest"] == {"d": "../../a/b/d", "e/f": "../../e/f", "h": "../../e/g/h"}
     assert urls["absolute"] == {"d": "../../d", "e/f": "../../e/f", "h": "../../h"}
@@ -103,7 +103,7 @@ def test_text_rules_match_sql(spark, data_dir):
 
 def test_breadcrumbs(spark):
     scanned = corpus.scan(_docs(spark, CORPUS))
-    pub = corpus.published(scanned, corpus.front_matter(scanned))
+    pub = corpus.published(corpus.with_front_matter(scanned))
     crumbs = {r.slug: r.crumbs for r in site.breadcrumbs(pub).collect()}
     assert crumbs["a/b/c"] == ["", "a", "a/b"]
     assert crumbs["a/b/index"] == ["", "a"]

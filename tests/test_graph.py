@@ -10,7 +10,7 @@ from collections import defaultdict
 
 
 from weblens import catalog
-from weblens.operators import corpus
+from weblens.operators import corpus, links as link_graph
 
 
 def _simple(slug):
@@ -27,7 +27,7 @@ def test_graph_tables(spark, data_dir):
     slugs = [r.slug for r in pub.select("slug").collect()]
     simple = {_simple(s) for s in slugs}
     links = {(r.src, r.dst) for r in catalog.doc_links(spark, d).collect()}
-    tags = {(r.slug, r.tag) for r in catalog._doc_tags(spark, d).collect()}
+    tags = {(r.slug, r.tag) for r in corpus.tags(pub).collect()}
     aliases = {r.alias_slug for r in catalog.alias_redirects(spark, d).collect()}
 
     edges = {(s, t, "link") for s, t in links if t in simple}
@@ -89,3 +89,16 @@ def test_folder_rollup(spark, data_dir):
            for r in catalog.folder_rollup(spark, d).collect()}
     want = {f: (len(child_docs.get(f, ())), len(child_folders.get(f, ())), len(total[f]), latest[f]) for f in total}
     assert got == want
+
+
+def test_neighbourhood_of_a_long_chain(spark):
+    edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(20)] + [("n00", "n02")],
+                                  "src string, dst string")
+    nodes = spark.createDataFrame([(f"n{i:02d}",) for i in range(21)] + [("far",)], "node string")
+    start = spark.createDataFrame([("n00",)], "node string")
+    two = {r.node: r.hops for r in link_graph.neighbourhood(edges, nodes, start, 2).collect()}
+    assert two == {"n00": 0, "n01": 1, "n02": 1, "n03": 2}
+    every = link_graph.neighbourhood(edges, nodes, start, -1)
+    assert every._jdf.queryExecution().executedPlan().toString().count("Join") <= 2
+    hops = {r.node: r.hops for r in every.collect()}
+    assert hops == {"n00": 0, "n01": 1, "far": None} | {f"n{i:02d}": i - 1 for i in range(2, 21)}

@@ -26,9 +26,10 @@ def test_no_python_in_weblog_jobs(spark, data_dir):
 
 
 def test_event_shuffles_to_sessions(spark, data_dir):
-    """Events cross the network twice: dedup (hash of the event key) and the
-    (user, day, slice) window; the rest of the exchanges move slice
-    summaries and session segments only."""
+    """Events cross the network twice: dedup (hash of the event key) and the (user, day, slice) window.
+
+    The roll-up moves session segments only; slice summaries are broadcast.
+    """
     from weblens.operators import cleaning, sessions
     from weblens.sources.landing import read_lines
 
@@ -37,9 +38,8 @@ def test_event_shuffles_to_sessions(spark, data_dir):
     n, plan = _exchanges(sessions.sessions(sessions.sessionize(silver)), spark)
     assert "hashpartitioning(day" in plan, plan
     assert "_chunk" in plan
-    # round-robin spread of the single-split test file, dedup, slice window,
-    # slice summary, summary join-back, session roll-up
-    assert n <= 6, plan
+    # Dedup, slice window and roll-up; and for the days that are cut, dedup, slice window and slice order.
+    assert n <= 6 and "SortMergeJoin" not in plan, plan
 
 
 def test_filters_reach_the_scan(spark, data_dir):
@@ -47,4 +47,10 @@ def test_filters_reach_the_scan(spark, data_dir):
 
     df = read_lines(spark, os.path.join(data_dir, "sf0.001", "weblog_lines.parquet"), days=["2025-11-03"])
     plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(day), EqualTo(day" in plan or "PartitionFilters" in plan
+    assert "PushedFilters: [IsNotNull(day), EqualTo(day" in plan, plan
+
+
+def test_notes_are_parsed_in_one_pass(spark, data_dir):
+    """Header fields are added to the scanned notes without a join, so no text is shuffled for them."""
+    plan = _plan(catalog._pub(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("FileScan") == 1 and plan.count("ArrowEvalPython") == 1 and "Join" not in plan, plan

@@ -298,41 +298,34 @@ def _scanned(spark, tables_dir):
     return _corpus.scan(read_site_docs(spark, table_path(tables_dir, "site_docs")))
 
 
-def _fm(spark, tables_dir):
-    return _corpus.front_matter(_scanned(spark, tables_dir))
+def _parsed(spark, tables_dir):
+    return _corpus.with_front_matter(_scanned(spark, tables_dir))
 
 
-def _pub(spark, tables_dir, explicit_publish=False):
-    return _corpus.published(_scanned(spark, tables_dir), _fm(spark, tables_dir), explicit_publish)
+def _pub(spark, tables_dir):
+    return _corpus.published(_parsed(spark, tables_dir))
 
 
-def _pub_slugs(spark, tables_dir):
-    return _pub(spark, tables_dir).select("slug", _simplify(F.col("slug")).alias("simple_slug"))
+def _stored_pub(spark, tables_dir):
+    """Published notes, parsed once for jobs that read them several times."""
+    return cut_lineage(_pub(spark, tables_dir))
 
 
-def _doc_tags(spark, tables_dir):
-    return _corpus.tags(_pub(spark, tables_dir))
+def _slugs(pub):
+    return pub.select("slug", _simplify(F.col("slug")).alias("simple_slug"))
 
 
-def _resolved(spark, tables_dir):
-    return _links.resolve(_pub(spark, tables_dir))
+def _links_of(pub):
+    return _links.doc_links(_links.resolve(pub))
 
 
-def _doc_links(spark, tables_dir):
-    return _links.doc_links(_resolved(spark, tables_dir))
-
-
-def _edges(spark, tables_dir):
-    return _links.graph_edges(_doc_links(spark, tables_dir), _doc_tags(spark, tables_dir),
-                              _pub_slugs(spark, tables_dir))
-
-
-def _aliases(spark, tables_dir):
-    return _site.alias_redirects(_pub(spark, tables_dir))
+def _edges(pub):
+    return _links.graph_edges(_links_of(pub), _corpus.tags(pub), _slugs(pub))
 
 
 def _index(spark, tables_dir):
-    return _site.content_index(_pub(spark, tables_dir), _doc_links(spark, tables_dir))
+    pub = _stored_pub(spark, tables_dir)
+    return _site.content_index(pub, _links_of(pub))
 
 
 def _stored_index(spark, tables_dir):
@@ -351,7 +344,7 @@ def doc_slugs(spark, tables_dir):
 
 def doc_front_matter(spark, tables_dir):
     """Header fields of every document."""
-    return _fm(spark, tables_dir).drop("file_path")
+    return _parsed(spark, tables_dir).select("slug", *_corpus.HEADER_COLUMNS)
 
 
 def published_docs(spark, tables_dir):
@@ -361,8 +354,7 @@ def published_docs(spark, tables_dir):
 
 def doc_dates(spark, tables_dir):
     """Created, modified and published dates per document."""
-    scanned = _scanned(spark, tables_dir)
-    return _corpus.dates(scanned.join(_fm(spark, tables_dir).drop("slug"), "file_path"))
+    return _corpus.dates(_parsed(spark, tables_dir))
 
 
 def reading_time(spark, tables_dir):
@@ -377,56 +369,58 @@ def table_of_contents(spark, tables_dir):
 
 def doc_tags(spark, tables_dir):
     """Header and inline tags per document."""
-    scanned = _scanned(spark, tables_dir)
-    return _corpus.tags(scanned.join(_fm(spark, tables_dir).drop("slug"), "file_path"))
+    return _corpus.tags(_parsed(spark, tables_dir))
 
 
 def alias_redirects(spark, tables_dir):
     """Alias and permalink redirects to canonical slugs."""
-    return _aliases(spark, tables_dir)
+    return _site.alias_redirects(_stored_pub(spark, tables_dir))
 
 
 def doc_links(spark, tables_dir):
     """Distinct resolved internal links of published documents."""
-    return _doc_links(spark, tables_dir)
+    return _links_of(_stored_pub(spark, tables_dir))
 
 
 def link_urls(spark, tables_dir):
     """Every internal link rewritten to the relative URL the site emits."""
-    return _resolved(spark, tables_dir).select("src", "ord", "target", "url")
+    return _links.resolve(_stored_pub(spark, tables_dir)).select("src", "ord", "target", "url")
 
 
 def graph_edges(spark, tables_dir):
     """Site graph edges: links between documents and document → tag."""
-    return _edges(spark, tables_dir)
+    return _edges(_stored_pub(spark, tables_dir))
 
 
 def broken_links(spark, tables_dir):
     """Links to documents that are not published."""
-    return _links.broken_links(_doc_links(spark, tables_dir), _pub_slugs(spark, tables_dir),
-                               _aliases(spark, tables_dir))
+    pub = _stored_pub(spark, tables_dir)
+    return _links.broken_links(_links_of(pub), _slugs(pub), _site.alias_redirects(pub))
 
 
 def backlinks(spark, tables_dir):
     """Documents linking to each published document."""
-    return _links.backlinks(_edges(spark, tables_dir), _pub_slugs(spark, tables_dir))
+    pub = _stored_pub(spark, tables_dir)
+    return _links.backlinks(_edges(pub), _slugs(pub))
 
 
 def orphan_docs(spark, tables_dir):
     """Published documents nothing else links to."""
-    back = _links.backlinks(_edges(spark, tables_dir), _pub_slugs(spark, tables_dir))
-    return _links.orphans(back, _doc_links(spark, tables_dir))
+    pub = _stored_pub(spark, tables_dir)
+    return _links.orphans(_links.backlinks(_edges(pub), _slugs(pub)), _links_of(pub))
 
 
 def node_degree(spark, tables_dir):
     """Edges touching each graph node."""
-    return _links.node_degree(_edges(spark, tables_dir), _pub_slugs(spark, tables_dir))
+    pub = _stored_pub(spark, tables_dir)
+    return _links.node_degree(_edges(pub), _slugs(pub))
 
 
 def link_neighbourhood(spark, tables_dir, start: str | None = None, depth: int = 1):
     """Nodes within ``depth`` hops of ``start`` (default: the best-connected document)."""
-    edges = cut_lineage(_edges(spark, tables_dir))
-    deg = _links.node_degree(edges, _pub_slugs(spark, tables_dir))
+    pub = _stored_pub(spark, tables_dir)
+    edges = cut_lineage(_edges(pub))
+    deg = _links.node_degree(edges, _slugs(pub))
     nodes = deg.select("node")
     if start is None:
         docs = deg.where(~F.col("node").startswith("tags/"))
@@ -438,7 +432,8 @@ def link_neighbourhood(spark, tables_dir, start: str | None = None, depth: int =
 
 def tag_index(spark, tables_dir):
     """Tag pages with every prefix."""
-    return _site.tag_index(_doc_tags(spark, tables_dir), _pub_slugs(spark, tables_dir))
+    pub = _stored_pub(spark, tables_dir)
+    return _site.tag_index(_corpus.tags(pub), _slugs(pub))
 
 
 def folder_rollup(spark, tables_dir):
@@ -568,13 +563,11 @@ def folder_listings(spark, tables_dir):
 
 def site_pages(spark, tables_dir):
     """Every page the site build emits, what produces it, and collisions."""
-    pub = cut_lineage(_pub(spark, tables_dir))
+    pub = _stored_pub(spark, tables_dir)
     return _pages.site_pages(pub, _corpus.tags(pub), _site.alias_redirects(pub))
 
 
 def local_graphs(spark, tables_dir, depth: int = 1):
     """The local graph of every published document."""
-    pub = cut_lineage(_pub(spark, tables_dir))
-    slugs = pub.select("slug", _simplify(F.col("slug")).alias("simple_slug"))
-    edges = _links.graph_edges(_links.doc_links(_links.resolve(pub)), _corpus.tags(pub), slugs)
-    return _pages.local_graphs(cut_lineage(edges), slugs, depth)
+    pub = _stored_pub(spark, tables_dir)
+    return _pages.local_graphs(cut_lineage(_edges(pub)), _slugs(pub), depth)

@@ -200,11 +200,19 @@ def _front_matter_udf(kind: pd.Series, header: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([[r.get(c) for c in cols] for r in rows], columns=cols)
 
 
-def front_matter(scanned: DataFrame) -> DataFrame:
-    """Header fields per document; the title falls back to the file name.
+# Spark would parse every header again to filter by one of its fields, were the parser deterministic to it.
+_parse_headers = _front_matter_udf.asNondeterministic()
+
+HEADER_COLUMNS = ("title", "tags", "aliases", "draft", "publish", "created_raw", "modified_raw", "published_raw",
+                  "permalink", "description_raw")
+
+
+def with_front_matter(scanned: DataFrame) -> DataFrame:
+    """``scanned`` with the header fields of each document; the title falls back to the file name.
 
     The header block is cut out on the JVM side, so only headers travel to
-    Python. Unparseable headers give nulls except the title.
+    Python; the text stays where it is. Unparseable headers give nulls
+    except the title.
     """
     yaml_h = F.regexp_extract("body_text", _YAML_HEADER, 1)
     toml_h = F.regexp_extract("body_text", _TOML_HEADER, 1)
@@ -212,26 +220,17 @@ def front_matter(scanned: DataFrame) -> DataFrame:
     is_toml = F.col("body_text").rlike(_TOML_HEADER)
     kind = F.when(is_yaml, F.lit("yaml")).when(is_toml, F.lit("toml"))
     header = F.when(is_yaml, yaml_h).when(is_toml, toml_h)
-    fm = scanned.select("slug", "file_path",
-                        _front_matter_udf(kind, header).alias("fm"))
     stem = F.regexp_replace(F.element_at(F.split("file_path", "/"), -1), r"\.md$", "")
     title = F.coalesce(F.when(F.trim(F.col("fm.title")) != "", F.col("fm.title")), stem)
-    return fm.select(
-        "slug", title.alias("title"), "fm.tags", "fm.aliases", "fm.draft", "fm.publish",
-        "fm.created_raw", "fm.modified_raw", "fm.published_raw", "fm.permalink",
-        "fm.description_raw", "file_path",
-    )
+    return scanned.withColumn("fm", _parse_headers(kind, header)).select(
+        *scanned.columns, title.alias("title"), *[f"fm.{c}" for c in HEADER_COLUMNS[1:]])
 
 
-def published(scanned: DataFrame, fm: DataFrame, explicit_publish: bool = False) -> DataFrame:
-    """Documents the site publishes: all but drafts (or only ``publish`` ones).
-
-    Joined on file_path, which is unique; slugs may collide.
-    """
-    j = scanned.join(fm.drop("slug"), "file_path")
-    cond = F.coalesce(F.col("publish"), F.lit(False)) if explicit_publish else \
-        ~F.coalesce(F.col("draft"), F.lit(False))
-    return j.where(cond)
+def published(parsed: DataFrame, explicit_publish: bool = False) -> DataFrame:
+    """Documents the site publishes: all but drafts (or only ``publish`` ones)."""
+    if explicit_publish:
+        return parsed.where(F.coalesce("publish", F.lit(False)))
+    return parsed.where(~F.coalesce("draft", F.lit(False)))
 
 
 # --- dates, reading time, outline, tags ----------------------------------------

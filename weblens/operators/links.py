@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions.slugs import anchor, base_name, safe_url_decode, simplify_slug, slugify_file_path
 from weblens.operators.corpus import code_free
+from weblens.session import cut_lineage
 
 # Wiki links [[target#heading|alias]] and Markdown links [text](target),
 # not preceded by '!' (embeds and images).
@@ -163,28 +164,22 @@ def neighbourhood(edges: DataFrame, nodes: DataFrame, start: DataFrame, depth: i
     """Nodes within ``depth`` undirected hops of the start node(s), with hop counts.
 
     A breadth-first search as a loop of frontier joins: each hop joins the
-    new frontier to the edge list and removes nodes already reached. With
-    ``depth < 0`` it runs until the frontier is empty and returns every node,
-    unreachable ones with null hops. Lineage is cut every few hops with
-    checkpoint() (the session's checkpoint folder) so long searches stay
-    cheap to plan and survive lost executors.
+    new frontier to the edge list, and a node keeps its fewest hops. With
+    ``depth < 0`` it returns every node, unreachable ones with null hops. It
+    ends when the frontier is empty. Each hop is stored with checkpoint(), so
+    a hop's plan holds one join with the edges, however long the search is.
     """
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct()
-    start = start.select(F.col("node")).join(nodes, "node", "left_semi")
-    seen = start.withColumn("hops", F.lit(0).cast("long"))
-    frontier = start
+    und = cut_lineage(edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
+        F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))).alias("e")).select("e.*").distinct())
+    seen = cut_lineage(start.select("node").join(nodes, "node", "left_semi").select(
+        "node", F.lit(0).cast("long").alias("hops")))
     hop = 0
     while depth < 0 or hop < depth:
+        ends = seen.where(F.col("hops") == hop).join(und, F.col("node") == und["a"]).select(
+            F.col("b").alias("node"), F.lit(hop + 1).cast("long").alias("hops"))
+        seen = cut_lineage(seen.unionByName(ends).groupBy("node").agg(F.min("hops").alias("hops")))
         hop += 1
-        nxt = frontier.join(und, frontier["node"] == und["a"]).select(F.col("b").alias("node")).distinct()
-        nxt = nxt.join(seen, "node", "left_anti")
-        if hop % 4 == 0:
-            nxt = nxt.checkpoint()
-        if depth < 0 and nxt.isEmpty():
+        if seen.where(F.col("hops") == hop).isEmpty():
             break
-        seen = seen.unionByName(nxt.withColumn("hops", F.lit(hop).cast("long")))
-        frontier = nxt
-    if depth < 0:
-        return nodes.join(seen, "node", "left").select("node", "hops")
-    return seen.select("node", "hops")
+    return nodes.join(seen, "node", "left").select("node", "hops") if depth < 0 else seen
