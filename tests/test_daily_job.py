@@ -1,9 +1,11 @@
 """The stored daily job: reruns replace whole days and nothing else."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from tests.helpers import ARRIVED, event, lines_df
 from weblens.plans import daily_job
 from weblens.session import new_work_dir
 from weblens.sources.landing import read_lines
@@ -63,3 +65,20 @@ def test_upsert_is_idempotent_and_recovers(spark, data_dir):
     assert storage.read_partition(spark, table, "date", day).count() == n_day
     clean = cleaning.clean_events(cleaning.classify(lines.where(F.col("file_path").isin(files)), ingest_ts=0, batch_id=0))
     assert spark.read.parquet(table).count() == clean.count() == first
+
+
+def test_files_merged_by_landing_date_and_replayed(spark):
+    """An event sent again the next morning replaces the earlier row; merging all files again changes nothing."""
+    from weblens.plans import upsert
+
+    t = "2025-11-08T10:00:00Z"
+    early = lines_df(spark, [event(t, "u1", "/a", device="mobile"), event(t, "u2", "/b"), "not json"])
+    late = lines_df(spark, [event(t, "u1", "/a", device="tablet")], file_path="landing/2025-11-08/col-001/events-00.ndjson",
+                    arrived=ARRIVED + dt.timedelta(hours=6))
+    lines = late.unionByName(early)
+    table = new_work_dir(spark, "test_landed") + "/silver"
+    for _ in range(2):
+        upsert.merge_landed(spark, table, lines, ingest_ts=0)
+        got = {(r.user_id, r.path, r.device) for r in spark.read.parquet(table).collect()}
+        assert got == {("u1", "/a", "tablet"), ("u2", "/b", "desktop")}
+        assert spark.read.parquet(table).count() == 2

@@ -520,13 +520,7 @@ def rerun_day_overwrite(spark, tables_dir, rerun_days=None, out_root: str | None
 def upsert_clean_events(spark, tables_dir, table: str | None = None):
     """Merge every landed file, in landing order, into a stored silver table."""
     table = table or new_work_dir(spark, "upsert_clean_events") + "/silver"
-    ln = lines(spark, tables_dir)
-    # The file list, in landing order: one small row per landed file.
-    files = [r["file_path"] for r in ln.groupBy("file_path").agg(F.min("arrived_at").alias("a"))
-             .orderBy("a", "file_path").collect()]
-    for i, f in enumerate(files):
-        _upsert.merge_batch(spark, table, ln.where(F.col("file_path") == f), DEFAULT,
-                            ingest_ts=CATALOG_RUN_TS, batch_id=i)
+    _upsert.merge_landed(spark, table, lines(spark, tables_dir), DEFAULT, ingest_ts=CATALOG_RUN_TS)
     return spark.read.parquet(table).select(*CLEAN_COLUMNS)
 
 

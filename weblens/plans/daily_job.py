@@ -179,6 +179,8 @@ def main(argv=None) -> None:
     ap.add_argument("--timeout", type=float, default=30.0, help="session timeout in minutes")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("weblens-daily").getOrCreate()
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(f"{args.out.rstrip('/')}/_checkpoints")
     cfg = PipelineConfig(session_timeout_min=args.timeout)
     if args.drops:
         out = run_drops(spark, args.drops, args.out, args.day, cfg)

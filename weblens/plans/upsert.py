@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from weblens.config import PipelineConfig
 from weblens.operators import cleaning
 from weblens.plans import storage
+from weblens.session import new_work_dir
 
 
 def merge_batch(spark: SparkSession, table: str, batch_lines: DataFrame,
@@ -29,6 +30,26 @@ def merge_batch(spark: SparkSession, table: str, batch_lines: DataFrame,
     return merge_silver_rows(spark, table, incoming, config)
 
 
+def merge_landed(spark: SparkSession, table: str, lines: DataFrame,
+                 config: PipelineConfig = PipelineConfig(), ingest_ts=None) -> None:
+    """Merge many landed files into the silver table at ``table``, in landing order.
+
+    The lines are read and classified once. The files that landed on one
+    date are merged together, so a touched day is rewritten once for each
+    landing date and not once for each file.
+    """
+    staged = new_work_dir(spark, "landed_events")
+    valid = cleaning.classify(lines, config, ingest_ts=ingest_ts).where(F.col("_status") == cleaning.STATUS_VALID)
+    valid = valid.drop("raw_line", *[f"{f}_raw" for f in cleaning.EVENT_FIELDS])
+    valid.withColumn("landed", F.to_date("arrived_at")).write.partitionBy("landed").parquet(staged)
+    events = spark.read.schema(valid.schema.add("landed", "date")).parquet(staged)
+    # One row for each date on which files landed.
+    dates = [r["landed"] for r in events.select("landed").distinct().orderBy("landed").collect()]
+    for i, landed in enumerate(dates):
+        group = events.where(F.col("landed").eqNullSafe(F.lit(landed))).withColumn("_batch_id", F.lit(i).cast("long"))
+        merge_silver_rows(spark, table, cleaning.clean_events(group, keep=config.dedup_keep), config)
+
+
 def merge_silver_rows(spark: SparkSession, table: str, incoming: DataFrame,
                       config: PipelineConfig = PipelineConfig()) -> list[str]:
     """Merge already-clean silver rows into ``table``, day by touched day."""

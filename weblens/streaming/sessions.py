@@ -9,10 +9,11 @@ from small per-session aggregates (first occurrences and the ordered step
 letters only, not every path).
 
 Session ids need the session's index within its user's day. The sink
-numbers each closed session by the sessions of the same user and day
-already stored from earlier micro-batches plus its rank in the current one;
+numbers each closed session by the count of sessions of the same user and
+day stored from earlier micro-batches plus its rank in the current one;
 earlier sessions always close first, so the numbering matches the batch
-job. Each micro-batch writes its own folder, so a replay overwrites it.
+job. Each micro-batch writes its own folder, so a replay overwrites it, with
+a folder for each date, so that counting reads only the dates at hand.
 """
 
 from __future__ import annotations
@@ -61,32 +62,29 @@ def number_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, out_di
     """Add session_id to a micro-batch of closed sessions, using earlier batches' sessions."""
     w = Window.partitionBy("user_id", "date").orderBy("start_ts")
     b = batch.withColumn("_rank", F.row_number().over(w))
-    prior_rows = None
+    idx = F.col("_rank")
     if storage.exists(spark, out_dir):
-        # With a declared schema a folder without files reads as empty, and a storage fault stops the stream.
-        prior_rows = spark.read.schema("user_id string, date date, start_ts timestamp, batch_id int").parquet(out_dir)
-    if prior_rows is not None:
-        prior = prior_rows.where(F.col("batch_id") < batch_id).select(
-            "user_id", "date", F.col("start_ts").alias("_s"))
-        before = b.join(prior, ["user_id", "date"], "left").groupBy("user_id", "date", "start_ts").agg(
-            F.count_if(F.col("_s") < F.col("start_ts")).alias("_before"))
-        b = b.join(before, ["user_id", "date", "start_ts"], "left")
-    else:
-        b = b.withColumn("_before", F.lit(0))
-    idx = F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rank")
+        # A few dates; only their folders are read. With a declared schema a folder without files reads as
+        # empty, and a storage fault stops the stream.
+        dates = [r["date"] for r in batch.select("date").distinct().collect()]
+        stored = spark.read.schema("user_id string, batch_id int, date date").parquet(out_dir)
+        before = stored.where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id)).groupBy(
+            "user_id", "date").agg(F.count(F.lit(1)).alias("_before"))
+        b = b.join(before, ["user_id", "date"], "left")
+        idx = idx + F.coalesce("_before", F.lit(0))
     return b.withColumn("session_id", session_id(F.col("user_id"), F.col("date"), idx)).select(*SESSION_COLUMNS)
 
 
 def start_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                    config: PipelineConfig = PipelineConfig(), lateness: str = "48 hours",
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Emit closed sessions to ``out_dir/batch_id=N`` until caught up."""
+    """Emit closed sessions to ``out_dir/batch_id=N/date=D`` until caught up."""
     prepare(spark)
     events = valid_events(landing_stream(spark, landing_dir, max_files_per_trigger), config)
 
     def sink(df, bid):
         out = number_sessions(spark, df, bid, out_dir)
-        out.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={bid}")
+        out.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir.rstrip('/')}/batch_id={bid}")
 
     return (closed_sessions(events, config, lateness).writeStream.outputMode("append")
             .foreachBatch(sink).option("checkpointLocation", checkpoint)
