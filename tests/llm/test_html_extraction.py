@@ -19,6 +19,11 @@ def test_broken_markup_keeps_its_text():
     assert main_text("", None) == main_text("   ", None) == ""
 
 
+def test_letters_that_grow_in_lower_case():
+    page = "{0}<title>{0}</title>{0}<SCRIPT>var t = '</scripts>'</Script ><p>{0}stanbul</p>"
+    assert main_text(page.format("\u0130"), None) == "\u0130\n\u0130\n\u0130stanbul"
+
+
 def test_constant_nodes_are_template_and_varying_slots_content(spark):
     page = "<div id=top>Our shop</div><div id=text><h2>Title {0}</h2><p>Words {0}</p></div><div id=legal>All rights</div>"
     rows = [(k, f"https://Shop.example/{k}", page.format(k), "x") for k in range(8)]

@@ -39,6 +39,7 @@ _WORD = re.compile(r"[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe xmp noembed".split())
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I | re.A) for tag in RAW}
 # Elements that lie inside a line of text; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp "
@@ -119,7 +120,6 @@ def outline(page: str) -> tuple[Slot, list[str], list[bool]]:
                 return
 
     at, end = 0, len(page)
-    lowered = None
     while at < end:
         found = _TOKEN.search(page, at)
         if not stack[-1][2]:
@@ -147,9 +147,8 @@ def outline(page: str) -> tuple[Slot, list[str], list[bool]]:
         label, chrome = _kind(tag, attributes)
         _, slot, hidden, article = stack[-1]
         if tag in RAW:
-            lowered = lowered or page.lower()
-            stop = lowered.find("</" + tag, at) if len(lowered) == end else -1
-            at = end if stop < 0 else page.find(">", stop) + 1 or end
+            stop = _RAW_END[tag].search(page, at)
+            at = stop.end() if stop else end
         elif tag not in VOID:
             chrome = hidden or chrome or tag == "header" and not article
             if tag not in INLINE and not chrome:
