@@ -41,3 +41,14 @@ def test_copies_of_one_page_are_no_template(spark):
     got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
     assert {r.main_text for r in got.collect()} == {"Same text"}
     assert extract_main_text(got.selectExpr("page_id", "url", "main_text html").limit(0)).count() == 0
+
+
+def test_text_outside_a_teaser_article_stays(spark):
+    page = "<div id=top>Our shop</div><div id=text>Long words about {0} in a plain element</div><article>Teaser {0}</article>"
+    rows = [(k, f"http://a.example/{k}", page.format(k)) for k in range(8)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.main_text for r in got} == {
+        k: f"Long words about {k} in a plain element\nTeaser {k}" for k in range(8)}
+    # Without other pages of the host, an article counts only if it holds most of the text.
+    assert main_text(page.format(1), None) == "Our shop\nLong words about 1 in a plain element\nTeaser 1"
+    assert main_text("<div>Our shop</div><article>Long words about it</article>", None) == "Long words about it"

@@ -226,12 +226,20 @@ def _read_wrapper(text: str) -> list:
 
 
 def main_text(page: str, wrapper: str | None) -> str:
-    """The page's main text, one line for each block, given its host's wrapper."""
+    """The page's main text, one line for each block, given its host's wrapper.
+
+    The wrapper decides alone once its host has shown MIN_CONTENTS different
+    pages. Before that, blocks outside article and main elements are left out
+    if these elements hold most of the page's text.
+    """
     slots, texts, articles = outline(page)
-    constant = constant_blocks(slots, _read_wrapper(wrapper)) if wrapper else set()
-    if any(articles):
-        constant |= {k for k, inside in enumerate(articles) if not inside}
-    return "\n".join(t for k, t in enumerate(texts) if k not in constant)
+    known = _read_wrapper(wrapper) if wrapper else None
+    if known and len(known[1][1]) >= MIN_CONTENTS:
+        left_out = constant_blocks(slots, known)
+    else:
+        outside = {k for k, inside in enumerate(articles) if not inside}
+        left_out = outside if 2 * sum(len(texts[k]) for k in outside) < sum(map(len, texts)) else set()
+    return "\n".join(t for k, t in enumerate(texts) if k not in left_out)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
