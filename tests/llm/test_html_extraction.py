@@ -24,6 +24,12 @@ def test_letters_that_grow_in_lower_case():
     assert main_text(page.format("\u0130"), None) == "\u0130\n\u0130\n\u0130stanbul"
 
 
+def test_only_whole_names_mark_an_element():
+    page = """<div class="content no-sidebar"><h2 id="related-work">A</h2><h2 id=search>B</h2><p id="navigation">C</p>
+<section id="search"><h2>D</h2></section><h2 class="promo">No</h2><div class="wide sidebar">No</div><div id="menu">No</div></div>"""
+    assert main_text(page, None) == "A\nB\nC\nD"
+
+
 def test_constant_nodes_are_template_and_varying_slots_content(spark):
     page = "<div id=top>Our shop</div><div id=text><h2>Title {0}</h2><p>Words {0}</p></div><div id=legal>All rights</div>"
     rows = [(k, f"https://Shop.example/{k}", page.format(k), "x") for k in range(8)]

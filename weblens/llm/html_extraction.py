@@ -32,8 +32,7 @@ MERGE_PARTS = 32
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>",
     re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORD = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,7 +47,7 @@ INLINE = frozenset(
 CHROME = frozenset(
     "head script style noscript template nav footer aside form button select option textarea input iframe object "
     "embed svg canvas audio video dialog menu title xmp noembed".split())
-# Words in a class, id or role that mark an element as no main text.
+# Classes, ids and roles that mark an element as no main text.
 CHROME_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar footer masthead comment comments disqus reply replies cookie cookies consent gdpr "
@@ -56,6 +55,8 @@ CHROME_WORDS = frozenset(
     "pagination pager widget toolbar complementary contentinfo search".split())
 # Of these, the ones that mark even an article element as no main text.
 COMMENT_WORDS = frozenset("comment comments reply replies related recommended".split())
+# Headings, paragraphs and sections often have an id made from their text, so fewer ids mark them, or none.
+MARKING_IDS = {"section": COMMENT_WORDS} | dict.fromkeys("h1 h2 h3 h4 h5 h6 p".split(), frozenset())
 # Classes into which the names of a tag's elements fall.
 LABELS = 64
 # Start tags that end an open element of the given kinds, as browsers do.
@@ -79,9 +80,11 @@ def _kind(tag: str, attributes: str) -> tuple[str, bool]:
     Names fall into LABELS classes, so generated class names cannot make a
     host's template grow with its pages.
     """
-    names = " ".join(x for m in _NAMES.findall(attributes) for x in m if x).lower() if "=" in attributes else ""
-    words = _WORD.findall(names)
-    chrome = tag in CHROME or not (COMMENT_WORDS if tag in ("article", "main") else CHROME_WORDS).isdisjoint(words)
+    found = [(m[0].lower(), "".join(m[1:]).lower()) for m in _NAMES.findall(attributes)] if "=" in attributes else []
+    names = " ".join(x for _, x in found if x)
+    marks = COMMENT_WORDS if tag in ("article", "main") else CHROME_WORDS
+    chrome = tag in CHROME or any(
+        not (MARKING_IDS.get(tag, marks) if kind == "id" else marks).isdisjoint(x.split()) for kind, x in found)
     return f"{tag} {zlib.crc32(names.encode()) % LABELS}" if names else tag, chrome
 
 
