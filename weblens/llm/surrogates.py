@@ -151,11 +151,11 @@ def luhn(digits: str) -> bool:
 _LOCAL = re.compile(r"[A-Za-z0-9._%+\-]+\Z")
 _DOMAIN = re.compile(r"(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}")
 _FIRST_OF_NUMBER = re.compile(r"[0-9+(]")
-_REST_OF_NUMBER = re.compile(r"[0-9+(]+")
+_DIGITS = re.compile(r"[0-9]+")
 _NUMBER = re.compile(
     r"(?:(?P<card>[0-9]{13,19}|[0-9]{4}(?P<a>[ -])[0-9]{4}(?P=a)[0-9]{4}(?P=a)[0-9]{1,7})|(?P<ip>(?:[0-9]{1,3}\.){3}[0-9]{1,3})"
     r"|(?P<id>[0-9]{3}-[0-9]{2}-[0-9]{4})|(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}"
-    r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}(?P<b>[ .-])[0-9]{3}(?P=b)[0-9]{4}))(?![0-9A-Za-z])")
+    r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|(?:1[.-])?[0-9]{3}(?P<b>[ .-])[0-9]{3}(?P=b)[0-9]{4}))(?![0-9A-Za-z])")
 _ASSIGNED = re.compile(r"[=:]\s*[\"']?([A-Za-z0-9_\-/+=]{8,})")
 _SECRET_WORD = re.compile(r"(?:token|secret|passw(?:or)?d|pwd|(?:api|access|private)[_\- ]?key|bearer)[\"']?\s*\Z", re.I)
 _KNOWN_SECRET = re.compile(r"AKIA[0-9A-Z]{16}")
@@ -183,9 +183,9 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     while first := _FIRST_OF_NUMBER.search(text, at):
         at = first.start()
         m = _NUMBER.match(text, at)
-        if not m or at and (text[at - 1].isalnum() or text[at - 1] in "._-/") or (
+        if not m or at and text[at] != "(" and (text[at - 1].isalnum() or text[at - 1] in "._-/") or (
                 m["ip"] and (max(map(int, m[0].split("."))) > 255 or text[max(0, at - 8) : at].lower() == "version ")):
-            at = _REST_OF_NUMBER.match(text, at).end()
+            at = _DIGITS.match(text, at).end() if text[at] not in "+(" else at + 1
             continue
         found.append((*m.span(), next(k for k in ("card", "ip", "id", "phone") if m[k])))
         at = m.end()
