@@ -156,8 +156,12 @@ _NUMBER = re.compile(
     r"(?:(?P<card>[0-9]{13,19}|[0-9]{4}(?P<a>[ -])[0-9]{4}(?P=a)[0-9]{4}(?P=a)[0-9]{1,7})|(?P<ip>(?:[0-9]{1,3}\.){3}[0-9]{1,3})"
     r"|(?P<id>[0-9]{3}-[0-9]{2}-[0-9]{4})|(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}"
     r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|(?:1[.-])?[0-9]{3}(?P<b>[ .-])[0-9]{3}(?P=b)[0-9]{4}))(?![0-9A-Za-z])")
-_ASSIGNED = re.compile(r"[=:]\s*[\"']?([A-Za-z0-9_\-/+=]{8,})")
-_SECRET_WORD = re.compile(r"(?:token|secret|passw(?:or)?d|pwd|(?:api|access|private)[_\- ]?key|bearer)[\"']?\s*\Z", re.I)
+# A word for a secret and the value assigned to it, or the credentials of an Authorization header. The first letter
+# stands alone so that the search skips to it.
+_SECRET = re.compile(
+    r"[TtSsPpAaBb](?i:(?:(?<=t)oken|(?<=s)ecret(?:[_\- ]?key)?|(?<=p)assw(?:or)?d|(?<=p)wd|(?:(?<=a)pi|(?<=a)ccess|(?<=p)rivate)[_\- ]?key"
+    r"|(?<=b)earer)[\"']?\s*[=:]\s*[\"']?|(?<=a)uthorization[\"']?\s*[=:]\s*[\"']?(?:bearer|basic|token)\s+|(?P<bearer>(?<=b)earer\s+))"
+    r"(?P<value>[A-Za-z0-9_\-/+.~!@#$%^*?]{7,}[A-Za-z0-9_\-/+]=*)")
 _KNOWN_SECRET = re.compile(r"AKIA[0-9A-Z]{16}")
 _TITLED = re.compile(
     r"[DFHMSГг](?:(?<=D)r|(?<=F)rau|(?<=H)err|(?<=M)(?:rs?|s|iss|onsieur|adame|me)|(?<=S)eñora?|(?<=[Гг])(?:-н|-жа|осподин|оспожа))"
@@ -167,18 +171,18 @@ _TITLED = re.compile(
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the personal data in ``text``, in order and without overlaps."""
     found: list[tuple[int, int, str]] = []
-    for m in _KNOWN_SECRET.finditer(text):
-        found.append((*m.span(), "secret"))
-    if "=" in text or ":" in text:
-        for m in _ASSIGNED.finditer(text):
-            if _SECRET_WORD.search(text, max(0, m.start() - 24), m.start()) and re.search(r"\d", m[1]):
-                found.append((*m.span(1), "secret"))
     at = text.find("@")
     while at >= 0:
         local, domain = _LOCAL.search(text, max(0, at - 64), at), _DOMAIN.match(text, at + 1)
         if local and domain:
             found.append((local.start(), domain.end(), "email"))
         at = text.find("@", at + 1)
+    for m in _KNOWN_SECRET.finditer(text):
+        found.append((*m.span(), "secret"))
+    for m in _SECRET.finditer(text):
+        # "Bearer" in running text, or a colon at a line's end, may precede any word.
+        if not (m["bearer"] or "\n" in text[m.start() : m.start("value")]) or re.search(r"\d", m["value"]):
+            found.append((*m.span("value"), "secret"))
     at = 0
     while first := _FIRST_OF_NUMBER.search(text, at):
         at = first.start()
