@@ -4,7 +4,9 @@ Addresses, numbers, secrets and names are found in the text and replaced by
 others of the same format, script and, for names, gender. Replacements are
 permutations of all values of a format under a secret key: equal entities
 always get equal surrogates, different ones never share one, and none stays
-as it was.
+as it was. A name is found if a title (Mr, Frau, г-жа and so on) precedes it, or
+if it is a given name of GIVEN_NAMES followed by a capitalised surname; it is
+then replaced wherever it stands in the same text. Other names stay.
 """
 
 from __future__ import annotations
@@ -166,6 +168,10 @@ _KNOWN_SECRET = re.compile(r"AKIA[0-9A-Z]{16}")
 _TITLED = re.compile(
     r"[DFHMSГг](?:(?<=D)r|(?<=F)rau|(?<=H)err|(?<=M)(?:rs?|s|iss|onsieur|adame|me)|(?<=S)eñora?|(?<=[Гг])(?:-н|-жа|осподин|оспожа))"
     r"\b\.? ((?:[^\W\d_a-zа-я][^\W\d_]+)(?: [^\W\d_a-zа-я][^\W\d_]+)?)")
+# A listed given name, initials and particles, and a surname, which may be of two parts.
+_FULL_NAME = re.compile(
+    "(" + "|".join(_LIST_OF) + r")(?= (?:[A-ZА-Я]\. )*(?:v[ao]n (?:de[mnr]? )?|de(?:l| la)? |di )?"
+    r"((?:[OD]['’])?[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?))")
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
@@ -193,10 +199,13 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             continue
         found.append((*m.span(), next(k for k in ("card", "ip", "id", "phone") if m[k])))
         at = m.end()
-    # A name that follows a title is the same person wherever it stands in the text.
+    # A name that follows a title or a given name is the same person wherever it stands in the text.
     names = {word for m in _TITLED.finditer(text) if not m.start() or not text[m.start() - 1].isalnum() for word in m[1].split()}
+    for m in _FULL_NAME.finditer(text):
+        if m[2][0].isupper() and (not m.start() or not text[m.start() - 1].isalnum()):
+            names.update(m.groups())
     if names:
-        for m in re.finditer(r"\b(?:" + "|".join(map(re.escape, sorted(names))) + r")\b", text):
+        for m in re.finditer(r"\b(?:" + "|".join(map(re.escape, sorted(names, reverse=True))) + r")\b", text):
             found.append((*m.span(), "name"))
     out: list[tuple[int, int, str]] = []
     for span in sorted(found, key=lambda x: (x[0], -x[1])):
@@ -223,6 +232,7 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[tuple
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text_column``, and a column ``entities`` that tells what was replaced.
 
+    Names are replaced only where a title or a listed given name shows them.
     entities lists kind, original (a keyed digest) and surrogate in text
     order, and replaces a column of that name. Texts without personal data
     stay as they are; a null text stays null and has no entities. The same
