@@ -1,7 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from weblens.llm import language_id
 from weblens.llm.language_id import predict_language, train
 
 
@@ -26,3 +28,14 @@ def test_odd_texts_and_no_labels(spark):
     assert predict_language(docs.limit(0), train(labelled)).count() == 0
     with pytest.raises(Exception):
         predict_language(docs, None, "missing").collect()
+
+
+def test_copies_count_as_one_text(spark, monkeypatch):
+    texts = spark.createDataFrame([(f"text number {k}",) for k in range(20)], "text string").orderBy(F.xxhash64("text"))
+    texts = [r.text for r in texts.collect()]
+    # Sorted by hash, the copies of the first text come before all others.
+    rows = [(texts[0], "en")] * 1000 + [(t, "en") for t in texts[1:]] + [(texts[0], "de")]
+    monkeypatch.setattr(language_id, "fit", lambda pieces, labels: sorted(zip(labels, pieces)))
+    sample = train(spark.createDataFrame(rows, "text string, lang string"))
+    whole = [(lang, piece.decode()) for lang, piece in sample if piece.startswith(b"text")]
+    assert whole == [("de", texts[0]), *(("en", t) for t in sorted(texts))]

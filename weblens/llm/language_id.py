@@ -126,7 +126,7 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = 8, batch: int = 128
 def train(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> ByteConvNet | None:
     """A network for the languages of ``labelled``, or None if no row has both a text and a language.
 
-    Learns from WINDOWS_PER_TEXT windows of at most TEXTS_PER_LANGUAGE texts
+    Learns from WINDOWS_PER_TEXT windows of at most TEXTS_PER_LANGUAGE different texts
     of each language, picked by a hash of the text. Only these windows reach
     the driver.
     """
@@ -135,10 +135,14 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
     length = F.length("text")
     pieces = [F.substring("text", (length * k / WINDOWS_PER_TEXT).cast("int") + 1, F.lit(WINDOW))
               for k in range(WINDOWS_PER_TEXT)]
-    rows = rows.select("lang", "pick", F.pmod("pick", F.lit(64)).alias("part"), F.array_distinct(F.array(*pieces)).alias("pieces"))
+    # Copies count as one text, so that they cannot take the places of others.
+    picked = rows.select("lang", "pick").distinct().withColumn("part", F.pmod("pick", F.lit(64)))
     for keys in (["lang", "part"], ["lang"]):  # a very common language is cut down in parts first
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("pick"))
-        rows = rows.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+        picked = picked.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    rows = rows.select("lang", "pick", F.array_distinct(F.array(*pieces)).alias("pieces")).join(
+        F.broadcast(picked.select("lang", "pick")), ["lang", "pick"])
+    rows = rows.groupBy("lang", "pick").agg(F.first("pieces").alias("pieces"))
     sample = rows.select("lang", F.explode("pieces").alias("piece")).orderBy("lang", "piece").toPandas()
     return fit([p.encode() for p in sample["piece"]], list(sample["lang"])) if len(sample) else None
 
