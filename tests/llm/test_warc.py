@@ -24,7 +24,7 @@ def test_round_trip(spark):
             (5, "u", "long " * 50_000, 0), (5, "u", "long " * 50_000, 0)]
     _, captures = round_trip(spark, rows)
     got = {int(c.metadata.fields["page-id"]): c for c in captures}
-    assert len(captures) == len(got) == 5
+    assert len(captures) == len(rows) and len(got) == 5
     assert got[2].response.payload.decode() == TRICKY and got[1].response.record_type == "revisit"
     assert got[1].response.refers_to == got[2].capture_id and got[3].response.refers_to == got[4].capture_id
     for page_id, _, html, _ in rows:
@@ -33,6 +33,18 @@ def test_round_trip(spark):
         assert got[page_id].request.concurrent_to == got[page_id].metadata.concurrent_to == r.record_id
 
 
+def test_repeated_rows_are_captures_of_their_own(spark):
+    rows = [(1, "u", "same", 0)] * 2100 + [(None, None, "", 0)] * 3 + [(2, "u", "other", 0)]
+    _, captures = round_trip(spark, rows, min_revisit_bytes=1)
+    assert len(captures) == len({c.capture_id for c in captures}) == len(rows)
+    assert all(c.response and c.request and c.metadata for c in captures)
+    same = [c for c in captures if c.metadata.fields["page-id"] == "1"]
+    originals = [c for c in same if c.response.record_type == "response"]
+    assert len(same) == 2100 and len(originals) == 1
+    assert {c.response.refers_to for c in same} == {None, originals[0].capture_id}
+    assert all(c.response.payload_digest == digest("same") for c in same)
+
+
 def test_small_payloads_are_no_revisits(spark):
     _, captures = round_trip(spark, [(1, "u", "ab", 0), (2, "u", "ab", 0), (3, "u", "abc", 0), (4, "u", "abc", 0)],
                              min_revisit_bytes=3)

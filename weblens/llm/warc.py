@@ -42,6 +42,24 @@ def _record(kind: str, record_id: Column, uri: Column, date: Column, content_typ
         F.lit(_CRLF * 2), block)
 
 
+def _number_copies(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``pages`` with a number added to the names of all but the first of equal rows.
+
+    ``repeated`` has name and copies of the rows that repeat. These are merged
+    and dealt out again in blocks, so many copies of one row don't meet in a task.
+    """
+    if repeated.isEmpty():
+        return pages
+    joined = join_stored(pages, repeated, "name", "left", F.lit(200))
+    row = F.first(F.struct(*pages.columns, "copies")).alias("row")
+    merged = joined.where("copies is not null").groupBy("name").agg(row).select("row.*")
+    blocks = merged.withColumn("start", F.explode(F.expr("sequence(1, copies, 1000)"))).repartition("name", "start")
+    copies = blocks.withColumn("copy", F.explode(F.expr("sequence(start, least(start + 999, copies))")))
+    numbered = F.when(F.col("copy") > 1, F.concat_ws(":", "name", "copy")).otherwise(F.col("name"))
+    return joined.where("copies is null").select(*pages.columns).unionByName(
+        copies.withColumn("name", numbered).select(*pages.columns))
+
+
 def write_captures(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url",
                    payload_column: str = "html", min_revisit_bytes: int = 0,
                    captured_at: Column | None = None) -> None:
@@ -51,8 +69,8 @@ def write_captures(pages: DataFrame, path: str, id_column: str = "page_id", url_
     one with the largest id is written as a response and the others as
     revisits that refer to it; smaller payloads are always responses. A null
     payload is an empty one, a null url becomes the record's own identifier.
-    Rows that repeat in id, url and payload get the same identifiers, so they
-    are one capture when read.
+    Rows that repeat in id, url and payload are numbered within their
+    identifiers, so each is a capture of its own.
     """
     payload = F.coalesce(F.col(payload_column).cast("string"), F.lit(""))
     name = F.concat(F.lit("urn:capture:"), F.coalesce(F.col("id").cast("string"), F.lit("none")), F.lit(":"),
@@ -62,10 +80,13 @@ def write_captures(pages: DataFrame, path: str, id_column: str = "page_id", url_
     pages = pages.select(F.col(id_column).alias("id"), uri.alias("uri"), payload.alias("payload"),
                          F.sha1(payload).alias("sha1"))
     pages = pages.select("id", "uri", "payload", "sha1", name.alias("name"))
+    large = F.octet_length("payload") >= min_revisit_bytes
+    counted = store(pages.groupBy("sha1", "id", "name", large.alias("large")).agg(F.count("*").alias("copies")), "captures")
     repeated = store(
-        pages.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("sha1").agg(
-            F.max(F.struct("id", "name")).alias("latest"), F.count("*").alias("n")).where("n > 1").select(
+        counted.where("large").groupBy("sha1").agg(
+            F.max(F.struct("id", "name")).alias("latest"), F.sum("copies").alias("n")).where("n > 1").select(
             "sha1", F.col("latest.name").alias("original")), "repeated_payloads")
+    pages = _number_copies(pages, counted.where("copies > 1").select("name", "copies"))
     pages = join_stored(pages, repeated, "sha1", "left", F.lit(200))
 
     date = F.date_format(captured_at if captured_at is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
