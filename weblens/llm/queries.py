@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.llm import (ball_tree, chat_format, hamming_index, html_extraction, language_id, near_duplicates,
-                         piece_codec, source_mixing, surrogates, warc)
+                         piece_codec, source_mixing, surrogates, toxicity, warc)
 from weblens.session import new_work_dir
 
 
@@ -88,6 +88,16 @@ def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return surrogates.replace_personal_data(docs, surrogate_key(spark))
 
 
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, by a classifier that never saw a fifth of the labels."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    classifier = toxicity.train(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, classifier).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
 def surrogate_key(spark: SparkSession) -> str:
     """The secret behind all surrogates: the setting spark.weblens.surrogateKey, or a fixed word for trials."""
     return spark.conf.get("spark.weblens.surrogateKey", "trial")
