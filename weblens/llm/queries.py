@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.llm import (ball_tree, chat_format, hamming_index, html_extraction, language_id, near_duplicates,
-                         piece_codec, source_mixing, surrogates, toxicity, warc)
+                         piece_codec, source_divergence, source_mixing, spelling_variants, surrogates, toxicity, warc)
 from weblens.session import new_work_dir
 
 
@@ -98,6 +98,16 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def audited_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each source's word use differs from its language's other sources and from the language as a whole."""
+    return source_divergence.audit_sources(_table(spark, sf_dir, "documents"))
+
+
+def spelling_forms(docs: DataFrame) -> DataFrame:
+    """The common form behind every rare spelling in the texts of ``docs``."""
+    return spelling_variants.group_variants(spelling_variants.count_words(docs))
+
+
 def surrogate_key(spark: SparkSession) -> str:
     """The secret behind all surrogates: the setting spark.weblens.surrogateKey, or a fixed word for trials."""
     return spark.conf.get("spark.weblens.surrogateKey", "trial")
