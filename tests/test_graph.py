@@ -5,12 +5,13 @@ collected from the sf0.01 notes; the site-wide tables are recomputed here
 with plain loops and compared with the Spark jobs.
 """
 
+import datetime as dt
 import os
 from collections import defaultdict
 
 
 from weblens import catalog
-from weblens.operators import corpus, links as link_graph
+from weblens.operators import corpus, links as link_graph, site
 
 
 def _simple(slug):
@@ -72,22 +73,22 @@ def test_folder_rollup(spark, data_dir):
     d = os.path.join(data_dir, "sf0.01")
     pub = catalog._pub(spark, d)
     rows = pub.select("slug", corpus.modified_col().alias("m")).collect()
-    total, latest, child_docs, child_folders = defaultdict(set), {}, defaultdict(set), defaultdict(set)
+    total, latest, child_docs, child_folders = defaultdict(int), {}, defaultdict(int), defaultdict(set)
     for r in rows:
         parts = r.slug.split("/")
         for i in range(len(parts)):
             f = "/".join(parts[:i])
-            total[f].add(r.slug)
+            total[f] += 1
             if r.m is not None and (f not in latest or latest[f] is None or r.m > latest[f]):
                 latest[f] = r.m
             latest.setdefault(f, None)
             if i >= 1:
                 child_folders["/".join(parts[:i - 1])].add(f)
         if parts[-1] != "index":
-            child_docs["/".join(parts[:-1])].add(r.slug)
+            child_docs["/".join(parts[:-1])] += 1
     got = {r.folder: (r.child_docs, r.child_folders, r.n_docs_total, r.latest_modified)
            for r in catalog.folder_rollup(spark, d).collect()}
-    want = {f: (len(child_docs.get(f, ())), len(child_folders.get(f, ())), len(total[f]), latest[f]) for f in total}
+    want = {f: (child_docs.get(f, 0), len(child_folders.get(f, ())), total[f], latest[f]) for f in total}
     assert got == want
 
 
@@ -102,3 +103,22 @@ def test_neighbourhood_of_a_long_chain(spark):
     assert every._jdf.queryExecution().executedPlan().toString().count("Join") <= 2
     hops = {r.node: r.hops for r in every.collect()}
     assert hops == {"n00": 0, "n01": 1, "far": None} | {f"n{i:02d}": i - 1 for i in range(2, 21)}
+
+
+def test_notes_that_share_a_slug(spark):
+    """Made-up notes: two files become the page 'a/same-name', and one lies where the page of tag 'x' is."""
+    rows = [("content/a/same name.md", "---\ntags: [x]\nmodified: 2025-01-02\n---\n[[tags/x]]"),
+            ("content/a/same-name.md", "---\nmodified: 2025-03-04\n---\nText #x [[tags/x]]"),
+            ("content/tags/x.md", "---\nmodified: 2025-01-01\n---\nAbout x")]
+    when = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    docs = spark.createDataFrame([(*r, when) for r in rows], "file_path string, text string, modified_at timestamp")
+    pub = corpus.published(corpus.with_front_matter(corpus.scan(docs)))
+    assert [tuple(r) for r in corpus.tags(pub).collect()] == [("a/same-name", "x", "header")]
+    rollup = {r.folder: (r.child_docs, r.n_docs_total) for r in site.folder_rollup(pub).collect()}
+    assert rollup == {"": (0, 3), "a": (2, 2), "tags": (1, 1)}
+    slugs, links = catalog._slugs(pub), catalog._links_of(pub)
+    edges = link_graph.graph_edges(links, corpus.tags(pub), slugs)
+    assert [tuple(r) for r in edges.collect()] == [("a/same-name", "tags/x", "link")]
+    urls = {r.loc: r.lastmod for r in site.sitemap(site.content_index(pub, links), "notes.example.org").collect()}
+    assert urls == {"https://notes.example.org/a/same-name": "2025-03-04T00:00:00.000Z",
+                    "https://notes.example.org/tags/x": "2025-01-01T00:00:00.000Z"}

@@ -307,15 +307,13 @@ def inline_tags(body: Column) -> Column:
 
 
 def tags(pub: DataFrame) -> DataFrame:
-    """One row per distinct (slug, tag); source 'header' or 'inline'."""
+    """One row per distinct (slug, tag); source 'header' if any note of this slug has it in its header, else 'inline'."""
     header = F.coalesce(F.col("tags"), F.array().cast("array<string>"))
     inline = inline_tags(F.col("body_text"))
     base = pub.select("slug", header.alias("_h"), inline.alias("_i"))
     rows = base.select("slug", "_h", F.explode(F.array_union("_h", "_i")).alias("tag"))
-    return rows.where(F.col("tag") != "").select(
-        "slug", "tag",
-        F.when(F.array_contains("_h", F.col("tag")), F.lit("header")).otherwise(F.lit("inline"))
-        .alias("source")).distinct()
+    source = F.when(F.array_contains("_h", F.col("tag")), F.lit("header")).otherwise(F.lit("inline"))
+    return rows.where(F.col("tag") != "").groupBy("slug", "tag").agg(F.min(source).alias("source"))
 
 
 def ordered_tags(pub: DataFrame) -> Column:

@@ -112,7 +112,8 @@ def graph_edges(links: DataFrame, doc_tags: DataFrame, pub_slugs: DataFrame,
                 show_tags: bool = True) -> DataFrame:
     """Link edges between existing documents plus document → 'tags/<tag>' edges.
 
-    ``pub_slugs`` has (slug, simple_slug) of published documents.
+    ``pub_slugs`` has (slug, simple_slug) of published documents. A pair that
+    is both, as a note below 'tags/' can be, counts as a link.
     """
     nodes = pub_slugs.select(F.col("simple_slug").alias("dst")).distinct()
     link_edges = links.join(nodes, "dst", "left_semi").select("src", "dst", F.lit("link").alias("kind"))
@@ -121,7 +122,7 @@ def graph_edges(links: DataFrame, doc_tags: DataFrame, pub_slugs: DataFrame,
     tag_edges = doc_tags.join(pub_slugs, "slug").select(
         F.col("simple_slug").alias("src"), F.concat(F.lit("tags/"), F.col("tag")).alias("dst"),
         F.lit("tag").alias("kind"))
-    return link_edges.unionByName(tag_edges).distinct()
+    return link_edges.unionByName(tag_edges).groupBy("src", "dst").agg(F.min("kind").alias("kind"))
 
 
 def broken_links(links: DataFrame, pub_slugs: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def tag_index(doc_tags: DataFrame, pub_slugs: DataFrame) -> DataFrame:
 
 
 def folder_rollup(pub: DataFrame) -> DataFrame:
-    """Folder pages: direct child documents and folders, totals and newest change."""
+    """Folder pages: direct child documents and folders, totals and newest change; notes that share a slug all count."""
     d = pub.select("slug", modified_col().alias("modified"))
     d = d.withColumn("_seg", F.split("slug", "/"))
     anc = d.select(
@@ -47,10 +47,10 @@ def folder_rollup(pub: DataFrame) -> DataFrame:
         F.explode(F.transform(F.sequence(F.lit(0), F.size("_seg") - 1),
                               lambda n: F.array_join(F.slice("_seg", 1, n), "/"))).alias("folder"))
     totals = anc.groupBy("folder").agg(
-        F.count_distinct("slug").alias("n_docs_total"), F.max("modified").alias("latest_modified"))
+        F.count(F.lit(1)).alias("n_docs_total"), F.max("modified").alias("latest_modified"))
     parent = F.array_join(F.slice("_seg", 1, F.size("_seg") - 1), "/")
     docs = d.where(F.element_at("_seg", -1) != "index").groupBy(parent.alias("folder")).agg(
-        F.count_distinct("slug").alias("child_docs"))
+        F.count(F.lit(1)).alias("child_docs"))
     fseg = F.split("folder", "/")
     sub = totals.where(F.col("folder") != "").select(
         F.array_join(F.slice(fseg, 1, F.size(fseg) - 1), "/").alias("folder"),
@@ -118,6 +118,12 @@ def summary(description_raw: Column, text: Column) -> Column:
     return F.coalesce(F.when(F.trim(description_raw) != "", F.trim(description_raw)), cut)
 
 
+def searchable(pub: DataFrame) -> DataFrame:
+    """What a search looks through in each published document: title, plain text, and tags; file_path and modified_at stay."""
+    return pub.select("slug", "file_path", "modified_at", "title", plain_text(F.col("body_text")).alias("content"),
+                      ordered_tags(pub).alias("tags"))
+
+
 def content_index(pub: DataFrame, links: DataFrame) -> DataFrame:
     """One record per published document for search and listings.
 
@@ -138,9 +144,9 @@ def content_index(pub: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def sitemap(index: DataFrame, base: str) -> DataFrame:
-    """Public URL and last modification of every published document."""
+    """Public URL and last modification of every published page; notes that share a page have one row, with their latest date."""
     simple = simplify_slug(F.col("slug"))
     loc = F.when(simple == "/", F.lit(f"https://{base}/")).otherwise(
         F.concat(F.lit(f"https://{base}/"), uri_encode(simple)))
-    lastmod = F.date_format("date", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-    return index.select(loc.alias("loc"), lastmod.alias("lastmod"))
+    return index.groupBy(loc.alias("loc")).agg(
+        F.date_format(F.max("date"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("lastmod"))
