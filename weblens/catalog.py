@@ -16,7 +16,7 @@ from weblens.functions.slugs import simplify_slug as _simplify
 from weblens.operators import audience, cleaning, metrics, quality, sessions as sess
 from weblens.operators import corpus as _corpus, links as _links, report as _report
 from weblens.operators import pages as _pages, search as _search, site as _site
-from weblens.plans import daily_job as _daily, late_events as _late, upsert as _upsert
+from weblens.plans import daily_job as _daily, late_events as _late, search_index as _search_index, upsert as _upsert
 from weblens.plans.publish import publish_reports
 from weblens.session import cut_lineage, new_work_dir, prepare
 from weblens.sources.corpus import read_search_queries, read_site_docs
@@ -328,10 +328,6 @@ def _index(spark, tables_dir):
     return _site.content_index(pub, _links_of(pub))
 
 
-def _stored_index(spark, tables_dir):
-    return cut_lineage(_index(spark, tables_dir))
-
-
 def corpus_scan(spark, tables_dir):
     """Markdown documents outside ignored folders, keyed by slug."""
     return _scanned(spark, tables_dir)
@@ -470,17 +466,18 @@ def _queries(spark, tables_dir):
     return read_search_queries(spark, table_path(tables_dir, "search_queries"))
 
 
-def search_results(spark, tables_dir):
-    """Answers to every logged search query."""
-    index = _stored_index(spark, tables_dir)
-    return _search.results(_queries(spark, tables_dir), _search.postings(index), index)
+def search_results(spark, tables_dir, index_root: str | None = None):
+    """Answers to every logged search query, from the search index at ``index_root``, which is built if missing."""
+    root = index_root or new_work_dir(spark, "search_index")
+    if not _search_index.exists(spark, root):
+        _search_index.add_notes(spark, root, 0, read_site_docs(spark, table_path(tables_dir, "site_docs")))
+    return _search_index.answer(spark, root, _queries(spark, tables_dir))
 
 
 def search_snippets(spark, tables_dir):
     """Best-matching text window for every search hit."""
-    index = _stored_index(spark, tables_dir)
-    res = _search.results(_queries(spark, tables_dir), _search.postings(index), index)
-    return _search.snippets(res, _queries(spark, tables_dir), index)
+    res = search_results(spark, tables_dir)
+    return _search.snippets(res, _queries(spark, tables_dir), _site.searchable(_pub(spark, tables_dir)))
 
 
 def zero_result_queries(spark, tables_dir):

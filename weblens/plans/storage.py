@@ -32,6 +32,16 @@ def day_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in names if re.fullmatch(r"\d{4}-\d{2}-\d{2}", n))
 
 
+def numbered_folders(spark: SparkSession, root: str, column: str) -> list[int]:
+    """The numbers N of all completely written folders ``column=N`` below ``root``, in order."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(p)]
+    numbers = [int(n.split("=")[1]) for n in names if re.fullmatch(rf"{column}=\d+", n)]
+    return sorted(n for n in numbers if exists(spark, f"{root}/{column}={n}/_SUCCESS"))
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging only)."""
     fs, p = _fs(spark, path)
