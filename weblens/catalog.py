@@ -16,7 +16,7 @@ from weblens.functions.slugs import simplify_slug as _simplify
 from weblens.operators import audience, cleaning, metrics, quality, sessions as sess
 from weblens.operators import corpus as _corpus, links as _links, report as _report
 from weblens.operators import pages as _pages, search as _search, site as _site
-from weblens.plans import daily_job as _daily, late_events as _late, search_index as _search_index, upsert as _upsert
+from weblens.plans import daily_job as _daily, late_events as _late, publish as _publish, search_index as _search_index, upsert as _upsert
 from weblens.plans.publish import publish_reports
 from weblens.session import cut_lineage, new_work_dir, prepare
 from weblens.sources.corpus import read_search_queries, read_site_docs
@@ -534,12 +534,20 @@ def daily_report_markdown(spark, tables_dir, generated_at: str = "2025-11-17T00:
         quality.coverage(_counts(spark, tables_dir)), generated_at, "weblog_lines", paths["silver"], paths["sessions"])
 
 
-def publish_report_docs(spark, tables_dir):
-    """The notes corpus after publishing every daily report into it."""
+def publish_report_docs(spark, tables_dir, site_folder: str | None = None):
+    """The notes corpus after publishing every daily report into it; the reports are written as files, too."""
     prepare(spark)
     docs = read_site_docs(spark, table_path(tables_dir, "site_docs"))
-    reports = daily_report_markdown(spark, tables_dir)
-    return publish_reports(docs, reports)
+    out = site_folder or new_work_dir(spark, "publish_report_docs")
+    return publish_reports(docs, daily_report_markdown(spark, tables_dir), site_folder=out)
+
+
+def publish_site(spark, tables_dir, root: str | None = None):
+    """Publish every day's report, bring the stored site tables up to date, and list the site's pages."""
+    prepare(spark)
+    docs = cut_lineage(read_site_docs(spark, table_path(tables_dir, "site_docs")))
+    reports = cut_lineage(daily_report_markdown(spark, tables_dir).select("day", "markdown"))
+    return _publish.publish_site(spark, docs, reports, root or new_work_dir(spark, "publish_site"))
 
 
 def doc_breadcrumbs(spark, tables_dir):

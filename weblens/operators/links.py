@@ -75,12 +75,13 @@ def unique_names(pub: DataFrame) -> DataFrame:
 STRATEGIES = ("shortest", "absolute", "relative")
 
 
-def resolve(pub: DataFrame, strategy: str = "shortest") -> DataFrame:
+def resolve(pub: DataFrame, strategy: str = "shortest", names: DataFrame | None = None) -> DataFrame:
     """Occurrences with ``dst`` (simple slug) and the ``url`` the site emits.
 
     shortest: a bare name matching exactly one document's file name links to
     it, anything else is a path from the root; absolute: always a path from
     the root; relative: the target as written, made relative ('./d').
+    ``names`` holds the unique names of the whole site if ``pub`` is only a part of it.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")
@@ -88,7 +89,7 @@ def resolve(pub: DataFrame, strategy: str = "shortest") -> DataFrame:
     depth = F.size(F.split("src_slug", "/")) - 1
     root = F.when(depth > 0, F.repeat(F.lit("../"), depth)).otherwise(F.lit("./"))
     if strategy == "shortest":
-        names = unique_names(pub)
+        names = unique_names(pub) if names is None else names
         occ = occ.join(names, (~occ["relative"]) & (occ["path"] == names["name"]), "left")
         dst = F.when(F.col("match_slug").isNotNull(), simplify_slug(F.col("match_slug"))).otherwise(F.col("path"))
     else:
@@ -100,7 +101,7 @@ def resolve(pub: DataFrame, strategy: str = "shortest") -> DataFrame:
         url = F.concat(F.when(rel.startswith("."), rel).otherwise(F.concat(F.lit("./"), rel)), F.col("anchor"))
     else:
         url = F.concat(root, F.when(dst == "/", F.lit("")).otherwise(dst), F.col("anchor"))
-    return occ.select("src_slug", "src", "ord", "target", dst.alias("dst"), url.alias("url"))
+    return occ.select("src_slug", "src", "ord", "target", dst.alias("dst"), url.alias("url"), "path", "relative")
 
 
 def doc_links(resolved: DataFrame) -> DataFrame:

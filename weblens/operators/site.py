@@ -143,10 +143,12 @@ def content_index(pub: DataFrame, links: DataFrame) -> DataFrame:
         "date", text.alias("content"), summary(F.col("description_raw"), text).alias("description"))
 
 
+def page_url(simple: Column, base: str) -> Column:
+    """Public URL of a page, given by its simple slug."""
+    return F.when(simple == "/", F.lit(f"https://{base}/")).otherwise(F.concat(F.lit(f"https://{base}/"), uri_encode(simple)))
+
+
 def sitemap(index: DataFrame, base: str) -> DataFrame:
     """Public URL and last modification of every published page; notes that share a page have one row, with their latest date."""
-    simple = simplify_slug(F.col("slug"))
-    loc = F.when(simple == "/", F.lit(f"https://{base}/")).otherwise(
-        F.concat(F.lit(f"https://{base}/"), uri_encode(simple)))
-    return index.groupBy(loc.alias("loc")).agg(
+    return index.groupBy(page_url(simplify_slug(F.col("slug")), base).alias("loc")).agg(
         F.date_format(F.max("date"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("lastmod"))

@@ -32,14 +32,14 @@ def day_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in names if re.fullmatch(r"\d{4}-\d{2}-\d{2}", n))
 
 
-def numbered_folders(spark: SparkSession, root: str, column: str) -> list[int]:
-    """The numbers N of all completely written folders ``column=N`` below ``root``, in order."""
+def numbered_folders(spark: SparkSession, root: str, column: str, complete: bool = True) -> list[int]:
+    """The numbers N of all folders ``column=N`` below ``root``, in order; ``complete`` leaves out those without Spark's marker."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     names = [f.getPath().getName() for f in fs.listStatus(p)]
     numbers = [int(n.split("=")[1]) for n in names if re.fullmatch(rf"{column}=\d+", n)]
-    return sorted(n for n in numbers if exists(spark, f"{root}/{column}={n}/_SUCCESS"))
+    return sorted(n for n in numbers if not complete or exists(spark, f"{root}/{column}={n}/_SUCCESS"))
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
@@ -62,17 +62,23 @@ def replace_partition(df: DataFrame, root: str, column: str, value, partition_by
     writer.format(fmt).save(partition_path(root, column, value))
 
 
-def write_text_file(text: DataFrame, path: str, stage: str) -> None:
-    """Write a one-row, one-column table as the single file ``path``, by way of the new folder ``stage``."""
-    spark = text.sparkSession
-    text.coalesce(1).write.text(stage)
+def write_text_files(files: DataFrame, folder: str, stage: str) -> None:
+    """Write each row (name, text) as the single file ``folder/name``, by way of the new folder ``stage``.
+
+    Spark writes all texts at once; the driver only renames the files.
+    """
+    spark = files.sparkSession
+    files.repartition("name").write.partitionBy("name").text(stage)
     fs, staged = _fs(spark, stage)
-    part = next(f.getPath() for f in fs.listStatus(staged) if f.getPath().getName().startswith("part-"))
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs.mkdirs(target.getParent())
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        fs, part, target.getFileSystem(spark._jsc.hadoopConfiguration()), target, True, True,
-        spark._jsc.hadoopConfiguration())
+    target_fs, target = _fs(spark, folder)
+    target_fs.mkdirs(target)
+    conf = spark._jsc.hadoopConfiguration()
+    for named in fs.listStatus(staged):
+        if named.isDirectory():
+            part = next(f.getPath() for f in fs.listStatus(named.getPath()) if f.getPath().getName().startswith("part-"))
+            name = named.getPath().getName().split("=", 1)[1]
+            spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+                fs, part, target_fs, spark._jvm.org.apache.hadoop.fs.Path(target, name), True, True, conf)
 
 
 def read_partition(spark: SparkSession, root: str, column: str, value, schema=None) -> DataFrame | None:
