@@ -32,6 +32,27 @@ def test_rerun_replaces_only_requested_days(spark, data_dir):
     assert before_other == after_other
 
 
+def test_jobs_do_not_grow_with_the_days(spark, data_dir):
+    """Seven days take about as many Spark jobs as one, and give the same tables as runs day by day."""
+    lines = read_lines(spark, os.path.join(data_dir, "sf0.001", "weblog_lines.parquet"))
+    days = [f"2025-11-{d:02d}" for d in range(3, 10)]
+    together, apart = new_work_dir(spark, "test_daily"), new_work_dir(spark, "test_daily")
+    jobs = {}
+    for out, runs in ((together, [days]), (apart, [[d] for d in days[:2]])):
+        for run in runs:
+            spark.sparkContext.setJobGroup(f"{out}-{run[0]}", "daily job")
+            daily_job.run(spark, lines, out, run, run_ts=1.0)
+            jobs[len(run)] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{out}-{run[0]}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[7] <= 1.3 * jobs[1], jobs
+    views = [f"views/{v}" for v in ("users_stats", "top_paths", "device_usage", "sessions_per_day", "funnel", "daily_kpis")]
+    for table in ["bad_lines", "quarantine", "silver", "gold_events", "sessions", "line_counts", *views]:
+        one, other = (spark.read.parquet(f"{out}/{table}") for out in (together, apart))
+        day = "date" if "date" in one.columns else "day"
+        one = one.where(F.col(day) <= days[1])
+        assert sorted(map(repr, one.select(*other.columns).collect())) == sorted(map(repr, other.collect())), table
+
+
 def test_daily_counts_match_sql(spark, data_dir):
     from tests.oracle import compare
     from weblens import catalog

@@ -69,5 +69,6 @@ def test_reconciling_notices_lost_rows(spark):
 def test_a_report_is_one_named_file_that_a_rerun_replaces(spark):
     root = new_work_dir(spark, "report_file")
     for run, text in enumerate(("# Old\nline", "# New\nline\n")):
-        storage.write_text_file(spark.createDataFrame([(text,)], "t string"), f"{root}/reports/2025-11-08-reporte.md", f"{root}/{run}")
+        files = spark.createDataFrame([("2025-11-08-reporte.md", text)], "name string, t string")
+        storage.write_text_files(files, f"{root}/reports", f"{root}/{run}")
     assert [r.value for r in spark.read.text(f"{root}/reports", wholetext=True).collect()] == ["# New\nline\n\n"]

@@ -9,8 +9,6 @@ before the final sort.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,17 +46,22 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         "_pid", "_mid", "_first", "_off")
 
 
-def users_stats(sessions: DataFrame) -> DataFrame:
-    """Per user: sessions, purchases, mean duration, events, and a unique rank."""
-    per_user = sessions.groupBy("user_id").agg(
+def users_stats(sessions: DataFrame, by_day: bool = False) -> DataFrame:
+    """Per user: sessions, purchases, mean duration, events, and a unique rank; ``by_day`` counts and ranks each date apart."""
+    days = ["date"] if by_day else []
+    per_user = sessions.groupBy(*days, "user_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("purchases_in_session").cast("long").alias("purchases"),
         F.avg("session_duration_sec").alias("avg_session_duration_sec"),
         F.sum("pageviews").cast("long").alias("events"),
     )
-    order = [F.desc("purchases"), F.desc("sessions"), F.desc("events"), F.asc("user_id")]
-    return global_rank(per_user, order).select(
-        "user_id", "sessions", "purchases", "avg_session_duration_sec", "events", "rank")
+    order = [*map(F.asc, days), F.desc("purchases"), F.desc("sessions"), F.desc("events"), F.asc("user_id")]
+    ranked = global_rank(per_user, order)
+    if by_day:
+        # One row for each date.
+        first = F.broadcast(ranked.groupBy("date").agg(F.min("rank").alias("_first")))
+        ranked = ranked.join(first, "date").withColumn("rank", F.col("rank") - F.col("_first") + 1)
+    return ranked.select(*days, "user_id", "sessions", "purchases", "avg_session_duration_sec", "events", "rank")
 
 
 def top_paths(silver: DataFrame, k: int = 10) -> DataFrame:
@@ -211,28 +214,16 @@ def approx_top_paths(silver: DataFrame, k: int = 10, error: float = 0.001) -> Da
     return ranked.where(F.col("rank") <= k).select("date", "rank", "path", "views_est")
 
 
-@dataclass(frozen=True)
-class GoldViews:
-    """The six gold views of a run, sharing one sessions plan."""
-
-    sessions: DataFrame
-    users_stats: DataFrame
-    top_paths: DataFrame
-    device_usage: DataFrame
-    sessions_per_day: DataFrame
-    funnel: DataFrame
-
+def gold_views(silver: DataFrame, sessions: DataFrame, days: DataFrame,
+               config: PipelineConfig = PipelineConfig()) -> dict[str, DataFrame]:
+    """The daily gold views by name, each with its processing day in column day.
 
-def gold_views(gold: DataFrame, config: PipelineConfig = PipelineConfig()) -> GoldViews:
-    """All gold views from gold events (lazy; callers persist or write ``sessions``)."""
-    from weblens.operators.sessions import sessions as build_sessions
-
-    s = build_sessions(gold, config)
-    return GoldViews(
-        sessions=s,
-        users_stats=users_stats(s),
-        top_paths=top_paths(gold, config.top_k),
-        device_usage=device_usage(gold),
-        sessions_per_day=sessions_per_day(s),
-        funnel=funnel(s, config),
-    )
+    Reads both inputs several times, so pass stored tables. ``days`` (column
+    day) lists the days to report on.
+    """
+    by_date = {
+        "users_stats": users_stats(sessions, by_day=True), "top_paths": top_paths_per_day(silver, config.top_k),
+        "device_usage": device_usage(silver), "sessions_per_day": sessions_per_day(sessions),
+        "funnel": funnel(sessions, config, by=["date"])}
+    return {name: view.withColumnRenamed("date", "day") for name, view in by_date.items()} | {
+        "daily_kpis": daily_kpis(silver, sessions, days)}

@@ -8,15 +8,15 @@ Layout below ``out_root`` (every table partitioned by processing day):
     gold_events/date=D/            silver + gap, boundary flag, session index and id (+ time slice)
     sessions/date=D/               one row per session
     views/<name>/day=D/            the daily gold views
+    line_counts/day=D/             lines by outcome, for the report
     reports/D-reporte.md           the Markdown report
 
-The raw lines are read and classified once per run into a staging table
-(a lineage cut in the shared output folder), and every output of a day is
-derived from that day's staged partition. Each requested day is then
-replaced as a whole, partition by partition, so a rerun of a day leaves no
-stale rows (also not quarantine reasons that are now empty) and never
-touches other days. Running days together or one at a time writes the same
-tables.
+The raw lines are read and classified once per run into a staging table (a
+lineage cut in the shared output folder). Every table is then written once
+for all requested days, so the number of Spark jobs does not grow with the
+days. Each of them is replaced as a whole: a rerun leaves no stale rows (also
+not quarantine reasons that are now empty) and never touches other days.
+Running days together or one at a time writes the same tables.
 
 Run from the command line:
 
@@ -30,7 +30,6 @@ import argparse
 import datetime as dt
 import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +46,7 @@ COUNT_COLUMNS = ("day", "bronze", "bad", "quarantined", "duplicates", "silver",
 def output_paths(out_root: str) -> dict[str, str]:
     r = out_root.rstrip("/")
     return {k: f"{r}/{k}" for k in
-            ("bad_lines", "quarantine", "silver", "gold_events", "sessions", "views", "reports", "_staging")}
+            ("bad_lines", "quarantine", "silver", "gold_events", "sessions", "views", "line_counts", "reports", "_staging")}
 
 
 def _days(lines: DataFrame, days) -> list[str]:
@@ -59,7 +58,7 @@ def _days(lines: DataFrame, days) -> list[str]:
 
 def run(spark: SparkSession, lines: DataFrame, out_root: str, days=None,
         config: PipelineConfig = PipelineConfig(), run_ts: float | None = None,
-        batch_id: int | None = None, source: str = "weblog_lines", parallel_days: int = 8) -> DataFrame:
+        batch_id: int | None = None, source: str = "weblog_lines") -> DataFrame:
     """Run the daily job for ``days`` (default: every day in ``lines``).
 
     Returns one row per requested day with the counts of COUNT_COLUMNS.
@@ -69,27 +68,63 @@ def run(spark: SparkSession, lines: DataFrame, out_root: str, days=None,
     days = _days(lines, days)
     run_ts = time.time() if run_ts is None else run_ts
     batch_id = int(run_ts * 1000) if batch_id is None else batch_id
+    if not days:
+        return spark.createDataFrame([], f"day date, {' bigint, '.join(COUNT_COLUMNS[1:])} bigint")
     stage = f"{paths['_staging']}/{uuid.uuid4().hex}"
     wanted = lines.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
     cl = cleaning.classify(wanted, config, ingest_ts=run_ts, batch_id=batch_id)
     keep_raw = ~F.col("_status").isin(cleaning.STATUS_VALID)
     staged_cols = [c for c in cl.columns if not c.endswith("_raw") or c == "raw_line"]
-    (cl.where(F.col("_status") != cleaning.STATUS_BLANK)
-       .withColumn("raw_line", F.when(keep_raw, F.col("raw_line")))
-       .select(*staged_cols)
-       .write.mode("overwrite").partitionBy("day").parquet(f"{stage}/classified"))
-    generated = dt.datetime.fromtimestamp(run_ts, dt.timezone.utc).isoformat()
-    none = cl.where(F.lit(False)).select(*staged_cols)
-    # Days are independent: submit them as concurrent Spark jobs so small
-    # per-day stages overlap instead of leaving executors idle.
-    with ThreadPoolExecutor(max_workers=max(1, min(len(days), parallel_days))) as pool:
-        counts = list(pool.map(
-            lambda d: _run_day(spark, stage, paths, d, config, generated, source, none), days))
+    staged = cl.where(F.col("_status") != cleaning.STATUS_BLANK).withColumn(
+        "raw_line", F.when(keep_raw, F.col("raw_line"))).select(*staged_cols)
+    staged.write.parquet(f"{stage}/classified")
+    cl = spark.read.schema(staged.schema).parquet(f"{stage}/classified")
+
+    storage.replace_days(cleaning.bad_lines(cl), paths["bad_lines"], ["day"], days)
+    storage.replace_days(cleaning.quarantine_rows(cl), paths["quarantine"], ["day", "_error"], days)
+    silver = cleaning.clean_events(cl, keep=config.dedup_keep)
+    storage.replace_days(silver, paths["silver"], ["date"], days)
+    silver = storage.read_days(spark, paths["silver"], "date", days, silver.schema)
+    wanted_days = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "day date")
+    counted = wanted_days.join(quality.day_counts(cl, silver), "day", "left").join(
+        cleaning.event_counts(cl), "day", "left").na.fill(0)
+    counted = counted.select("day", "bronze", "bad", "quarantined", (F.col("valid") - F.col("events")).alias("duplicates"), "silver")
+    storage.replace_days(counted.drop("silver"), paths["line_counts"], ["day"], days)
     storage.remove_own(spark, stage)
-    schema = ("day date, bronze bigint, bad bigint, quarantined bigint, duplicates bigint, "
-              "silver bigint, sessions bigint, purchases bigint")
-    rows = [(dt.date.fromisoformat(c["day"]), *[int(c[k]) for k in COUNT_COLUMNS[1:]]) for c in counts]
-    return spark.createDataFrame(rows, schema)
+    figures = reissue(spark, out_root, days, config, run_ts, source)
+    return storage.read_days(spark, paths["line_counts"], "day", days, counted.drop("silver").schema).join(
+        figures.select("day", F.col("events").alias("silver"), "sessions", "purchases"), "day").select(*COUNT_COLUMNS)
+
+
+def reissue(spark: SparkSession, out_root: str, days: list[str], config: PipelineConfig = PipelineConfig(),
+            run_ts: float | None = None, source: str = "weblog_lines") -> DataFrame:
+    """Write gold events, sessions, views and reports of ``days`` anew from the stored silver events.
+
+    Returns the headline figures of these days as stored.
+    """
+    paths = output_paths(out_root)
+    silver = storage.read_days(spark, paths["silver"], "date", days, spark.read.parquet(paths["silver"]).schema)
+    gold = sess.sessionize(silver, config, split_at_midnight=True)
+    storage.replace_days(gold, paths["gold_events"], ["date"], days)
+    gold = storage.read_days(spark, paths["gold_events"], "date", days, gold.schema)
+    sessions = sess.sessions(gold, config, split_at_midnight=True)
+    storage.replace_days(sessions, paths["sessions"], ["date"], days)
+    sessions = storage.read_days(spark, paths["sessions"], "date", days, sessions.schema)
+    wanted = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "day date")
+    views = {}
+    for name, view in metrics.gold_views(silver, sessions, wanted, config).items():
+        storage.replace_days(view, f"{paths['views']}/{name}", ["day"], days)
+        views[name] = storage.read_days(spark, f"{paths['views']}/{name}", "day", days, view.schema)
+    counts = spark.read.parquet(paths["line_counts"]).join(
+        views["daily_kpis"].select("day", F.col("events").alias("silver")), "day")
+    generated = dt.datetime.fromtimestamp(time.time() if run_ts is None else run_ts, dt.timezone.utc).isoformat()
+    text = report.report_markdown(
+        wanted, views["daily_kpis"], views["top_paths"], views["device_usage"], views["funnel"],
+        quality.coverage(counts), generated, source, paths["silver"], paths["sessions"])
+    name = F.concat(F.date_format("day", "yyyy-MM-dd"), F.lit(report_name("")))
+    storage.write_text_files(text.select(name.alias("name"), "markdown"), paths["reports"],
+                             f"{paths['_staging']}/{uuid.uuid4().hex}")
+    return views["daily_kpis"]
 
 
 def report_name(day: str) -> str:
@@ -112,63 +147,6 @@ def run_drops(spark: SparkSession, drop_root: str, out_root: str, days=None,
         "day", F.coalesce("files", F.lit(0)).alias("files"), name.alias("report_file"), *COUNT_COLUMNS[1:])
 
 
-def _write_and_read(spark, df, root, column, d):
-    """Replace the day partition with ``df`` and read it back (lineage cut)."""
-    schema = df.drop(column).schema
-    storage.replace_partition(df, root, column, d)
-    return storage.read_partition(spark, root, column, d, schema=schema)
-
-
-def _run_day(spark, stage, paths, d, config, generated, source, none) -> dict:
-    day_path = storage.partition_path(f"{stage}/classified", "day", d)
-    if storage.exists(spark, day_path):
-        cl = spark.read.schema(none.drop("day").schema).parquet(day_path).withColumn(
-            "day", F.lit(d).cast("date")).select(*none.columns)
-    else:
-        cl = none
-    storage.replace_partition(cleaning.bad_lines(cl), paths["bad_lines"], "day", d)
-    storage.replace_partition(cleaning.quarantine_rows(cl), paths["quarantine"], "day", d,
-                              partition_by=["_error"])
-    silver = _write_and_read(spark, cleaning.clean_events(cl, keep=config.dedup_keep),
-                             paths["silver"], "date", d)
-    gold = _write_and_read(spark, sess.sessionize(silver, config, split_at_midnight=True),
-                           paths["gold_events"], "date", d)
-    s = _write_and_read(spark, sess.sessions(gold, config, split_at_midnight=True),
-                        paths["sessions"], "date", d)
-
-    st = {r["_status"]: r["count"] for r in cleaning.line_status_counts(cl).collect()}
-    n_silver = silver.count()
-    agg = s.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("purchases_in_session"), F.lit(0)).alias("p")).first()
-    valid = st.get(cleaning.STATUS_VALID, 0)
-    different = (cleaning.event_counts(cl).first() or {"events": 0})["events"]
-    bad = st.get(cleaning.STATUS_BAD, 0)
-    bronze = sum(v for k, v in st.items() if k != cleaning.STATUS_BAD)
-    row = {"day": d, "bronze": bronze, "bad": bad, "quarantined": bronze - valid,
-           "duplicates": valid - different, "silver": n_silver, "sessions": agg["n"], "purchases": agg["p"]}
-
-    days_df = spark.createDataFrame([(dt.date.fromisoformat(d),)], "day date")
-    counts_df = spark.createDataFrame(
-        [(dt.date.fromisoformat(d), bronze, bad, bronze - valid, valid, n_silver)],
-        "day date, bronze bigint, bad bigint, quarantined bigint, valid bigint, silver bigint")
-    views = {
-        "users_stats": metrics.users_stats(s),
-        "top_paths": metrics.top_paths(silver, config.top_k),
-        "device_usage": metrics.device_usage(silver),
-        "sessions_per_day": metrics.sessions_per_day(s),
-        "funnel": metrics.funnel(s, config),
-        "daily_kpis": metrics.daily_kpis(silver, s, days_df),
-    }
-    for name, v in views.items():
-        storage.replace_partition(v.withColumn("day", F.lit(d).cast("date")) if "day" not in v.columns else v,
-                                  f"{paths['views']}/{name}", "day", d)
-    md = report.report_markdown(
-        days_df, views["daily_kpis"], metrics.top_paths_per_day(silver, config.top_k),
-        views["device_usage"], metrics.funnel(s, config, by=["date"]),
-        quality.coverage(counts_df), generated, source, paths["silver"], paths["sessions"])
-    storage.write_text_file(md.select("markdown"), f"{paths['reports']}/{report_name(d)}", f"{stage}/reports/{d}")
-    return row
-
-
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     source = ap.add_mutually_exclusive_group(required=True)

@@ -81,6 +81,50 @@ def write_text_files(files: DataFrame, folder: str, stage: str) -> None:
                 fs, part, target_fs, spark._jvm.org.apache.hadoop.fs.Path(target, name), True, True, conf)
 
 
+def _files_in(spark: SparkSession, root: str, column: str, values: list[str]) -> dict[str, set[str]]:
+    """The files in each partition folder of the given values, by folder; folders of further partition columns count apart."""
+    found: dict[str, set[str]] = {}
+
+    def look(path) -> None:
+        for f in fs.listStatus(path):
+            if f.isDirectory():
+                look(f.getPath())
+            elif f.getPath().getName().startswith("part-"):
+                found.setdefault(path.toString(), set()).add(f.getPath().getName())
+
+    for value in values:
+        fs, path = _fs(spark, partition_path(root, column, value))
+        if fs.exists(path):
+            look(path)
+    return found
+
+
+def replace_days(df: DataFrame, root: str, columns: list[str], days: list[str]) -> None:
+    """Make ``df`` all that the table at ``root`` holds of ``days``; the files of other days stay as they are.
+
+    ``columns`` are the partition columns, the day first. One write serves
+    all days. Only partitions that lose all their rows are emptied one by one.
+    """
+    spark = df.sparkSession
+    before = _files_in(spark, root, columns[0], days)
+    df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *columns).parquet(root)
+    after = _files_in(spark, root, columns[0], days)
+    empty = spark.createDataFrame([], df.drop(*columns).schema)
+    stale = [folder for folder, names in before.items() if names & after.get(folder, set())]
+    if not after and len(columns) == 1:
+        stale = [partition_path(root, columns[0], days[0])]  # an empty table still tells its columns
+    for folder in stale:
+        empty.write.mode("overwrite").parquet(folder)
+
+
+def read_days(spark: SparkSession, root: str, column: str, days: list[str], schema) -> DataFrame:
+    """Rows of some days of a stored table with the given columns."""
+    from pyspark.sql import functions as F
+
+    return spark.read.schema(schema).parquet(root).where(F.col(column).isin([F.lit(d).cast("date") for d in days]))
+
+
 def read_partition(spark: SparkSession, root: str, column: str, value, schema=None) -> DataFrame | None:
     """Rows of one partition with the partition column restored, or None if absent."""
     from pyspark.sql import functions as F
