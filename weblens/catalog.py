@@ -16,7 +16,8 @@ from weblens.functions.slugs import simplify_slug as _simplify
 from weblens.operators import audience, cleaning, metrics, quality, sessions as sess
 from weblens.operators import corpus as _corpus, links as _links, report as _report
 from weblens.operators import pages as _pages, search as _search, site as _site
-from weblens.plans import daily_job as _daily, late_events as _late, publish as _publish, search_index as _search_index, upsert as _upsert
+from weblens.plans import daily_job as _daily, erasure as _erasure, late_events as _late, periods as _periods
+from weblens.plans import publish as _publish, search_index as _search_index, upsert as _upsert
 from weblens.plans.publish import publish_reports
 from weblens.session import cut_lineage, new_work_dir, prepare
 from weblens.sources.corpus import read_search_queries, read_site_docs
@@ -226,6 +227,22 @@ def bot_traffic_share(spark, tables_dir, threshold: int = audience.BOT_EVENTS_PE
     return audience.bot_traffic_share(activity, threshold)
 
 
+def audience_kpis(spark, tables_dir):
+    """Daily figures split into people, robots and anonymous visits."""
+    cl = _classified_once(spark, tables_dir)
+    sessions = _sessions(spark, tables_dir, silver=cut_lineage(_silver(spark, tables_dir, cl=cl)))
+    return audience.audience_kpis(cl, cut_lineage(sessions), _line_days(spark, tables_dir))
+
+
+def period_figures_approx(spark, tables_dir, summaries: str | None = None):
+    """Users and session durations of every span of days, from stored daily summaries."""
+    path = summaries or new_work_dir(spark, "daily_summaries")
+    silver = cut_lineage(_silver(spark, tables_dir))
+    days = [str(r["date"]) for r in silver.select("date").distinct().collect()]
+    _periods.store_summaries(_periods.daily_summaries(silver, _sessions(spark, tables_dir, silver=silver)), path, days)
+    return _periods.period_figures(spark, path)
+
+
 def weekly_kpis(spark, tables_dir):
     """Headline figures per ISO week with the change from the week before."""
     weeks = audience.weekly_kpis(_sessions(spark, tables_dir), _line_days(spark, tables_dir))
@@ -281,6 +298,11 @@ def freshness_check(spark, tables_dir):
     return quality.freshness(files).select("day", "deadline", "last_landed", "late_files", "on_time")
 
 
+def unusual_file_sizes(spark, tables_dir, k: float = 5.0):
+    """Landed files whose size is unusual for their collector and hour."""
+    return quality.unusual_file_sizes(read_landing_files(spark, table_path(tables_dir, "landing_files")), k)
+
+
 def late_event_lag(spark, tables_dir):
     """Lines per processing day by how many days their timestamp lies before it."""
     return quality.late_event_lag(classified(spark, tables_dir)).select(
@@ -503,6 +525,29 @@ def late_event_recovery(spark, tables_dir, out_root: str | None = None):
     return _late.recover(_classified_once(spark, tables_dir), out_root or new_work_dir(spark, "late_event_recovery"))
 
 
+def _stored_days(spark, tables_dir, name, out_root):
+    """The output folder of a finished daily run over all days, and its classified lines."""
+    out = out_root or new_work_dir(spark, name)
+    daily_weblog_job(spark, tables_dir, out_root=out)
+    return out
+
+
+def restated_reports(spark, tables_dir, out_root: str | None = None, site_folder: str | None = None):
+    """Figures of all days that late events changed, as published and as restated; their reports are published again."""
+    out = _stored_days(spark, tables_dir, "restated_reports", out_root)
+    found = cut_lineage(_late.restate(_classified_once(spark, tables_dir), out, DEFAULT, CATALOG_RUN_TS))
+    _publish.publish_files(spark, _daily.output_paths(out)["reports"], found.select("day").distinct(), site_folder or f"{out}/site")
+    return found
+
+
+def erase_users(spark, tables_dir, users=None, out_root: str | None = None):
+    """Erase ``users`` from all stored days; by default, every tenth user asks for it (ids that end in 7)."""
+    out = _stored_days(spark, tables_dir, "erase_users", out_root)
+    if users is None:
+        users = spark.read.parquet(_daily.output_paths(out)["silver"]).select("user_id").where(F.col("user_id").rlike(r"^u\d{7}7$"))
+    return _erasure.erase_users(spark, out, users, DEFAULT, CATALOG_RUN_TS)
+
+
 def rerun_day_overwrite(spark, tables_dir, rerun_days=None, out_root: str | None = None):
     """Run every day, rerun some days, and return the stored silver table."""
     out = out_root or new_work_dir(spark, "rerun_day_overwrite")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weblens.functions.timestamps import utc_date
 from weblens.operators.metrics import KPI_COLUMNS, safe_div
 from weblens.operators.sessions import DEFAULT_FLAG_NAMES
 
@@ -49,6 +50,30 @@ def bot_traffic_share(activity: DataFrame, threshold: int = BOT_EVENTS_PER_DAY)
         (F.lit(100.0) * F.col("bot_sessions") / F.col("n_sessions")).alias("session_share_pct"))
 
 
+def audience_kpis(classified: DataFrame, sessions: DataFrame, days: DataFrame, threshold: int = BOT_EVENTS_PER_DAY) -> DataFrame:
+    """Headline figures of each day for people, robots and visits without a user id.
+
+    Robots have more than ``threshold`` events on the date. Nothing tells
+    anonymous visitors apart, so only their different events (ts, path) are
+    counted, from lines that lack nothing but the user id.
+    """
+    own = Window.partitionBy("user_id", "date")
+    robot = F.sum("pageviews").over(own) > threshold
+    marked = sessions.withColumn("audience", F.when(robot, F.lit("robot")).otherwise(F.lit("person")))
+    figures = marked.groupBy(F.col("date").alias("day"), "audience").agg(
+        F.count_distinct("user_id").alias("users"), F.sum("pageviews").alias("events"), F.count(F.lit(1)).alias("sessions"),
+        F.sum("purchases_in_session").cast("long").alias("purchases"), F.avg("pageviews").alias("avg_pages_per_session"),
+        (F.avg("session_duration_sec") / 60.0).alias("avg_session_min"))
+    groups = days.select("day", F.explode(F.array(F.lit("person"), F.lit("robot"))).alias("audience"))
+    known = groups.join(figures, ["day", "audience"], "left").na.fill(0)
+    others = [F.col(c).isNotNull() for c in ("ts", "path", "referrer", "device")]
+    nobody = classified.where(F.col("user_id").isNull() & others[0] & others[1] & others[2] & others[3]
+                              & (utc_date(F.col("ts")) == F.col("day")))
+    counted = nobody.select("day", "ts", "path").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("events"))
+    anonymous = days.select("day").join(counted, "day", "left").na.fill(0).withColumn("audience", F.lit("anonymous"))
+    return known.unionByName(anonymous, allowMissingColumns=True).select("day", "audience", *figures.columns[2:])
+
+
 def weekly_kpis(sessions: DataFrame, days: DataFrame) -> DataFrame:
     """Headline figures per ISO week that has any of ``days``; a user counts once a week.
 

@@ -148,6 +148,22 @@ def landing_alerts(files: DataFrame, lines: DataFrame, counts: DataFrame,
     return out
 
 
+def unusual_file_sizes(files: DataFrame, k: float = 5.0) -> DataFrame:
+    """Files whose size is more than ``k`` usual deviations from what their collector sends at that hour.
+
+    Usual are the median size over all days and the median deviation from
+    it, which a few odd files hardly move. Where all sizes are the same, any
+    other size is unusual.
+    """
+    slot = ["collector", "hour"]
+    # One row for each file, and as many files to a slot as there are days.
+    usual = files.join(files.groupBy(*slot).agg(F.median("size_bytes").alias("usual_bytes")), slot)
+    off = F.abs(F.col("size_bytes") - F.col("usual_bytes"))
+    spread = usual.groupBy(*slot).agg(F.median(off).alias("spread_bytes"))
+    return usual.join(spread, slot).where(off > k * F.col("spread_bytes")).select(
+        "file_path", "day", *slot, "size_bytes", "usual_bytes", "spread_bytes")
+
+
 def late_event_lag(classified: DataFrame) -> DataFrame:
     """Lines with all five fields, counted by processing day minus event date."""
     ok = classified.where(F.col("_status").isin("outside_day", STATUS_VALID))

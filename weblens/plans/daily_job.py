@@ -9,6 +9,7 @@ Layout below ``out_root`` (every table partitioned by processing day):
     sessions/date=D/               one row per session
     views/<name>/day=D/            the daily gold views
     line_counts/day=D/             lines by outcome, for the report
+    erased_users/                  users that no run may bring back
     reports/D-reporte.md           the Markdown report
 
 The raw lines are read and classified once per run into a staging table (a
@@ -36,8 +37,9 @@ from pyspark.sql import functions as F
 
 from weblens.config import PipelineConfig
 from weblens.operators import cleaning, metrics, quality, report, sessions as sess
+from weblens.operators.erasure import without_users
 from weblens.plans import storage
-from weblens.session import prepare
+from weblens.session import cut_lineage, prepare
 from weblens.sources.landing import count_ndjson_drops, read_lines, read_ndjson_drops
 
 COUNT_COLUMNS = ("day", "bronze", "bad", "quarantined", "duplicates", "silver", "sessions", "purchases")
@@ -46,7 +48,7 @@ COUNT_COLUMNS = ("day", "bronze", "bad", "quarantined", "duplicates", "silver",
 def output_paths(out_root: str) -> dict[str, str]:
     r = out_root.rstrip("/")
     return {k: f"{r}/{k}" for k in
-            ("bad_lines", "quarantine", "silver", "gold_events", "sessions", "views", "line_counts", "reports", "_staging")}
+            ("bad_lines", "quarantine", "silver", "gold_events", "sessions", "views", "line_counts", "erased_users", "reports", "_staging")}
 
 
 def _days(lines: DataFrame, days) -> list[str]:
@@ -79,6 +81,8 @@ def run(spark: SparkSession, lines: DataFrame, out_root: str, days=None,
         "raw_line", F.when(keep_raw, F.col("raw_line"))).select(*staged_cols)
     staged.write.parquet(f"{stage}/classified")
     cl = spark.read.schema(staged.schema).parquet(f"{stage}/classified")
+    if storage.exists(spark, paths["erased_users"]):
+        cl = cut_lineage(without_users(cl, spark.read.parquet(paths["erased_users"])))
 
     storage.replace_days(cleaning.bad_lines(cl), paths["bad_lines"], ["day"], days)
     storage.replace_days(cleaning.quarantine_rows(cl), paths["quarantine"], ["day", "_error"], days)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from weblens.config import PipelineConfig
 from weblens.functions.timestamps import utc_date
-from weblens.operators import cleaning, sessions as sess
-from weblens.plans.daily_job import output_paths
+from weblens.operators import cleaning, metrics, sessions as sess
+from weblens.plans import storage
+from weblens.plans.daily_job import output_paths, reissue
 from weblens.session import cut_lineage
 
 
@@ -55,3 +56,34 @@ def recover(classified: DataFrame, out_root: str, config: PipelineConfig = Pipel
     _replace_days(silver.join(gained, "date", "left_semi"), paths["silver"])
     _replace_days(gold.join(gained, "date", "left_semi"), paths["gold_events"])
     return counts
+
+
+def restate(classified: DataFrame, out_root: str, config: PipelineConfig = PipelineConfig(),
+            run_ts: float | None = None) -> DataFrame:
+    """Issue every day anew that late events changed: events, sessions, views and report below ``out_root``.
+
+    A late copy changes a day even if it only replaces a referrer or device.
+    Returns (day, kpi, published, restated) for the changed days, where
+    published is the figure without late events. Other days' files stay as
+    they are, and running it again stores and returns the same.
+    """
+    spark = classified.sparkSession
+    before = cut_lineage(cleaning.clean_events(classified, config.dedup_keep))
+    after = cut_lineage(silver_with_late_events(classified, config.dedup_keep))
+    columns = ["user_id", "ts", "path", "referrer", "device", "date"]
+    # Late events only add or replace rows, so a changed day has rows that it did not have before.
+    changed = cut_lineage(after.select(*columns).exceptAll(before.select(*columns)).select(F.col("date").alias("day")).distinct())
+    days = sorted(str(r["day"]) for r in changed.collect())
+    if not days:
+        return spark.createDataFrame([], "day date, kpi string, published double, restated double")
+    mine = F.col("date").isin([F.lit(d).cast("date") for d in days])
+    storage.replace_days(after.where(mine), output_paths(out_root)["silver"], ["date"], days)
+    restated = reissue(spark, out_root, days, config, run_ts)
+    old = before.where(mine)
+    published = metrics.daily_kpis(old, sess.sessions(sess.sessionize(old, config), config), changed)
+
+    def long(kpis: DataFrame, name: str) -> DataFrame:
+        return kpis.select("day", *[F.col(c).cast("double") for c in metrics.KPI_COLUMNS]).unpivot(
+            "day", list(metrics.KPI_COLUMNS), "kpi", name)
+
+    return long(published, "published").join(long(restated, "restated"), ["day", "kpi"])
