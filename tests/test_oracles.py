@@ -16,6 +16,7 @@ JOBS = [
     "kpi_deltas", "user_daily_activity", "coverage", "quarantine_summary", "reconcile_counts",
     "late_event_lag", "freshness_check", "landing_alerts", "session_paths", "sessions_across_midnight",
     "session_conversion_by_referrer", "bot_traffic_share", "weekly_kpis", "page_transitions", "user_retention",
+    "audience_kpis", "unusual_file_sizes",
 ]
 
 

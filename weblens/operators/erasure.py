@@ -17,10 +17,13 @@ def lines_naming(rows: DataFrame, keys: list[str], line: Column, users: DataFram
     if not lengths:
         return rows.select(*keys).limit(0)
     text = F.col("_text")
-    pieces = F.array_distinct(F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i, n=n: F.substring(text, i, F.lit(n)))
-        for n in lengths])))
-    found = rows.select(*keys, F.lower(line).alias("_text")).where("_text is not null").select(*keys, F.explode(pieces).alias("user_id"))
+
+    def pieces(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
+
+    every = F.array_distinct(F.flatten(F.array(*map(pieces, lengths))))
+    found = rows.select(*keys, F.lower(line).alias("_text")).where("_text is not null").select(*keys, F.explode(every).alias("user_id"))
     return found.join(users.select("user_id").distinct(), "user_id", "left_semi").select(*keys).distinct()
 
 

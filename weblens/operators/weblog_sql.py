@@ -479,3 +479,33 @@ active AS (SELECT cohort_date, date - cohort_date AS day_offset, count(*) AS n F
 SELECT cohort_date, day_offset, cohort_users, coalesce(n, 0) AS active_users, coalesce(n, 0) / cohort_users AS retention
 FROM grid LEFT JOIN active USING (cohort_date, day_offset)
 """)
+
+AUDIENCE_KPIS_SQL = _with("""
+, busy AS (SELECT date, user_id, count(*) > 100 AS robot FROM silver GROUP BY date, user_id),
+known AS (
+  SELECT s.date AS day, CASE WHEN robot THEN 'robot' ELSE 'person' END AS audience, count(DISTINCT s.user_id) AS users,
+    CAST(sum(pageviews) AS BIGINT) AS events, count(*) AS sessions, CAST(sum(purchases_in_session) AS BIGINT) AS purchases,
+    avg(pageviews) AS avg_pages_per_session, avg(session_duration_sec) / 60.0 AS avg_session_min
+  FROM sessions s JOIN busy USING (date, user_id) GROUP BY 1, 2
+),
+nobody AS (
+  SELECT day, count(DISTINCT (ts, path)) AS events FROM normalized
+  WHERE user_id IS NULL AND ts IS NOT NULL AND path IS NOT NULL AND referrer IS NOT NULL AND device IS NOT NULL
+    AND epoch_us(ts) >= epoch_us(day::TIMESTAMP) AND epoch_us(ts) < epoch_us(day::TIMESTAMP + INTERVAL 1 DAY)
+  GROUP BY day
+),
+days AS (SELECT DISTINCT day FROM weblog_lines)
+SELECT day, audience, coalesce(users, 0) AS users, coalesce(events, 0) AS events, coalesce(sessions, 0) AS sessions,
+  coalesce(purchases, 0) AS purchases, coalesce(avg_pages_per_session, 0.0) AS avg_pages_per_session,
+  coalesce(avg_session_min, 0.0) AS avg_session_min
+FROM days CROSS JOIN (VALUES ('person'), ('robot')) a(audience) LEFT JOIN known USING (day, audience)
+UNION ALL
+SELECT day, 'anonymous', NULL, coalesce(events, 0), NULL, NULL, NULL, NULL FROM days LEFT JOIN nobody USING (day)
+""")
+
+UNUSUAL_FILE_SIZES_SQL = """
+WITH usual AS (SELECT *, median(size_bytes) OVER (PARTITION BY collector, hour) AS usual_bytes FROM landing_files),
+spread AS (SELECT *, median(abs(size_bytes - usual_bytes)) OVER (PARTITION BY collector, hour) AS spread_bytes FROM usual)
+SELECT file_path, day, collector, hour, size_bytes, usual_bytes, spread_bytes FROM spread
+WHERE abs(size_bytes - usual_bytes) > 5 * spread_bytes
+"""
