@@ -30,6 +30,27 @@ def test_only_whole_names_mark_an_element():
     assert main_text(page, None) == "A\nB\nC\nD"
 
 
+def test_elements_around_the_whole_page_stay():
+    article = "<article><p>Long words about it</p></article>"
+    assert main_text("<form id=page><p>Long words about it</p><div class=menu>No</div></form><form>No</form>", None) == "Long words about it"
+    assert main_text(f"<div class='layout sidebar'><div class=sidebar>No</div>{article}</div>", None) == "Long words about it"
+    assert main_text(f"<div class=comments>{article}</div><p>Text</p>", None) == "Text"
+
+
+def test_markup_that_ends_early():
+    assert main_text("<p>a <svg/> b<svg><path d='x'></path></svg> c</p><!-->d<!--->e<!-- no --!>f", None) == "a b c\ndef"
+    assert main_text("<div data-x='use class=menu here' title=\"id='ad'\">Text</div>", None) == "Text"
+
+
+def test_headings_between_varying_blocks_stay_and_pages_may_nest_deeply(spark):
+    page = "<div>Our shop</div><h1>Title {0}</h1><h2>Summary</h2><p>Words {0}</p><div>All rights</div>"
+    deep = "<div>" * 3000 + "<p>Deep {0}</p>" + "</div>" * 3000
+    rows = [(k, f"http://a.example/{k}", page.format(k)) for k in range(6)] + [(10 + k, "http://b.example/", deep.format(k)) for k in range(6)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.main_text for r in got} == {
+        **{k: f"Title {k}\nSummary\nWords {k}" for k in range(6)}, **{10 + k: f"Deep {k}" for k in range(6)}}
+
+
 def test_constant_nodes_are_template_and_varying_slots_content(spark):
     page = "<div id=top>Our shop</div><div id=text><h2>Title {0}</h2><p>Words {0}</p></div><div id=legal>All rights</div>"
     rows = [(k, f"https://Shop.example/{k}", page.format(k), "x") for k in range(8)]

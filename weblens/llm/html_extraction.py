@@ -15,8 +15,9 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass, field
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,9 +31,11 @@ MIN_CONTENTS = 5
 MERGE_PARTS = 32
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>",
     re.S)
-_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Every attribute with its value, so that no value is taken for an attribute.
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NAMING = frozenset(("class", "id", "role"))
 
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,18 +45,23 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I | re.A) for tag i
 # Elements that lie inside a line of text; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp "
-    "small span strike strong sub sup time tt u var wbr".split())
+    "math small span strike strong sub sup svg time tt u var wbr".split())
 # Elements that are never main text.
 CHROME = frozenset(
     "head script style noscript template nav footer aside form button select option textarea input iframe object "
     "embed svg canvas audio video dialog menu title xmp noembed".split())
+# Elements of other languages, which a slash at the end of the start tag closes.
+SELF_CLOSING = frozenset(("svg", "math"))
 # Classes, ids and roles that mark an element as no main text.
 CHROME_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar footer masthead comment comments disqus reply replies cookie cookies consent gdpr "
     "notice notification alert popup modal newsletter subscribe signup login share sharing social related recommended "
     "pagination pager widget toolbar complementary contentinfo search".split())
-# Of these, the ones that mark even an article element as no main text.
+# Marked elements that hold the page itself are main text after all: of these tags if most of its text lies in them, and
+# any marked by their names if an article does.
+WRAPPING_TAGS = frozenset(("form",))
+# Of the names, the ones that mark even an article element as no main text.
 COMMENT_WORDS = frozenset("comment comments reply replies related recommended".split())
 # Headings, paragraphs and sections often have an id made from their text, so fewer ids mark them, or none.
 MARKING_IDS = {"section": COMMENT_WORDS} | dict.fromkeys("h1 h2 h3 h4 h5 h6 p".split(), frozenset())
@@ -74,42 +82,64 @@ class Slot:
 
 
 @functools.lru_cache(maxsize=4096)
-def _kind(tag: str, attributes: str) -> tuple[str, bool]:
-    """(label, chrome) of an element, from its tag and its class, id and role.
+def _kind(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """(label, chrome, may wrap) of an element, from its tag and its class, id and role.
 
     Names fall into LABELS classes, so generated class names cannot make a
     host's template grow with its pages.
     """
-    found = [(m[0].lower(), "".join(m[1:]).lower()) for m in _NAMES.findall(attributes)] if "=" in attributes else []
+    found = [(m[0].lower(), "".join(m[1:]).lower()) for m in _ATTRIBUTE.findall(attributes)] if "=" in attributes else []
+    found = [(name, value) for name, value in found if name in _NAMING]
     names = " ".join(x for _, x in found if x)
     marks = COMMENT_WORDS if tag in ("article", "main") else CHROME_WORDS
-    chrome = tag in CHROME or any(
-        not (MARKING_IDS.get(tag, marks) if kind == "id" else marks).isdisjoint(x.split()) for kind, x in found)
-    return f"{tag} {zlib.crc32(names.encode()) % LABELS}" if names else tag, chrome
+    marking = {x for kind, value in found for x in value.split()
+               if x in (MARKING_IDS.get(tag, marks) if kind == "id" else marks)}
+    may_wrap = tag not in INLINE and (tag not in CHROME or tag in WRAPPING_TAGS) and marking.isdisjoint(COMMENT_WORDS)
+    return f"{tag} {zlib.crc32(names.encode()) % LABELS}" if names else tag, tag in CHROME or bool(marking), may_wrap
+
+
+@dataclass
+class _Wrap:
+    """An element marked as no main text that may yet hold the whole page."""
+
+    tag: str
+    parent: Slot
+    label: str
+    chars: int = 0
+    article: bool = False
+
+    def holds_page(self, chars: int) -> bool:
+        return self.article or self.tag in WRAPPING_TAGS and 2 * self.chars > chars
 
 
 def outline(page: str) -> tuple[Slot, list[str], list[bool]]:
     """The page's slots, its blocks of text in order, and which of them lie in an article.
 
-    Chrome elements and their content are left out. Unclosed, stray and cut
+    Chrome elements and their content are left out, unless they wrap the page.
+    Unclosed, stray and cut
     off tags are tolerated. Character references are decoded and white space
     in a block becomes one space.
     """
     root = Slot("html")
-    stack = [("html", root, False, False)]  # tag, slot, chrome, in an article
+    stack = [("html", root, False, False, ())]  # tag, slot, chrome, in an article, marked elements around
+    wraps: list[_Wrap] = []
+    around: list[tuple[_Wrap, ...]] = []
     parts: list[str] = []
     texts: list[str] = []
     articles: list[bool] = []
 
     def end_block() -> None:
-        if parts:
+        if parts and not stack[-1][2]:  # nothing inside a hidden element ends the text around it
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
             if text:
-                _, slot, _, article = stack[-1]
+                _, slot, _, article, marked = stack[-1]
                 slot.blocks.append(len(texts))
                 texts.append(text)
                 articles.append(article)
+                around.append(marked)
+                for wrap in marked:
+                    wrap.chars += len(text)
 
     def close(tag: str, within: frozenset[str] | None = None) -> None:
         """End the innermost open ``tag``, if only elements of ``within`` lie inside it."""
@@ -144,59 +174,116 @@ def outline(page: str) -> tuple[Slot, list[str], list[bool]]:
                 parts.append(" ")
         else:
             end_block()
-            close("p", INLINE)
+            close("p", INLINE - SELF_CLOSING)
             for open_tag in CLOSED_BY.get(tag, ()):
-                close(open_tag, INLINE)
-        label, chrome = _kind(tag, attributes)
-        _, slot, hidden, article = stack[-1]
+                close(open_tag, INLINE - SELF_CLOSING)
+        label, chrome, may_wrap = _kind(tag, attributes)
+        _, slot, hidden, article, marked = stack[-1]
         if tag in RAW:
             stop = _RAW_END[tag].search(page, at)
             at = stop.end() if stop else end
-        elif tag not in VOID:
+        elif tag not in VOID and not (tag in SELF_CLOSING and attributes.endswith("/")):
+            if chrome and may_wrap and not hidden:
+                wraps.append(_Wrap(tag, slot, label))
+                marked, chrome = (*marked, wraps[-1]), False
             chrome = hidden or chrome or tag == "header" and not article
             if tag not in INLINE and not chrome:
                 slot = slot.children.setdefault(label, Slot(label))
-            stack.append((tag, slot, chrome, article or tag in ("article", "main")))
+            if tag in ("article", "main") and not chrome:
+                article = True
+                for wrap in marked:
+                    wrap.article = True
+            stack.append((tag, slot, chrome, article, marked))
     end_block()
+    chars = sum(map(len, texts))
+    dropped = {id(w) for w in wraps if not w.holds_page(chars)}
+    for wrap in wraps:
+        if id(wrap) in dropped:
+            wrap.parent.children.pop(wrap.label, None)
+    kept = [k for k, marked in enumerate(around) if not any(id(w) in dropped for w in marked)]
+    if len(kept) < len(texts):
+        number = {k: n for n, k in enumerate(kept)}
+        left = [root]
+        while left:
+            slot = left.pop()
+            slot.blocks = [number[k] for k in slot.blocks if k in number]
+            left += slot.children.values()
+        texts, articles = [texts[k] for k in kept], [articles[k] for k in kept]
     return root, texts, articles
 
 
-def match(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
-    """Simple tree matching of two templates: the most nodes that pair up in order, and those pairs."""
+def _deep(call: Generator) -> Any:
+    """The result of a generator that yields the calls it depends on, however deeply they nest."""
+    calls, value = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(value))
+            value = None
+        except StopIteration as done:
+            calls.pop()
+            value = done.value
+    return value
+
+
+def match(a: list, b: list) -> list[tuple[list, list]]:
+    """Simple tree matching of two templates: the pairs of the largest set of nodes that pair up in order."""
+    def best_pairs(a: list, b: list) -> Generator:
+        """The score of two nodes of one label, and (a, b, chain of their children's results)."""
+        best = [[(0, None)] * (len(b[2]) + 1) for _ in range(len(a[2]) + 1)]
+        for i, x in enumerate(a[2], 1):
+            for j, y in enumerate(b[2], 1):
+                best[i][j] = max(best[i - 1][j], best[i][j - 1], key=_score)
+                if x[0] == y[0]:
+                    score, pair = yield best_pairs(x, y)
+                    before, others = best[i - 1][j - 1]
+                    if score + before > best[i][j][0]:
+                        best[i][j] = score + before, (pair, others)
+        score, chain = best[-1][-1]
+        return score + 1, (a, b, chain)
+
     if a[0] != b[0]:
-        return 0, []
-    best = [[(0, [])] * (len(b[2]) + 1) for _ in range(len(a[2]) + 1)]
-    for i, x in enumerate(a[2], 1):
-        for j, y in enumerate(b[2], 1):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], key=_score)
-            if x[0] == y[0]:
-                score, pairs = match(x, y)
-                before, others = best[i - 1][j - 1]
-                if score + before > best[i][j][0]:
-                    best[i][j] = score + before, others + pairs
-    score, pairs = best[-1][-1]
-    return score + 1, [(a, b), *pairs]
-
-
-def _score(x: tuple[int, list]) -> int:
+        return []
+    pairs, left = [], [_deep(best_pairs(a, b))[1]]
+    while left:
+        x, y, chain = left.pop()
+        pairs.append((x, y))
+        while chain:
+            left.append(chain[0])
+            chain = chain[1]
+    return pairs
+
+
+def _score(x: tuple[int, Any]) -> int:
     return x[0]
 
 
+def _plain(slot: Slot, state: Callable[[Slot], Any]) -> list:
+    """A slot as nested [label, state, children]."""
+    root = [slot.label, state(slot), []]
+    left = [(slot, root)]
+    while left:
+        slot, node = left.pop()
+        for child in slot.children.values():
+            node[2].append([child.label, state(child), []])
+            left.append((child, node[2][-1]))
+    return root
+
+
 def template(slot: Slot, texts: list[str], content: int) -> list:
     """One page as a template: nested [label, state, children].
 
     A state is [hash of the text or null if it varied, up to MIN_CONTENTS
     hashes of the page contents that had the node].
     """
-    own = zlib.crc32("\n".join([texts[k] for k in slot.blocks]).encode())
-    return [slot.label, [own, [content]], [template(x, texts, content) for x in slot.children.values()]]
+    return _plain(slot, lambda x: [zlib.crc32("\n".join([texts[k] for k in x.blocks]).encode()), [content]])
 
 
 def merge(a: list, b: list) -> list:
     """The template that covers ``a`` and ``b``; nodes of ``b`` without a partner follow their neighbours."""
-    paired = {id(y): x for x, y in match(a, b)[1]}
-
-    def join(x: list, y: list) -> None:
+    paired = {id(y): x for x, y in match(a, b)}
+    left = [(a, b)]
+    while left:
+        x, y = left.pop()
         if x[1][0] != y[1][0]:
             x[1][0] = None
         x[1][1] = sorted({*x[1][1], *y[1][1]})[:MIN_CONTENTS]
@@ -204,41 +291,61 @@ def merge(a: list, b: list) -> list:
         for child in y[2]:
             if id(child) in paired:
                 partner = paired[id(child)]
-                join(partner, child)
+                left.append((partner, child))
                 at = next(k for k, c in enumerate(x[2]) if c is partner) + 1
             else:
                 x[2].insert(at, child)
                 at += 1
-
-    join(a, b)
     return a
 
 
+def write_wrapper(wrapper: list) -> str:
+    """A template as text: its nodes in page order, each with its depth."""
+    rows, left = [], [(0, wrapper)]
+    while left:
+        depth, (label, state, children) = left.pop()
+        rows.append([depth, label, state])
+        left += [(depth + 1, c) for c in reversed(children)]
+    return json.dumps(rows)
+
+
+def read_wrapper(text: str) -> list:
+    """The template that ``write_wrapper`` wrote."""
+    path: list[list] = []
+    for depth, label, state in json.loads(text):
+        node = [label, state, []]
+        del path[depth:]
+        if path:
+            path[-1][2].append(node)
+        path.append(node)
+    return path[0]
+
+
 def constant_blocks(slot: Slot, wrapper: list) -> set[int]:
     """Numbers of the blocks that lie in nodes whose text never varied between page contents."""
-    def plain(x: Slot) -> list:
-        return [x.label, x.blocks, [plain(c) for c in x.children.values()]]
-
-    return {k for node, own in match(wrapper, plain(slot))[1]
+    return {k for node, own in match(wrapper, _plain(slot, lambda x: x.blocks))
             if node[1][0] is not None and len(node[1][1]) >= MIN_CONTENTS for k in own[1]}
 
 
 @functools.lru_cache(maxsize=256)
 def _read_wrapper(text: str) -> list:
-    return json.loads(text)
+    return read_wrapper(text)
 
 
 def main_text(page: str, wrapper: str | None) -> str:
     """The page's main text, one line for each block, given its host's wrapper.
 
     The wrapper decides alone once its host has shown MIN_CONTENTS different
-    pages. Before that, blocks outside article and main elements are left out
-    if these elements hold most of the page's text.
+    pages: constant blocks before and after all varying ones are template, while
+    those between them, such as a heading that every article has, are content.
+    Before that, blocks outside article and main elements are left out if these elements hold most of the page's text.
     """
     slots, texts, articles = outline(page)
     known = _read_wrapper(wrapper) if wrapper else None
     if known and len(known[1][1]) >= MIN_CONTENTS:
-        left_out = constant_blocks(slots, known)
+        constant = constant_blocks(slots, known)
+        varying = [k for k in range(len(texts)) if k not in constant]
+        left_out = {k for k in constant if not varying or not varying[0] < k < varying[-1]}
     else:
         outside = {k for k, inside in enumerate(articles) if not inside}
         left_out = outside if 2 * sum(len(texts[k]) for k in outside) < sum(map(len, texts)) else set()
@@ -267,7 +374,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             yield rows(merged)
 
     def rows(merged: dict[str, list]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"host": list(merged), "wrapper": [json.dumps(w) for w in merged.values()]})
+        return pa.RecordBatch.from_pydict({"host": list(merged), "wrapper": [write_wrapper(w) for w in merged.values()]})
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         host, wrapper = None, None
@@ -276,7 +383,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
                 if wrapper is not None and key != host:
                     yield rows({host: wrapper})
                     wrapper = None
-                wrapper = json.loads(text) if wrapper is None else merge(wrapper, json.loads(text))
+                wrapper = read_wrapper(text) if wrapper is None else merge(wrapper, read_wrapper(text))
                 host = key
         if wrapper is not None:
             yield rows({host: wrapper})
