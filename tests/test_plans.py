@@ -28,7 +28,7 @@ def test_no_python_in_weblog_jobs(spark, data_dir):
 def test_event_shuffles_to_sessions(spark, data_dir):
     """Events cross the network twice: dedup (hash of the event key) and the (user, day, slice) window.
 
-    The roll-up moves session segments only; slice summaries are broadcast.
+    The roll-up moves session segments only.
     """
     from weblens.operators import cleaning, sessions
     from weblens.sources.landing import read_lines
@@ -38,8 +38,8 @@ def test_event_shuffles_to_sessions(spark, data_dir):
     n, plan = _exchanges(sessions.sessions(sessions.sessionize(silver)), spark)
     assert "hashpartitioning(day" in plan, plan
     assert "_chunk" in plan
-    # Dedup, slice window and roll-up; and for the days that are cut, dedup, slice window and slice order.
-    assert n <= 6 and "SortMergeJoin" not in plan, plan
+    # Dedup, slice window and roll-up. No day is busy enough to be cut, so the lines are read once.
+    assert n <= 3 and "Join" not in plan and plan.count("FileScan") == 1, plan
 
 
 def test_filters_reach_the_scan(spark, data_dir):

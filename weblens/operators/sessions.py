@@ -66,16 +66,22 @@ def _group_cols(split_at_midnight: bool) -> list[str]:
     return ["user_id", "date"] if split_at_midnight else ["user_id"]
 
 
-def slice_cuts(silver: DataFrame, g: list[str], config: PipelineConfig) -> DataFrame:
+def slice_cuts(silver: DataFrame, g: list[str], config: PipelineConfig) -> DataFrame | None:
     """(g, _cuts): the times, in microseconds, at which each busy group is cut, as rows of CUT_ROW cuts.
 
+    The result is stored, since quantiles are approximate and every later
+    step must see the same cuts. Without a busy group it is None, and
+    ``silver`` need not be read again for them.
+
     A slice holds about ``slice_rows`` rows, or 1 / MAX_SLICES of all rows
     if that is more. So fewer than MAX_SLICES groups are cut, into fewer than
     2 * MAX_SLICES slices in all, whatever the size of the input.
     """
     counts = silver.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    rows = max(config.slice_rows, total / MAX_SLICES)
+    total, most = counts.agg(F.sum("_n"), F.max("_n")).first()
+    rows = max(config.slice_rows, (total or 0) / MAX_SLICES)
+    if (most or 0) <= rows:
+        return None
     busy = F.broadcast(counts.where(F.col("_n") > rows))
     quantiles = F.percentile_approx(F.unix_micros("ts"), [k / MAX_SLICES for k in range(1, MAX_SLICES)], 10 * MAX_SLICES)
     cuts = silver.join(busy, g).groupBy(*g).agg(F.ceil(F.first("_n") / rows).alias("_k"), quantiles.alias("_q"))
@@ -83,11 +89,13 @@ def slice_cuts(silver: DataFrame, g: list[str], config: PipelineConfig) -> DataF
                          lambda i: F.get("_q", F.floor(i * MAX_SLICES / F.col("_k")).cast("int") - 1))
     cuts = cuts.select(*g, F.array_distinct(wanted).alias("_all"))
     starts = F.sequence(F.lit(1), F.size("_all"), F.lit(CUT_ROW))
-    return cuts.select(*g, F.transform(starts, lambda i: F.slice("_all", i, CUT_ROW)).alias("_cuts"))
+    return cut_lineage(cuts.select(*g, F.transform(starts, lambda i: F.slice("_all", i, CUT_ROW)).alias("_cuts")))
 
 
-def with_slices(silver: DataFrame, cuts: DataFrame, g: list[str]) -> DataFrame:
-    """Add ``_chunk``, the number of the event's time slice in its group; ``cuts`` is a stored result of slice_cuts."""
+def with_slices(silver: DataFrame, cuts: DataFrame | None, g: list[str]) -> DataFrame:
+    """Add ``_chunk``, the number of the event's time slice in its group; ``cuts`` is a result of slice_cuts."""
+    if cuts is None:
+        return silver.withColumn("_chunk", F.lit(0).cast("long"))
     t = F.unix_micros("ts")
     full = F.size(F.filter("_cuts", lambda row: F.element_at(row, -1) <= t))
     last = F.size(F.filter(F.coalesce(F.get("_cuts", full), F.array().cast("array<bigint>")), lambda c: c <= t))
@@ -135,13 +143,14 @@ def sessionize(silver: DataFrame, config: PipelineConfig = PipelineConfig(),
     split = config.split_at_midnight if split_at_midnight is None else split_at_midnight
     g = _group_cols(split)
     limit = F.lit(int(round(config.session_timeout_min * 60_000_000)))
-    # Quantiles are approximate, so they are stored: every later step must see the same cuts.
-    cuts = cut_lineage(slice_cuts(silver, g, config))
+    cuts = slice_cuts(silver, g, config)
     ev = _starts_in_slices(with_slices(silver, cuts, g), g, limit)
-    busy = silver.join(F.broadcast(cuts.select(*g)), g, "left_semi")
-    summary = _slice_summary(_starts_in_slices(with_slices(busy, cuts, g), g, limit), g, limit)
-
-    ev = ev.join(F.broadcast(summary), [*g, "_chunk"], "left")
+    if cuts is None:
+        ev = ev.withColumns({"_prev_slice_last": F.lit(None).cast("timestamp"), "_first_new": F.lit(True), "_before": F.lit(0)})
+    else:
+        busy = silver.join(F.broadcast(cuts.select(*g)), g, "left_semi")
+        summary = _slice_summary(_starts_in_slices(with_slices(busy, cuts, g), g, limit), g, limit)
+        ev = ev.join(F.broadcast(summary), [*g, "_chunk"], "left")
     prev = F.coalesce("_prev_local", "_prev_slice_last")
     first_new = F.coalesce("_first_new", F.lit(True))
     begun = F.coalesce("_before", F.lit(0)) + first_new.cast("long") + F.col("_cum_local")
@@ -163,7 +172,7 @@ def _segments(gold: DataFrame, config: PipelineConfig, split: bool,
     """
     g = _group_cols(split)
     if "_chunk" not in gold.columns:
-        gold = with_slices(gold, cut_lineage(slice_cuts(gold, g, config)), g)
+        gold = with_slices(gold, slice_cuts(gold, g, config), g)
     steps = list(config.funnel_steps)
     n = len(steps)
     k = step_index(F.col("path"), steps)

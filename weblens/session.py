@@ -48,16 +48,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` with checkpoint() in the shared checkpoint folder.
+    """Store ``df`` as a table below the shared checkpoint folder and read it back.
 
     Used where a plan reads the same intermediate result more than once
-    (for instance sessionizing, whose slice summaries join back to the
-    events): the intermediate is computed once, and a lost executor costs
-    a re-read instead of a recomputation from raw lines. Without a
-    configured checkpoint folder this is an error.
+    (for instance sessionizing): it is computed once, each later step reads
+    only the columns it needs, and a lost executor costs a re-read instead
+    of a recomputation from raw lines. Without a configured checkpoint
+    folder this is an error.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
