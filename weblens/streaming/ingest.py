@@ -13,11 +13,12 @@ into micro-batches or on where the stream was stopped and restarted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weblens.config import PipelineConfig
 from weblens.operators import cleaning
-from weblens.plans import upsert
+from weblens.plans import storage, upsert
 from weblens.session import prepare
 from weblens.sources.landing import LINE_SCHEMA
 
@@ -30,14 +31,23 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
+def _unseen(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The rows whose line no earlier micro-batch has stored below ``path``: loaders send lines again."""
+    spark = rows.sparkSession
+    if not storage.exists(spark, path):
+        return rows
+    stored = spark.read.schema("file_path string, line_no long, batch_id long").parquet(path).where(F.col("batch_id") < batch_id)
+    return rows.join(stored.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti").select(*rows.columns)
+
+
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str,
                  config: PipelineConfig = PipelineConfig()) -> None:
     """Process one micro-batch: bad lines, quarantine, silver upsert."""
     out = out_root.rstrip("/")
     cl = cleaning.classify(batch, config, ingest_ts=None, batch_id=batch_id).persist()
     try:
-        cleaning.bad_lines(cl).write.mode("overwrite").parquet(f"{out}/bad_lines/batch_id={batch_id}")
-        (cleaning.quarantine_rows(cl).write.mode("overwrite").partitionBy("_error")
+        _unseen(cleaning.bad_lines(cl), f"{out}/bad_lines", batch_id).write.mode("overwrite").parquet(f"{out}/bad_lines/batch_id={batch_id}")
+        (_unseen(cleaning.quarantine_rows(cl), f"{out}/quarantine", batch_id).write.mode("overwrite").partitionBy("_error")
          .parquet(f"{out}/quarantine/batch_id={batch_id}"))
         upsert.merge_silver_rows(spark, f"{out}/silver", cleaning.clean_events(cl, config.dedup_keep), config)
     finally:
