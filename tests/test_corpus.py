@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from weblens.functions.slugs import simplify_slug, slugify_file_path
 from weblens.operators import corpus, links, site
 from weblens.plans import site_index
+from weblens.session import new_work_dir
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -61,10 +62,11 @@ def test_links_graph_and_tags(spark):
     assert res[("a/b/c", "index")] == ("/", "../../")
     assert res[("a/b/c", "../../e/f.md")] == ("e/f", "../../e/f")
     assert ("a/b/c", "code") not in res and ("a/b/c", "fenced") not in res and ("a/b/c", "hidden") not in res
-    tables = site_index.build_tables(site_index.parse_docs(_docs(spark, CORPUS)))
-    back = {r.slug: r.sources for r in tables["backlinks"].collect()}
+    root, docs = new_work_dir(spark, "test_corpus"), _docs(spark, CORPUS)
+    site_index.apply_change_set(spark, root, 0, docs, docs.select("file_path").limit(0))
+    back = {r.slug: r.sources for r in site_index.read_table(spark, root, "backlinks").collect()}
     assert back["a/b"] == [] and back["a/b/c"] == ["/", "a/b/d", "e/g/h"]
-    tags = {(r.tag, r.docs) for r in tables["tag_index"].collect()}
+    tags = {(r.tag, r.docs) for r in site_index.read_table(spark, root, "tag_index").collect()}
     assert {("x", 1), ("x/y", 1), ("inline", 1), ("inline/tag", 1)} <= tags
     assert not any(t.startswith("123") for t, _ in tags)
     toc = [(r.depth, r.text, r.anchor) for r in corpus.table_of_contents(scanned).where("slug = 'e/g/h'").orderBy("ord").collect()]
