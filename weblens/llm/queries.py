@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,5 +111,11 @@ def spelling_forms(docs: DataFrame) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret behind all surrogates: the setting spark.weblens.surrogateKey, or a fixed word for trials."""
-    return spark.conf.get("spark.weblens.surrogateKey", "trial")
+    """The secret behind all surrogates: the setting spark.weblens.surrogateKey.
+
+    Where it is not set, the session draws a key of its own, which ends with
+    it: nobody can undo these surrogates or match them with another session's.
+    """
+    if not spark.conf.get("spark.weblens.surrogateKey", ""):
+        spark.conf.set("spark.weblens.surrogateKey", secrets.token_hex(32))
+    return spark.conf.get("spark.weblens.surrogateKey")
