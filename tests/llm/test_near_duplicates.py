@@ -1,7 +1,9 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from weblens.llm import near_duplicates
 from weblens.llm.components import connected_components
 from weblens.llm.near_duplicates import banding, drop_near_duplicates, near_duplicate_components
 from weblens.llm.shingles import shingle_sets, word_hashes
@@ -53,10 +55,32 @@ def test_matches_brute_force(spark):
         assert got == brute_force(docs, words, percent)
 
 
+def test_groups_of_many_blocks_match_brute_force(spark, monkeypatch):
+    docs = made_up_docs()
+    for size in (400, 3000):
+        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", size)
+        got = near_duplicate_components(spark.createDataFrame(docs, "doc_id long, text string"), 3, 0.85)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute_force(docs, 3, 85)
+
+
+def test_meetings_of_a_large_group_grow_with_its_size(spark, monkeypatch):
+    # 2000 sets of 10 shingles in 20 blocks, of which 15 sets are not linked with the others yet.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1000)
+    members = spark.range(2000).selectExpr(
+        "1L cluster", "id", "id class", "10L n_shingles", "binary('') signature", "20 n_blocks", "0 block", "array(0) meets")
+    linked = spark.range(15, 2000).selectExpr("id node", "15L component")
+    rest = near_duplicates.unsettled(members, linked)
+    met = {r.id: (r.block, len(r.meets)) for r in rest.collect()}
+    assert len(met) == 2000 and sum(n for _, n in met.values()) == 15 * 21 + 1985
+    assert all((met[k][0] == 0) == (k < 15) for k in met)
+    assert near_duplicates.unsettled(members, spark.range(2000).selectExpr("id node", "0L component")).isEmpty()
+
+
 def test_one_document_of_each_group_stays(spark):
+    # Columns of the table may be called like those of the steps between.
     rows = [(1, "a b c d e f", 9), (2, "a b c d e f", 8), (2, "a b c d e f", 8), (3, None, 7), (None, "a b c d e f", 6),
             (4, "x", 5), (4, "x", 5)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int").withColumn("_row", F.lit(1)).withColumn("kept", F.lit(2))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.component_id) for r in kept.collect()) == [(0, 6), (1, 9), (3, 7), (4, 5)]

@@ -7,6 +7,12 @@ equal bits of two signatures, corrected for chance agreement, estimate their
 similarity, and pairs near or above the threshold are confirmed on the full
 sets. Pairs that are already connected need no check, so a group of n copies
 costs about n checks.
+
+A group too large for one task is cut into blocks. First every block meets one
+of them, which joins most of a group of copies; then only the sets outside the
+group's largest class meet the others. So the data sent for a group grow with
+its size, unless many of its sets are alike enough to be proposed but not to be
+linked.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblens.llm.components import connected_components
@@ -86,19 +92,20 @@ def sketches(docs: DataFrame, id_column: str, text_column: str, words: int, thre
 
 
 def matching_links(signatures: np.ndarray, minima: int, sets: list[np.ndarray], left: np.ndarray,
-                   right: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+                   right: np.ndarray, threshold: float, classes: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links of at least ``threshold`` that connect whatever such links connect.
 
     ``signatures`` pack the low bits of ``minima`` minima. Rows flagged ``left`` are compared with those flagged ``right``. The
     signatures rule pairs out when the estimate lies five standard errors
     below the threshold; the rest are counted on the full sets, except pairs
-    that earlier links connect already.
+    that earlier links connect already; ``classes`` tells what is connected
+    at the start.
     """
     chance = 0.5**BITS
     agree = chance + (1 - chance) * threshold
     least = minima * agree - 5 * math.sqrt(minima * agree * (1 - agree))
     plane = signatures.shape[1] // BITS
-    group = np.arange(len(sets))
+    group = np.arange(len(sets)) if classes is None else classes.copy()
     sizes = np.array([len(s) for s in sets])
     vocabulary, flat = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.cumsum(sizes)
@@ -133,6 +140,72 @@ def matching_links(signatures: np.ndarray, minima: int, sets: list[np.ndarray],
     return links
 
 
+def _blocks(shingles: Column) -> Column:
+    """Number of blocks that sets with so many shingles in all are cut into."""
+    return F.ceil(shingles / BLOCK_SHINGLES).cast("int")
+
+
+def unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Members of groups whose blocks have not all met, with the meetings still to be held.
+
+    ``linked`` (node, component) tells what is connected so far. Sets of a
+    group's largest class are connected already, so they meet only the sets
+    outside it, which also meet one another. Groups of one class are done.
+    """
+    many = members.where("n_blocks > 1").drop("class", "n_blocks", "block", "meets").join(
+        linked.select(F.col("node").alias("id"), F.col("component").alias("class")), "id", "left").withColumn(
+        "class", F.coalesce("class", "id"))
+    largest = many.groupBy("cluster", "class").agg(F.sum("n_shingles").alias("n")).groupBy("cluster").agg(
+        F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n")).where("n > main.n").select(
+        "cluster", F.col("main.class").alias("main"), _blocks(F.col("n") - F.col("main.n")).alias("n_open"),
+        _blocks(F.col("main.n")).alias("n_main"))
+    is_open = F.col("class") != F.col("main")
+    spread = F.xxhash64("id")
+    return many.join(largest, "cluster").select(
+        "cluster", "id", "class", "signature",
+        F.when(is_open, F.pmod(spread, F.col("n_open"))).otherwise(
+            F.col("n_open") + F.pmod(spread, F.col("n_main"))).cast("int").alias("block"),
+        F.sequence(F.lit(0), F.when(is_open, F.col("n_open") + F.col("n_main")).otherwise(F.col("n_open")) - 1).alias("meets"))
+
+
+def confirmed_links(texts: DataFrame, members: DataFrame, words: int, minima: int, threshold: float) -> DataFrame:
+    """Links (a, b) between ``members`` whose blocks meet, enough to connect whatever such links connect.
+
+    ``members`` is a stored table: cluster, id, class (what is connected
+    already), signature, block, and the blocks that this one meets. ``texts``
+    holds the text of each id.
+    """
+    columns = ["cluster", "id", "class", "signature", "block", "meets"]
+    texts = join_stored(texts, members.select(columns), "id", "inner", F.lit(170) + 4 * F.size("meets"))
+
+    def full_sets(batches):
+        for batch in batches:
+            for part in row_slices(batch, "text"):
+                packed = pa.array([s.tobytes() for s in shingle_sets(part.column("text"), words)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(c) for c in columns] + [packed], [*columns, "shingles"])
+
+    def confirm(batches):
+        for group in sorted_groups(batches, ["cluster", "i", "j"]):
+            if len(group) < 2:
+                continue
+            ids, classes, block = (group.column(c).to_numpy() for c in ("id", "class", "block"))
+            signatures = np.stack([np.frombuffer(s, np.uint64) for s in group.column("signature").to_pylist()])
+            full = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
+            links = matching_links(signatures, minima, full, block == group.column("i")[0].as_py(),
+                                   block == group.column("j")[0].as_py(), threshold, classes)
+            if links:
+                a, b = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+    blocks = texts.mapInArrow(full_sets, "cluster long, id long, class long, signature binary, block int, "
+                                         "meets array<int>, shingles binary")
+    pairs = blocks.withColumn("other", F.explode("meets")).select(
+        "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+        "id", "class", "block", "signature", "shingles")
+    return pairs.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(
+        confirm, "a long, b long")
+
+
 def near_duplicate_components(docs: DataFrame, words: int = 5, threshold: float = 0.8,
                               id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: id_column, n_shingles, component_id, kept.
@@ -157,46 +230,21 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, threshold: float
     proposed = banded.join(anchors, "band").select(F.col("anchor").alias("a"), F.col("rep").alias("b"))
     groups = connected_components(proposed).withColumnsRenamed({"node": "rep", "component": "cluster"})
 
-    # Large groups are cut into blocks, and every pair of blocks meets in one task.
+    # Large groups are cut into blocks. Every block meets block 0, and block 0 meets itself.
     grouped = groups.join(sets.select("rep", "n_shingles", "signature"), "rep")
-    sizes = grouped.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
+    sizes = grouped.groupBy("cluster").agg(_blocks(F.sum("n_shingles")).alias("n_blocks"))
+    block = F.pmod(F.xxhash64("rep"), F.col("n_blocks")).cast("int")
     members = store(grouped.join(sizes, "cluster").select(
-        "cluster", F.col("rep").alias("id"), "signature", "n_blocks",
-        F.pmod(F.xxhash64("rep"), F.col("n_blocks")).cast("int").alias("block")), "groups")
+        "cluster", F.col("rep").alias("id"), F.col("rep").alias("class"), "n_shingles", "signature", "n_blocks",
+        block.alias("block"), F.when(block == 0, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(
+            F.array(F.lit(0))).alias("meets")), "groups")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    texts = join_stored(texts, members, "id", "inner", F.lit(160))
-
-    def full_sets(batches):
-        for batch in batches:
-            for part in row_slices(batch, "text"):
-                packed = pa.array([s.tobytes() for s in shingle_sets(part.column("text"), words)], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in ("cluster", "id", "signature", "n_blocks", "block")] + [packed],
-                    ["cluster", "id", "signature", "n_blocks", "block", "shingles"])
-
-    blocks = texts.mapInArrow(
-        full_sets, "cluster long, id long, signature binary, n_blocks int, block int, shingles binary")
-    pairs = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
-        "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        "id", "block", "signature", "shingles")
-
-    def confirm(batches):
-        for group in sorted_groups(batches, ["cluster", "i", "j"]):
-            if len(group) < 2:
-                continue
-            ids = group.column("id").to_numpy()
-            signatures = np.stack([np.frombuffer(s, np.uint64) for s in group.column("signature").to_pylist()])
-            full = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
-            block = group.column("block").to_numpy()
-            links = matching_links(signatures, bands * rows, full, block == group.column("i")[0].as_py(),
-                                   block == group.column("j")[0].as_py(), threshold)
-            if links:
-                a, b = np.array(links).T
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
-
-    links = pairs.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(
-        confirm, "a long, b long")
-    linked = connected_components(links).withColumnRenamed("node", "rep")
+    links = store(confirmed_links(texts, members, words, bands * rows, threshold), "links")
+    linked = connected_components(links)
+    rest = store(unsettled(members, linked), "unsettled")
+    if not rest.isEmpty():
+        linked = connected_components(links.union(confirmed_links(texts, rest, words, bands * rows, threshold)))
+    linked = linked.withColumnRenamed("node", "rep")
 
     classes = sets.join(linked, "rep", "left").select("digest", F.coalesce("component", "rep").alias("component"))
     out = found.select("id", "digest", "n_shingles").join(classes, "digest", "left")
@@ -218,6 +266,6 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     marked = store(ids.where("not kept or n > 1"), "dropped_or_repeated")
     single = join_stored(docs, marked.select(id_column), id_column, "left_anti", F.lit(16))
     repeated = join_stored(docs, marked.where("kept").select(id_column), id_column, "left_semi", F.lit(16))
-    first = Window.partitionBy(id_column).orderBy(F.xxhash64(text_column))
-    one = repeated.withColumn("_row", F.row_number().over(first)).where("_row = 1").drop("_row")
-    return single.select(*docs.columns).union(one.select(*docs.columns))
+    one = repeated.groupBy(F.col(id_column).alias("id")).agg(
+        F.min_by(F.struct(*docs.columns), F.xxhash64(text_column)).alias("doc")).select("doc.*")
+    return single.select(*docs.columns).union(one)
