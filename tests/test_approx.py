@@ -5,6 +5,7 @@ import os
 
 from tests.oracle import duck_rows
 from weblens import catalog
+from weblens.operators import metrics
 from weblens.operators import weblog_sql
 
 
@@ -54,3 +55,15 @@ def test_approx_top_paths_bounds(spark, data_dir):
         kth = counts[min(9, len(counts) - 1)]
         must = {p for (dd, p), n in views.items() if dd == day and n > kth + 0.001 * totals[day]}
         assert must <= {r.path for r in got if r.date == day}
+
+
+def test_top_paths_among_very_many(spark):
+    """A day with 300,000 paths seen once and 12 frequent ones."""
+    rare = spark.range(300_000).selectExpr("date'2025-11-03' date", "concat('/p/', id) path")
+    common = spark.range(78).selectExpr("explode(sequence(1, 1000)) n", "floor((sqrt(8 * id + 1) - 1) / 2) k").selectExpr(
+        "date'2025-11-03' date", "concat('/common/', k) path")
+    got = metrics.approx_top_paths(rare.union(common), k=10).collect()
+    assert [(r.rank, r.path) for r in got] == [(11 - k + 1, f"/common/{k}") for k in range(11, 1, -1)]
+    for r in got:
+        true = 1000 * (int(r.path.rsplit("/")[-1]) + 1)
+        assert true <= r.views_est <= true + 0.001 * 378_000

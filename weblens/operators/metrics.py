@@ -9,6 +9,8 @@ before the final sort.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,19 +201,19 @@ def approx_daily_unique_users(silver: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def approx_top_paths(silver: DataFrame, k: int = 10, error: float = 0.001) -> DataFrame:
-    """Most viewed paths per date with bounded per-task memory.
-
-    Counting is a hash aggregate that spills, so no task holds a whole day;
-    the counts are exact, which is within any error margin (``error`` is
-    the margin callers may rely on: views_est never undercounts and exceeds
-    the true count by at most error × the day's events). The top-k cut is a
-    row_number filter, which Spark plans as a map-side window group limit:
-    each task forwards at most k rows per date to the final ranking.
+    """Most viewed paths per date from one frequent-items sketch of bounded size for each date.
+
+    Tasks build sketches of their own rows and only these are shuffled, so
+    neither memory nor shuffle grows with the number of distinct paths.
+    views_est never undercounts, and exceeds the true count by at most
+    ``error`` × the day's events.
     """
-    views = silver.groupBy("date", "path").agg(F.count(F.lit(1)).alias("views_est"))
-    order = Window.partitionBy("date").orderBy(F.desc("views_est"), F.asc("path"))
-    ranked = views.withColumn("rank", F.row_number().over(order).cast("long"))
-    return ranked.where(F.col("rank") <= k).select("date", "rank", "path", "views_est")
+    # A sketch with n slots is off by at most 3.5 / n of the rows.
+    top = F.expr(f"approx_top_k(path, {int(k)}, {math.ceil(3.5 / error)})")
+    ranked = silver.groupBy("date").agg(top.alias("top")).select("date", F.posexplode(F.array_sort(
+        F.transform("top", lambda x: F.struct((-x["count"]).alias("views"), x["item"].alias("path"))))))
+    return ranked.select("date", (F.col("pos") + 1).cast("long").alias("rank"), F.col("col.path").alias("path"),
+                         (-F.col("col.views")).alias("views_est"))
 
 
 def gold_views(silver: DataFrame, sessions: DataFrame, days: DataFrame,
