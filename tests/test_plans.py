@@ -1,6 +1,7 @@
 """Physical plans: shuffles from clean rows to sessions, no Python in the web-log path."""
 
 import os
+import re
 
 from weblens import catalog
 
@@ -54,3 +55,13 @@ def test_notes_are_parsed_in_one_pass(spark, data_dir):
     """Header fields are added to the scanned notes without a join, so no text is shuffled for them."""
     plan = _plan(catalog._pub(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("FileScan") == 1 and plan.count("ArrowEvalPython") == 1 and "Join" not in plan, plan
+
+
+def test_classifying_lines_stays_compiled(spark, data_dir):
+    """The JVM never compiles methods above 8000 bytes, so larger ones would run slowly for every line."""
+    from weblens.operators import cleaning
+
+    classified = cleaning.classify(spark.read.parquet(os.path.join(data_dir, "sf0.001", "weblog_lines.parquet")))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", classified._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) <= 8000, sizes

@@ -2,8 +2,9 @@
 
 Each function maps a string Column to a string Column and stays inside
 Spark's generated code: no Python runs per row. Every function reads its
-input once (regex tricks instead of if/else on the same value), so chained
-normalizers do not multiply in the generated code.
+input once, so chained normalizers do not multiply in the generated code.
+Trimming and comparing use plain string functions; they run for every field
+of every line, where regular expressions would take most of the time.
 """
 
 from __future__ import annotations
@@ -19,19 +20,19 @@ from weblens.config import DEFAULT_DEVICES, DEFAULT_REFERRER_SOURCES, REFERRER_N
 # Unicode white space as Python's str.strip() sees it: the Unicode
 # White_Space set plus the four information separators U+001C..U+001F.
 _WS = r"[\s\x1c-\x1f]"
-STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+\z"
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B)))
+            + "\u2028\u2029\u202f\u205f\u3000")
 WS_RUN_PATTERN = rf"(?U){_WS}+"
-_NON_EMPTY = r"(?s)^.+\z"
 
 
 def strip_ws(c: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.regexp_replace(c, STRIP_PATTERN, "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def empty_to_null(c: Column) -> Column:
     """'' → null; other values unchanged."""
-    return F.regexp_substr(c, F.lit(_NON_EMPTY))
+    return F.nullif(c, F.lit(""))
 
 
 def normalize_string(c: Column) -> Column:
@@ -49,8 +50,8 @@ def path_core(c: Column) -> Column:
 
 
 def lead_slash(s: Column) -> Column:
-    """Prefix '/' unless already there."""
-    return F.regexp_replace(s, r"^(?!/)", "/")
+    """Prefix '/' unless already there; ``s`` comes from path_core, so it begins with one '/' at most."""
+    return F.concat(F.lit("/"), F.ltrim(s, F.lit("/")))
 
 
 def _alternatives(values: Sequence[str]) -> str:
@@ -61,7 +62,7 @@ def referrer_from_core(s: Column, sources: Sequence[str] = DEFAULT_REFERRER_SOUR
     """Referrer from its path_core form: '(not set)' → null, sources kept, else a path."""
     keep = _alternatives([*sources, REFERRER_NOT_SET])
     with_slash = F.regexp_replace(s, rf"^(?!/|(?:{keep})\z)", "/")
-    return F.regexp_substr(with_slash, F.lit(rf"(?s)^(?!{re.escape(REFERRER_NOT_SET)}\z).+\z"))
+    return F.nullif(with_slash, F.lit(REFERRER_NOT_SET))
 
 
 def absolute_url(raw: Column) -> Column:

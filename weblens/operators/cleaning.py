@@ -61,10 +61,9 @@ def _wrapped_json(trimmed: Column) -> Column:
 
 def _is_one_object(trimmed: Column, wrapped: Column) -> Column:
     """True when the line is exactly one JSON object with nothing after it."""
-    as_array = F.try_variant_get(wrapped, "$", "array<variant>")
     return (
         trimmed.startswith("{")
-        & (F.size(as_array) == 2)
+        & F.variant_get(wrapped, "$[2]", "variant").isNull()
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
     )
 
@@ -98,9 +97,8 @@ def parse_lines(lines: DataFrame, ingest_ts=None, batch_id: int | None = None) -
         .otherwise(F.lit(STATUS_BAD))
     )
     df = df.withColumn("_status", status)
-    df = df.withColumn(
-        "__obj", F.when(F.col("_status") == "parsed", F.variant_get(F.col("__v"), "$[0]", "variant")))
-    df = df.withColumns({f"__{f}": F.variant_get(F.col("__obj"), f"$.{f}", "variant") for f in EVENT_FIELDS})
+    df = df.withColumn("__v", F.when(F.col("_status") == "parsed", F.col("__v")))
+    df = df.withColumns({f"__{f}": F.variant_get(F.col("__v"), f"$[0].{f}", "variant") for f in EVENT_FIELDS})
     raw = {
         f + "_raw": F.when(F.schema_of_variant(F.col(f"__{f}")) == F.lit("STRING"),
                            F.col(f"__{f}").cast("string"))
@@ -109,7 +107,7 @@ def parse_lines(lines: DataFrame, ingest_ts=None, batch_id: int | None = None) -
     return df.select(
         "file_path", "line_no", "day", "arrived_at", "raw_line", "_status",
         *[v.alias(k) for k, v in raw.items()],
-        F.element_at(F.split(F.col("file_path"), "/"), -1).alias("_source_file"),
+        F.substring_index("file_path", "/", -1).alias("_source_file"),
         F.timestamp_micros(F.lit(int(run_ts * 1_000_000))).alias("_ingest_ts"),
         F.lit(batch).cast("long").alias("_batch_id"),
     )
