@@ -65,3 +65,9 @@ def test_classifying_lines_stays_compiled(spark, data_dir):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", classified._jdf.queryExecution().explainString(mode))
     assert sizes and max(map(int, sizes)) <= 8000, sizes
+
+
+def test_daily_report_reads_stored_steps(spark, data_dir):
+    """Lines are parsed once for all parts of the report, not again for each of them."""
+    plan = _plan(catalog.daily_report_markdown(spark, os.path.join(data_dir, "sf0.001")))
+    assert "weblog_lines.parquet" not in plan and "parse_json" not in plan, plan
