@@ -104,3 +104,8 @@ def test_size_bounds_alerts(spark):
     assert ("empty_file", "01.ndjson") in alerts
     assert ("size_mismatch", "02.ndjson") in alerts
     assert not any(a == "unusual_size" and s == "01.ndjson" for a, s in alerts)
+
+
+def test_clean_events_are_sorted_once(spark):
+    silver = cleaning.clean_events(_classified(spark, [event("2025-11-08T10:00:00Z", "u1", "/", "direct", "mobile")]))
+    assert silver._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1

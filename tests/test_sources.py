@@ -45,3 +45,13 @@ def test_markdown_tree(spark):
     assert paths == ["content/notas y más/Mi nota & 100%.md", "content/otra.md"]
     slugs = sorted(r.slug for r in corpus.scan(docs).collect())
     assert slugs == ["notas-y-más/Mi-nota--and--100-percent", "otra"]
+
+
+def test_large_inputs_are_cut_into_several_tasks_a_core(spark):
+    from weblens.session import LEAST_TASKS_CONF, TASKS_PER_CORE, prepare
+
+    other = spark.newSession()
+    least = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    other.conf.set(LEAST_TASKS_CONF[0], 10 * least)
+    prepare(other)
+    assert [int(other.conf.get(key)) for key in LEAST_TASKS_CONF] == [10 * least, least]

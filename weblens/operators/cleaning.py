@@ -199,11 +199,12 @@ def clean_events(classified: DataFrame, keep: str = "last") -> DataFrame:
 
     Among equal keys the last landed line wins (``keep='first'``: the first),
     landing order being (arrived_at, file_path, line_no). Implemented as one
-    aggregate with ``max_by``/``min_by``: copies and re-sent events
-    collapse map-side before the shuffle, and a busy user's events spread
-    over many tasks because ts is part of the key.
+    aggregate with ``max_by``/``min_by`` after events are dealt out by key:
+    few events repeat, so they are sorted once, behind the shuffle, and not
+    before it as well. A busy user's events spread over many tasks because
+    ts is part of the key.
     """
-    valid = classified.where(F.col("_status") == STATUS_VALID)
+    valid = classified.where(F.col("_status") == STATUS_VALID).repartition("user_id", "ts", "path")
     order = F.struct(*[F.col(c) for c in LANDING_ORDER])
     payload = F.struct("referrer", "device", "_source_file", "_ingest_ts", "_batch_id",
                        *LANDING_ORDER)
