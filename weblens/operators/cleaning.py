@@ -204,7 +204,7 @@ def clean_events(classified: DataFrame, keep: str = "last") -> DataFrame:
     before it as well. A busy user's events spread over many tasks because
     ts is part of the key.
     """
-    valid = classified.where(F.col("_status") == STATUS_VALID).repartition("user_id", "ts", "path")
+    valid = classified.where(F.col("_status") == STATUS_VALID).repartition("day", "user_id", "ts", "path")
     order = F.struct(*[F.col(c) for c in LANDING_ORDER])
     payload = F.struct("referrer", "device", "_source_file", "_ingest_ts", "_batch_id",
                        *LANDING_ORDER)
