@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from weblens.llm.tables import row_slices
+from weblens.llm.tables import map_batches, row_slices
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -173,5 +173,5 @@ def predict_language(docs: DataFrame, network: ByteConvNet | None, text_column:
                     [part.column("doc"), pa.array(language), pa.array(score)], ["doc", "lang_pred", "lang_score"])
 
     kept = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc {kept}, lang_pred string, lang_score double").select(
+    return map_batches(rows, run, f"doc {kept}, lang_pred string, lang_score double").select(
         "doc.*", "lang_pred", "lang_score")

@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weblens.llm.tables import row_slices
+from weblens.llm.tables import map_batches, row_slices
 
 MARK = "▁"
 # Words at which a task starts its table anew, to bound its memory.
@@ -104,5 +104,5 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, text_column: s
                     [part.column("doc"), ids, pa.array(decoded, pa.string())], ["doc", "piece_ids", "decoded"])
 
     kept = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc {kept}, piece_ids array<int>, decoded string").select(
+    return map_batches(rows, run, f"doc {kept}, piece_ids array<int>, decoded string").select(
         "doc.*", "piece_ids", "decoded")

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weblens.llm.tables import map_batches
+
 
 def _letters(first: str, last: str) -> str:
     return "".join(map(chr, range(ord(first), ord(last) + 1)))
@@ -337,8 +339,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
                 ["doc", "text", "entities"])
 
     kept = rows.schema["doc"].dataType.simpleString()
-    out = rows.mapInArrow(run, f"doc {kept}, text string, "
-                               "entities array<struct<kind:string,original:string,surrogate:string>>")
+    out = map_batches(rows, run, f"doc {kept}, text string, "
+                                 "entities array<struct<kind:string,original:string,surrogate:string>>")
     columns = [F.col("text").alias(c) if c == text_column else F.col("doc")[c].alias(c)
                for c in docs.columns if c != "entities"]
     return out.select(*columns, "entities")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weblens.llm.tables import row_slices
+from weblens.llm.tables import map_batches, row_slices
 
 SUBWORDS = (3, 4, 5)
 ROWS = 1 << 18
@@ -175,4 +175,4 @@ def score_toxicity(docs: DataFrame, classifier: SubwordClassifier | None, text_c
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(scores)], ["doc", "toxicity"])
 
     kept = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc {kept}, toxicity double").select("doc.*", "toxicity")
+    return map_batches(rows, run, f"doc {kept}, toxicity double").select("doc.*", "toxicity")
