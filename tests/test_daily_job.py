@@ -103,3 +103,18 @@ def test_files_merged_by_landing_date_and_replayed(spark):
         got = {(r.user_id, r.path, r.device) for r in spark.read.parquet(table).collect()}
         assert got == {("u1", "/a", "tablet"), ("u2", "/b", "desktop")}
         assert spark.read.parquet(table).count() == 2
+
+
+def test_only_a_stored_day_goes_through_staging(spark, monkeypatch):
+    from weblens.plans import storage, upsert
+
+    staged, replace = [], storage.staged_replace
+    monkeypatch.setattr(storage, "staged_replace", lambda *a: (staged.append(a[4]), replace(*a)))
+    table = new_work_dir(spark, "test_new_days") + "/silver"
+    schema = "user_id string, ts long, path string, device string, _arrived_at long, _file_path string, _line_no long, date date"
+    for arrived, device, day in ((1, "mobile", "2025-11-08"), (2, "tablet", "2025-11-08"), (2, "tablet", "2025-11-09")):
+        rows = spark.createDataFrame([("u1", 1, "/", device, arrived, "f", 1, dt.date.fromisoformat(day))], schema)
+        upsert.merge_silver_rows(spark, table, rows)
+    assert staged == ["2025-11-08"]
+    assert sorted((str(r.date), r.device) for r in spark.read.parquet(table).collect()) == [
+        ("2025-11-08", "tablet"), ("2025-11-09", "tablet")]

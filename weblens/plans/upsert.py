@@ -4,8 +4,8 @@ Each batch (for instance one landed file) is cleaned against its own
 processing day and merged into the table's touched day partitions: a new
 key is inserted, an existing key keeps the row that landed last. Because
 rows carry their landing order, merging is order-independent and replaying
-a batch changes nothing. Every touched day goes through a staging folder
-before it replaces the live partition.
+a batch changes nothing. A touched day that is stored already goes through a
+staging folder before it replaces the live partition; a new one is written once.
 """
 
 from __future__ import annotations
@@ -62,8 +62,12 @@ def merge_silver_rows(spark: SparkSession, table: str, incoming: DataFrame,
             storage.recover_partition(spark, table, "date", d, staging)
             new = incoming.where(F.col("date") == F.lit(d).cast("date"))
             old = storage.read_partition(spark, table, "date", d, schema=new.drop("date").schema)
-            merged = cleaning.merge_silver(old, new, keep=config.dedup_keep) if old is not None else new
-            storage.staged_replace(spark, merged, table, "date", d, staging)
+            if old is None:
+                # Nothing stored can be lost, and merging again completes a day that was half written.
+                storage.replace_partition(new, table, "date", d)
+            else:
+                merged = cleaning.merge_silver(old, new, keep=config.dedup_keep)
+                storage.staged_replace(spark, merged, table, "date", d, staging)
     finally:
         incoming.unpersist()
     return days
